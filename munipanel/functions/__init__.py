@@ -24,7 +24,7 @@ from munipanel.functions.text import (
     slugify,
     trim_fold_upper,
 )
-from munipanel.functions.stats import pearson, share_where, sum_where
+from munipanel.functions.stats import pearson, rounded_mean, share_where, sum_where
 
 __all__ = [
     "band",
@@ -40,6 +40,7 @@ __all__ = [
     "period_year",
     "plain_double",
     "round_half_up",
+    "rounded_mean",
     "safe_ratio",
     "share_where",
     "slugify",

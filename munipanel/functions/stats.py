@@ -29,3 +29,15 @@ def share_where(cond: Column) -> Column:
 def sum_where(value: Column | str, cond: Column) -> Column:
     """Sum of ``value`` over the rows where ``cond`` holds; 0 when none does."""
     return F.sum(F.when(cond, _col(value)).otherwise(F.lit(0)))
+
+
+def rounded_mean(c: Column | str, digits: int) -> Column:
+    """Mean rounded half-up to ``digits`` decimals, computed exactly.
+
+    Values are summed as decimals (eight places), so the result does not
+    depend on summation order or partitioning and a mean that sits exactly
+    on a half (43.725) rounds up, which a binary double sum can miss. The
+    result is a double.
+    """
+    exact = F.avg(_col(c).try_cast("decimal(28,8)"))
+    return F.round(exact, digits).cast("double")

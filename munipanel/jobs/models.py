@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from munipanel.functions import round_half_up
+from munipanel.functions import round_half_up, rounded_mean
 from munipanel.jobs import common
 from munipanel.ml import clustering as CL
 from munipanel.ml import score_model as SM
@@ -236,7 +236,7 @@ def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     def mean(col: str, scale: float, digits: int) -> F.Column:
         if col not in c.features:
             return F.lit(None).cast("double")
-        return round_half_up(F.avg(col) * F.lit(scale), digits)
+        return rounded_mean(F.col(col) * F.lit(scale), digits)
 
     return (
         c.assigned.groupBy("cluster")
@@ -274,7 +274,7 @@ def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
     aggs = []
     for f in CLUSTER_FEATURES:
         if f in c.features:
-            aggs.append(round_half_up(F.avg(arr[c.features.index(f)]), 3).alias(f"c_{f}"))
+            aggs.append(rounded_mean(arr[c.features.index(f)], 3).alias(f"c_{f}"))
         else:
             aggs.append(F.lit(None).cast("double").alias(f"c_{f}"))
     return c.assigned.groupBy("cluster").agg(*aggs).orderBy("cluster")
@@ -346,11 +346,11 @@ def staff_cluster_profile(spark: SparkSession, folder: str, k: int = 3) -> DataF
     sil = float(silhouette(assigned))
     out = assigned.groupBy("cluster").agg(
         F.count(F.lit(1)).alias("n"),
-        round_half_up(F.avg("edad"), 1).alias("edad_prom"),
-        round_half_up(F.avg("salario"), 0).alias("salario_prom"),
-        round_half_up(F.avg("antiguedad"), 1).alias("antig_prom"),
-        round_half_up(F.avg("satisfaccion"), 2).alias("satisf_prom"),
-        round_half_up(F.avg("abandono"), 2).alias("tasa_abandono"),
+        rounded_mean("edad", 1).alias("edad_prom"),
+        rounded_mean("salario", 0).alias("salario_prom"),
+        rounded_mean("antiguedad", 1).alias("antig_prom"),
+        rounded_mean("satisfaccion", 2).alias("satisf_prom"),
+        rounded_mean("abandono", 2).alias("tasa_abandono"),
     )
     return out.withColumn("silhouette", F.lit(sil)).orderBy("cluster")
 

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from munipanel.functions import pearson, round_half_up
+from munipanel.functions import pearson, round_half_up, rounded_mean
 from munipanel.operators.quantiles import bucket_of, labelled, quantile_cuts
 from munipanel.operators.relational import stack_wide, top_k
 
@@ -63,7 +63,7 @@ def internet_quartile_profile(panel: DataFrame, x: str = EXPOSURE, y: str = OUTC
         rows.groupBy("q", "q_internet_lbl")
         .agg(
             F.count(F.lit(1)).alias("n_mpio_anos"),
-            round_half_up(F.avg(y), 2).alias("avg_punt"),
+            rounded_mean(y, 2).alias("avg_punt"),
         )
         .withColumn("r", r)
         .orderBy("q")
@@ -78,7 +78,7 @@ def rural_urban_by_quartile(panel: DataFrame) -> DataFrame:
         rows.groupBy("zona", "q", "q_internet_lbl")
         .agg(
             F.count(F.lit(1)).alias("n_mpio_anos"),
-            round_half_up(F.avg(OUTCOME), 2).alias("avg_punt"),
+            rounded_mean(OUTCOME, 2).alias("avg_punt"),
         )
         .orderBy("zona", "q")
         .select("zona", "q_internet_lbl", "n_mpio_anos", "avg_punt")
@@ -123,10 +123,10 @@ def internet_extremes_contrast(panel: DataFrame, lo: float = 0.2, hi: float = 0.
         tagged.groupBy("grupo")
         .agg(
             F.count(F.lit(1)).alias("n_mpio_anos"),
-            round_half_up(F.avg(OUTCOME), 2).alias("avg_punt"),
+            rounded_mean(OUTCOME, 2).alias("avg_punt"),
             round_half_up(F.stddev_samp(OUTCOME), 2).alias("std_punt"),
-            round_half_up(F.avg(EXPOSURE), 3).alias("pct_internet_medio"),
-            round_half_up(F.avg("idx_privacion"), 2).alias("privacion_media"),
+            rounded_mean(EXPOSURE, 3).alias("pct_internet_medio"),
+            rounded_mean("idx_privacion", 2).alias("privacion_media"),
         )
         .withColumn("diff", diff)
         .orderBy("grupo")
@@ -178,8 +178,8 @@ def coverage_connectivity(panel: DataFrame) -> DataFrame:
         .groupBy("q_cob")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg(EXPOSURE), 3).alias("avg_pct_internet"),
-            round_half_up(F.avg(OUTCOME), 2).alias("avg_punt"),
+            rounded_mean(EXPOSURE, 3).alias("avg_pct_internet"),
+            rounded_mean(OUTCOME, 2).alias("avg_punt"),
         )
         .withColumns({"r_cov": r_cov, "r_enrol": r_enrol})
         .orderBy("q_cob")
@@ -232,7 +232,7 @@ def anomaly_contrast(panel: DataFrame) -> DataFrame:
     for g, cond in groups.items():
         aggs.append(F.count_if(cond).alias(f"{g}__n_mpio"))
         for name, (src, digits) in measures.items():
-            aggs.append(round_half_up(F.avg(F.when(cond, F.col(src))), digits).alias(f"{g}__{name}"))
+            aggs.append(rounded_mean(F.when(cond, F.col(src)), digits).alias(f"{g}__{name}"))
     return stack_wide(flagged.agg(*aggs), "grupo", list(groups), ["n_mpio", *measures])
 
 
@@ -268,7 +268,7 @@ def quantile_profile(
         .groupBy(out)
         .agg(
             F.count(F.lit(1)).alias("n"),
-            *[round_half_up(F.avg(src), d).alias(name) for name, (src, d) in measures.items()],
+            *[rounded_mean(src, d).alias(name) for name, (src, d) in measures.items()],
         )
         .orderBy(out)
     )
@@ -304,8 +304,8 @@ def rural_urban_gap_by_year(panel: DataFrame) -> DataFrame:
         .groupBy("ANO", "zona")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg(OUTCOME), 2).alias("avg_punt"),
-            round_half_up(F.avg(EXPOSURE), 4).alias("avg_internet"),
+            rounded_mean(OUTCOME, 2).alias("avg_punt"),
+            rounded_mean(EXPOSURE, 4).alias("avg_internet"),
         )
         .orderBy("ANO", "zona")
     )
@@ -317,9 +317,9 @@ def digital_gap_trend(panel: DataFrame) -> DataFrame:
         panel.groupBy("ANO")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg(EXPOSURE), 4).alias("avg_internet"),
-            round_half_up(F.avg(OUTCOME), 2).alias("avg_punt"),
-            round_half_up(F.avg("accesos_per_capita_5_16"), 4).alias("avg_accesos_pc"),
+            rounded_mean(EXPOSURE, 4).alias("avg_internet"),
+            rounded_mean(OUTCOME, 2).alias("avg_punt"),
+            rounded_mean("accesos_per_capita_5_16", 4).alias("avg_accesos_pc"),
         )
         .orderBy("ANO")
     )
@@ -350,7 +350,7 @@ def department_ranking_latest(panel: DataFrame) -> DataFrame:
         .groupBy("COLE_DEPTO_UBICACION")
         .agg(
             F.count(F.lit(1)).alias("n_mpio"),
-            round_half_up(F.avg(OUTCOME), 2).alias("avg_punt"),
+            rounded_mean(OUTCOME, 2).alias("avg_punt"),
         )
     )
     # One row per department: the unpartitioned ranking window stays small.

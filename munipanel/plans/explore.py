@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.functions import round_half_up
+from munipanel.functions import rounded_mean
 from munipanel.operators.profiling import equal_width_histogram
 from munipanel.operators.relational import stack_wide
 from munipanel.plans.silver import SUBJECTS, WELFARE_GROUPS
@@ -19,7 +19,7 @@ def score_histogram(scores: DataFrame, bins: int = 50) -> DataFrame:
 def department_score_top(scores: DataFrame, min_n: int = 1000, k: int = 20) -> DataFrame:
     """Best departments by mean global score (1 dp) among those with at least ``min_n`` sittings."""
     depts = scores.groupBy("COLE_DEPTO_UBICACION").agg(
-        round_half_up(F.avg("PUNT_GLOBAL"), 1).alias("avg_punt"),
+        rounded_mean("PUNT_GLOBAL", 1).alias("avg_punt"),
         F.count(F.lit(1)).alias("n"),
     )
     return (
@@ -38,7 +38,7 @@ def internet_zone_scores(scores: DataFrame) -> DataFrame:
     return (
         rows.groupBy("FAMI_TIENEINTERNET", "COLE_AREA_UBICACION")
         .agg(
-            round_half_up(F.avg("PUNT_GLOBAL"), 1).alias("avg_punt"),
+            rounded_mean("PUNT_GLOBAL", 1).alias("avg_punt"),
             F.count(F.lit(1)).alias("n"),
         )
         .orderBy("FAMI_TIENEINTERNET", "COLE_AREA_UBICACION")
@@ -51,8 +51,8 @@ def computer_effect_by_subject(scores: DataFrame) -> DataFrame:
     aggs = [F.count_if(flag == 0).alias("n_without"), F.count_if(flag == 1).alias("n_with")]
     for s in SUBJECTS:
         score = F.col(f"PUNT_{s}")
-        aggs.append(round_half_up(F.avg(F.when(flag == 0, score)), 2).alias(f"{s}__avg_without"))
-        aggs.append(round_half_up(F.avg(F.when(flag == 1, score)), 2).alias(f"{s}__avg_with"))
+        aggs.append(rounded_mean(F.when(flag == 0, score), 2).alias(f"{s}__avg_without"))
+        aggs.append(rounded_mean(F.when(flag == 1, score), 2).alias(f"{s}__avg_with"))
     wide = scores.agg(*aggs)
     rows = [
         F.struct(
@@ -106,7 +106,7 @@ def welfare_group_mix(welfare: DataFrame) -> DataFrame:
     """Mean share of people in each welfare group across municipalities, in percent (1 dp)."""
     wide = welfare.agg(
         *[
-            round_half_up(F.avg(f"pct_grupo_{g}") * 100.0, 1).alias(f"{g}__pct")
+            rounded_mean(F.col(f"pct_grupo_{g}") * 100.0, 1).alias(f"{g}__pct")
             for g in WELFARE_GROUPS
         ]
     )
@@ -123,7 +123,7 @@ def coverage_trend(education: DataFrame) -> DataFrame:
     }
     return (
         education.groupBy("ANO")
-        .agg(*[round_half_up(F.avg(src) * 100.0, 2).alias(dst) for dst, src in levels.items()])
+        .agg(*[rounded_mean(F.col(src) * 100.0, 2).alias(dst) for dst, src in levels.items()])
         .orderBy("ANO")
     )
 
@@ -134,7 +134,7 @@ def per_year_check(table: DataFrame, measure: str, digits: int = 1) -> DataFrame
         table.groupBy("ANO")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg(measure), digits).alias("avg_punt"),
+            rounded_mean(measure, digits).alias("avg_punt"),
         )
         .orderBy("ANO")
     )

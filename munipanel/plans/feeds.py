@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from munipanel.functions import round_half_up
+from munipanel.functions import rounded_mean
 
 # ---------------------------------------------------------------- scraped exam records
 
@@ -14,7 +14,7 @@ def api_department_top(records: DataFrame, k: int = 15) -> DataFrame:
     """The k departments with the highest mean global score (2 dp), NULL means last."""
     depts = records.groupBy("cole_depto_ubicacion").agg(
         F.count(F.lit(1)).alias("n"),
-        round_half_up(F.avg("punt_global"), 2).alias("avg_punt"),
+        rounded_mean("punt_global", 2).alias("avg_punt"),
     )
     return depts.orderBy(
         F.col("avg_punt").desc_nulls_last(), F.col("cole_depto_ubicacion").asc_nulls_last()
@@ -27,9 +27,9 @@ def api_school_type_scores(records: DataFrame) -> DataFrame:
         records.groupBy("cole_naturaleza")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg("punt_global"), 2).alias("avg_global"),
-            round_half_up(F.avg("punt_matematicas"), 2).alias("avg_matematicas"),
-            round_half_up(F.avg("punt_ingles"), 2).alias("avg_ingles"),
+            rounded_mean("punt_global", 2).alias("avg_global"),
+            rounded_mean("punt_matematicas", 2).alias("avg_matematicas"),
+            rounded_mean("punt_ingles", 2).alias("avg_ingles"),
         )
         .orderBy(F.col("cole_naturaleza").asc_nulls_last())
     )
@@ -41,7 +41,7 @@ def api_stratum_scores(records: DataFrame) -> DataFrame:
         records.groupBy("fami_estratovivienda")
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg("punt_global"), 2).alias("avg_punt"),
+            rounded_mean("punt_global", 2).alias("avg_punt"),
         )
         .orderBy(F.col("fami_estratovivienda").asc_nulls_last())
     )
@@ -65,12 +65,12 @@ def forecast_city_summary(steps: DataFrame) -> DataFrame:
         steps.groupBy("city")
         .agg(
             F.count(F.lit(1)).alias("n_steps"),
-            round_half_up(F.avg("temp_c"), 2).alias("avg_temp"),
+            rounded_mean("temp_c", 2).alias("avg_temp"),
             F.min("temp_c").alias("min_temp"),
             F.max("temp_c").alias("max_temp"),
-            round_half_up(F.avg("rh_pct"), 1).alias("avg_humidity"),
-            round_half_up(F.avg("wind_ms"), 2).alias("avg_wind"),
-            round_half_up(F.avg("rain_p"), 3).alias("avg_rain_p"),
+            rounded_mean("rh_pct", 1).alias("avg_humidity"),
+            rounded_mean("wind_ms", 2).alias("avg_wind"),
+            rounded_mean("rain_p", 3).alias("avg_rain_p"),
             F.max("rain_p").alias("max_rain_p"),
         )
         .orderBy("city")
@@ -94,7 +94,7 @@ def forecast_daily(steps: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("n_steps"),
             F.min("temp_c").alias("min_temp"),
             F.max("temp_c").alias("max_temp"),
-            round_half_up(F.avg("temp_c"), 2).alias("avg_temp"),
+            rounded_mean("temp_c", 2).alias("avg_temp"),
             F.max("rain_p").alias("max_rain_p"),
         )
         .orderBy("city", "day")
@@ -107,8 +107,8 @@ def forecast_hourly(steps: DataFrame) -> DataFrame:
         steps.groupBy(F.hour("ts").alias("hour"))
         .agg(
             F.count(F.lit(1)).alias("n"),
-            round_half_up(F.avg("temp_c"), 2).alias("avg_temp"),
-            round_half_up(F.avg("rh_pct"), 2).alias("avg_humidity"),
+            rounded_mean("temp_c", 2).alias("avg_temp"),
+            rounded_mean("rh_pct", 2).alias("avg_humidity"),
         )
         .orderBy("hour")
     )

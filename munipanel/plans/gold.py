@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.functions import round_half_up, safe_ratio, share_where, sum_where
+from munipanel.functions import round_half_up, rounded_mean, safe_ratio, sum_where
 from munipanel.operators.relational import panel_join
 
 PANEL_KEYS = ["COD_MPIO", "ANO"]
@@ -66,14 +66,14 @@ def rollup_scores(scores: DataFrame) -> DataFrame:
     median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY PUNT_GLOBAL)")
     return scores.groupBy("COD_MPIO", "ANO", "COLE_DEPTO_UBICACION").agg(
         F.count(F.lit(1)).alias("n_estudiantes"),
-        round_half_up(F.avg("PUNT_GLOBAL"), 2).alias("avg_punt_global"),
+        rounded_mean("PUNT_GLOBAL", 2).alias("avg_punt_global"),
         round_half_up(F.stddev_samp("PUNT_GLOBAL"), 2).alias("sd_punt_global"),
         median.cast("int").alias("med_punt_global"),
-        *[round_half_up(F.avg(src), 2).alias(dst) for src, dst in SUBJECT_MEANS.items()],
-        round_half_up(F.avg("TIENE_INTERNET_BIN"), 4).alias("pct_internet_icfes"),
-        round_half_up(F.avg("TIENE_COMPUTADOR_BIN"), 4).alias("pct_computador_icfes"),
-        round_half_up(share_where(F.col("COLE_AREA_UBICACION") == "RURAL"), 4).alias("pct_rural_colegio"),
-        round_half_up(share_where(F.col("COLE_NATURALEZA") == "OFICIAL"), 4).alias("pct_colegio_oficial"),
+        *[rounded_mean(src, 2).alias(dst) for src, dst in SUBJECT_MEANS.items()],
+        rounded_mean("TIENE_INTERNET_BIN", 4).alias("pct_internet_icfes"),
+        rounded_mean("TIENE_COMPUTADOR_BIN", 4).alias("pct_computador_icfes"),
+        rounded_mean(F.when(F.col("COLE_AREA_UBICACION") == "RURAL", 1).otherwise(0), 4).alias("pct_rural_colegio"),
+        rounded_mean(F.when(F.col("COLE_NATURALEZA") == "OFICIAL", 1).otherwise(0), 4).alias("pct_colegio_oficial"),
     )
 
 
@@ -86,8 +86,8 @@ def rollup_access(access: DataFrame) -> DataFrame:
     return access.groupBy(*PANEL_KEYS).agg(
         F.sum("NUM_ACCESOS").alias("total_accesos"),
         F.count_distinct("PROVEEDOR").alias("n_proveedores"),
-        round_half_up(F.avg("VELOCIDAD_BAJADA"), 2).alias("avg_velocidad_bajada"),
-        round_half_up(F.avg("VELOCIDAD_SUBIDA"), 2).alias("avg_velocidad_subida"),
+        rounded_mean("VELOCIDAD_BAJADA", 2).alias("avg_velocidad_bajada"),
+        rounded_mean("VELOCIDAD_SUBIDA", 2).alias("avg_velocidad_subida"),
         F.count_distinct("TECNOLOGIA").alias("n_tecnologias"),
         sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "RESIDENCIAL").alias("accesos_residenciales"),
         sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "CORPORATIVO").alias("accesos_corporativos"),
