@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.plans.gold import gold_panel
 from munipanel.plans.silver import silver_access, silver_education, silver_scores, silver_welfare
-from munipanel.session import table_path
+from munipanel.session import shared_root, table_path
 
 EXAMS = "exam_results"
 ACCESS = "access_reports"
@@ -48,3 +48,22 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
         education(spark, folder),
         welfare(spark, folder),
     )
+
+
+_PANELS: dict[tuple[str, str], DataFrame] = {}
+
+
+def panel_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The gold panel, computed once per folder and application and checkpointed.
+
+    Analyses run several passes over the panel (quantile cuts, correlations,
+    the grouping itself). A reliable checkpoint in the shared folder means the
+    raw exam and access tables are scanned once, the passes read the small
+    municipal-grain panel, and a lost executor costs a re-read of the
+    checkpoint files rather than a recomputation from the raw tables.
+    """
+    key = (spark.sparkContext.applicationId, folder.rstrip("/"))
+    if key not in _PANELS:
+        shared_root(spark)
+        _PANELS[key] = panel(spark, folder).checkpoint(eager=True)
+    return _PANELS[key]

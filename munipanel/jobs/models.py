@@ -46,7 +46,7 @@ def _save(model: PipelineModel, path: str) -> None:
 
 def _score_models(spark: SparkSession, folder: str) -> SM.ScoreModels:
     def build():
-        rows = SM.model_rows(common.panel(spark, folder)).persist()
+        rows = SM.model_rows(common.panel_table(spark, folder))
         return SM.ScoreModels(SM.prepare_features(rows))
 
     return _cached(spark, folder, "score_models", build)
@@ -180,7 +180,7 @@ CLUSTER_FEATURES = [
 
 class _Clusters:
     def __init__(self, spark: SparkSession, folder: str):
-        snap = latest_snapshot_rows(common.panel(spark, folder))
+        snap = latest_snapshot_rows(common.panel_table(spark, folder))
         total = snap.count()
         nulls = null_counts(snap, CLUSTER_FEATURES)
         self.features = [c for c in CLUSTER_FEATURES if nulls[c] < total]

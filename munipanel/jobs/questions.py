@@ -15,75 +15,75 @@ from munipanel.plans.silver import typed_access
 
 
 def internet_quartile_profile(spark: SparkSession, folder: str) -> DataFrame:
-    return A.internet_quartile_profile(common.panel(spark, folder))
+    return A.internet_quartile_profile(common.panel_table(spark, folder))
 
 
 def rural_urban_by_quartile(spark: SparkSession, folder: str) -> DataFrame:
-    return A.rural_urban_by_quartile(common.panel(spark, folder))
+    return A.rural_urban_by_quartile(common.panel_table(spark, folder))
 
 
 def poverty_within_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.poverty_within_quartiles(common.panel(spark, folder))
+    return A.poverty_within_quartiles(common.panel_table(spark, folder))
 
 
 def internet_extremes_contrast(spark: SparkSession, folder: str) -> DataFrame:
-    return A.internet_extremes_contrast(common.panel(spark, folder))
+    return A.internet_extremes_contrast(common.panel_table(spark, folder))
 
 
 def driver_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return A.driver_ranking(common.panel(spark, folder))
+    return A.driver_ranking(common.panel_table(spark, folder))
 
 
 def coverage_connectivity(spark: SparkSession, folder: str) -> DataFrame:
-    return A.coverage_connectivity(common.panel(spark, folder))
+    return A.coverage_connectivity(common.panel_table(spark, folder))
 
 
 def connectivity_anomalies(spark: SparkSession, folder: str) -> DataFrame:
-    return A.connectivity_anomalies(common.panel(spark, folder))
+    return A.connectivity_anomalies(common.panel_table(spark, folder))
 
 
 def anomaly_contrast(spark: SparkSession, folder: str) -> DataFrame:
-    return A.anomaly_contrast(common.panel(spark, folder))
+    return A.anomaly_contrast(common.panel_table(spark, folder))
 
 
 def anomaly_hotspots(spark: SparkSession, folder: str) -> DataFrame:
-    return A.anomaly_hotspots(common.panel(spark, folder))
+    return A.anomaly_hotspots(common.panel_table(spark, folder))
 
 
 def deprivation_quintiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.deprivation_quintiles(common.panel(spark, folder))
+    return A.deprivation_quintiles(common.panel_table(spark, folder))
 
 
 def speed_quartiles(spark: SparkSession, folder: str) -> DataFrame:
-    return A.speed_quartiles(common.panel(spark, folder))
+    return A.speed_quartiles(common.panel_table(spark, folder))
 
 
 def rural_urban_gap_by_year(spark: SparkSession, folder: str) -> DataFrame:
-    return A.rural_urban_gap_by_year(common.panel(spark, folder))
+    return A.rural_urban_gap_by_year(common.panel_table(spark, folder))
 
 
 def digital_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
-    return A.digital_gap_trend(common.panel(spark, folder))
+    return A.digital_gap_trend(common.panel_table(spark, folder))
 
 
 def top_bottom_municipalities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.top_bottom_municipalities(common.panel(spark, folder))
+    return A.top_bottom_municipalities(common.panel_table(spark, folder))
 
 
 def department_ranking_latest(spark: SparkSession, folder: str) -> DataFrame:
-    return A.department_ranking_latest(common.panel(spark, folder))
+    return A.department_ranking_latest(common.panel_table(spark, folder))
 
 
 def panel_corr_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return A.corr_matrix(common.panel(spark, folder))
+    return A.corr_matrix(common.panel_table(spark, folder))
 
 
 def panel_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return describe_columns(common.panel(spark, folder), A.DESCRIBED)
+    return describe_columns(common.panel_table(spark, folder), A.DESCRIBED)
 
 
 def privation_scatter(spark: SparkSession, folder: str) -> DataFrame:
-    return A.privation_scatter(common.panel(spark, folder))
+    return A.privation_scatter(common.panel_table(spark, folder))
 
 
 # ---------------------------------------------------------------- student, report and registry level

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions.parsing import round_half_up
@@ -135,29 +135,28 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
     are listed. Output: ``bin, bin_lo, bin_hi, n, mean``.
     """
     values = df.select(F.col(col).cast("double").alias("x")).filter(F.col("x").isNotNull())
-    stats = values.agg(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mean"))
-    lo = stats.select("lo").scalar()
-    hi = stats.select("hi").scalar()
-    mean = stats.select("mean").scalar()
+    stats = values.select(
+        F.struct(F.min("x").alias("lo"), F.max("x").alias("hi"), F.avg("x").alias("mean"))
+    ).scalar()
+    # The statistics subquery runs once; later expressions read the projected column.
+    with_stats = values.withColumn("s", stats)
+    lo, hi = F.col("s.lo"), F.col("s.hi")
     width = (hi - lo) / F.lit(float(bins))
     guess = F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1)).cast("int")
     # Correct the division's rounding so every bin matches its printed bounds.
     lower = guess - F.when(F.col("x") < lo + guess * width, 1).otherwise(0)
-    upper = lower + F.when(
-        (lower < bins - 1) & (F.col("x") >= lo + (lower + 1) * width), 1
-    ).otherwise(0)
-    binned = values.select(F.when(width == 0, F.lit(0)).otherwise(upper).alias("bin"))
-    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"))
-    spark = df.sparkSession
-    frame = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
-    return (
-        frame.join(counts, "bin", "left")
-        .select(
-            "bin",
-            (lo + F.col("bin") * width).alias("bin_lo"),
-            (lo + (F.col("bin") + 1) * width).alias("bin_hi"),
-            F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
-            mean.alias("mean"),
-        )
-        .orderBy("bin")
-    )
+    upper = lower + F.when((lower < bins - 1) & (F.col("x") >= lo + (lower + 1) * width), 1).otherwise(0)
+    binned = with_stats.select(F.when(width == 0, F.lit(0)).otherwise(upper).alias("bin"), "s")
+    counts = binned.groupBy("bin").agg(F.count(F.lit(1)).alias("n"), F.first("s").alias("s"))
+    frame = df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+    # The frame has one row per bin, so the window that spreads the statistics is tiny.
+    s = F.max("s").over(Window.partitionBy())
+    filled = frame.join(counts, "bin", "left").withColumn("s", s)
+    w = (F.col("s.hi") - F.col("s.lo")) / F.lit(float(bins))
+    return filled.select(
+        "bin",
+        (F.col("s.lo") + F.col("bin") * w).alias("bin_lo"),
+        (F.col("s.lo") + (F.col("bin") + 1) * w).alias("bin_hi"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
+        F.col("s.mean").alias("mean"),
+    ).orderBy("bin")

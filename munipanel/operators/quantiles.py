@@ -25,15 +25,25 @@ def quantile_cuts(
     ).scalar()
 
 
-def bucket_of(x: Column | str, cuts: Column, n_cuts: int) -> Column:
+def bucket_of(x: Column | str, cuts: Column) -> Column:
     """Number of cuts at or below ``x``: a value equal to a cut goes up.
 
-    Repeated cuts simply leave a bucket empty. NULL ``x`` gives NULL. The cut
-    count is passed explicitly because a subquery cannot sit inside a lambda.
+    Repeated cuts simply leave a bucket empty. NULL ``x`` gives NULL.
+    ``cuts`` must be a column (see ``with_cuts``), not a subquery.
     """
     x = F.col(x) if isinstance(x, str) else x
-    hits = [F.when(F.element_at(cuts, i) <= x, 1).otherwise(0) for i in range(1, n_cuts + 1)]
-    return F.when(x.isNotNull(), sum(hits[1:], hits[0]))
+    return F.when(x.isNotNull(), F.size(F.filter(cuts, lambda q: q <= x)))
+
+
+def with_cuts(
+    df: DataFrame, col: str, probs: Sequence[float], out: str = "_cuts", accuracy: int = DEFAULT_ACCURACY
+) -> DataFrame:
+    """Adds the quantile cut array of ``col`` as column ``out``.
+
+    The subquery is evaluated once and projected, so every later use of the
+    cuts reads the column instead of re-running the quantile job.
+    """
+    return df.withColumn(out, quantile_cuts(df, col, probs, accuracy))
 
 
 def with_quantile_bucket(
@@ -44,8 +54,8 @@ def with_quantile_bucket(
     accuracy: int = DEFAULT_ACCURACY,
 ) -> DataFrame:
     """Adds ``out``, the bucket of ``col`` between cuts taken from ``df`` itself."""
-    cuts = quantile_cuts(df, col, probs, accuracy)
-    return df.withColumn(out, bucket_of(col, cuts, len(probs)))
+    cut = with_cuts(df, col, probs, "_cuts", accuracy)
+    return cut.withColumn(out, bucket_of(col, F.col("_cuts"))).drop("_cuts")
 
 
 def labelled(bucket: Column, labels: Sequence[str]) -> Column:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions import pearson, round_half_up, rounded_mean
-from munipanel.operators.quantiles import bucket_of, labelled, quantile_cuts
+from munipanel.operators.quantiles import labelled, quantile_cuts, with_cuts, with_quantile_bucket
 from munipanel.operators.relational import stack_wide, top_k
 
 EXPOSURE = "pct_internet_icfes"
@@ -51,8 +51,8 @@ def zone(col: str = "pct_rural_colegio") -> F.Column:
 def exposure_quartiles(panel: DataFrame, x: str = EXPOSURE, y: str = OUTCOME) -> DataFrame:
     """Complete (x, y) rows with ``q`` (0-3) and ``q_internet_lbl`` from quartile cuts of x."""
     rows = panel.filter(F.col(x).isNotNull() & F.col(y).isNotNull())
-    q = bucket_of(x, quantile_cuts(rows, x, QUARTILES), len(QUARTILES))
-    return rows.withColumn("q", q).withColumn("q_internet_lbl", labelled(F.col("q"), QUARTILE_LABELS))
+    rows = with_quantile_bucket(rows, x, QUARTILES, "q")
+    return rows.withColumn("q_internet_lbl", labelled(F.col("q"), QUARTILE_LABELS))
 
 
 def internet_quartile_profile(panel: DataFrame, x: str = EXPOSURE, y: str = OUTCOME) -> DataFrame:
@@ -109,12 +109,11 @@ def poverty_within_quartiles(panel: DataFrame) -> DataFrame:
 def internet_extremes_contrast(panel: DataFrame, lo: float = 0.2, hi: float = 0.8) -> DataFrame:
     """Highest against lowest fifth of exposure: counts, outcome spread, means and the gap."""
     rows = panel.filter(F.col(EXPOSURE).isNotNull() & F.col(OUTCOME).isNotNull())
-    cuts = quantile_cuts(rows, EXPOSURE, [lo, hi])
-    x = F.col(EXPOSURE)
+    x, cuts = F.col(EXPOSURE), F.col("_cuts")
     grupo = F.when(x >= F.element_at(cuts, 2), F.lit("ALTA")).when(
         x <= F.element_at(cuts, 1), F.lit("BAJA")
     )
-    tagged = rows.withColumn("grupo", grupo).filter(F.col("grupo").isNotNull())
+    tagged = with_cuts(rows, EXPOSURE, [lo, hi]).withColumn("grupo", grupo).filter(F.col("grupo").isNotNull())
     diff = tagged.select(
         F.avg(F.when(F.col("grupo") == "ALTA", F.col(OUTCOME)))
         - F.avg(F.when(F.col("grupo") == "BAJA", F.col(OUTCOME)))
@@ -170,11 +169,10 @@ def driver_ranking(
 def coverage_connectivity(panel: DataFrame) -> DataFrame:
     """Net-coverage quartiles against exposure, with coverage and enrolment correlations."""
     rows = panel.filter(F.col("COBERTURA_NETA").isNotNull() & F.col(EXPOSURE).isNotNull())
-    q = bucket_of("COBERTURA_NETA", quantile_cuts(rows, "COBERTURA_NETA", QUARTILES), len(QUARTILES))
     r_cov = rows.select(pearson("COBERTURA_NETA", EXPOSURE)).scalar()
     r_enrol = panel.select(pearson("TASA_MATRICULACION_5_16", EXPOSURE)).scalar()
     return (
-        rows.withColumn("q_cob", q)
+        with_quantile_bucket(rows, "COBERTURA_NETA", QUARTILES, "q_cob")
         .groupBy("q_cob")
         .agg(
             F.count(F.lit(1)).alias("n"),
@@ -192,11 +190,13 @@ def latest_snapshot_rows(panel: DataFrame, min_students: int = 30) -> DataFrame:
     return panel.filter((F.col("ANO") == latest) & (F.col("n_estudiantes") >= min_students))
 
 
-def anomaly_flag(snapshot: DataFrame, p_hi: float = 0.75, p_lo: float = 0.25) -> F.Column:
-    """True for high exposure (>= its P75) and low outcome (<= its P25) in the snapshot."""
-    x_hi = F.element_at(quantile_cuts(snapshot, EXPOSURE, [p_hi]), 1)
-    y_lo = F.element_at(quantile_cuts(snapshot, OUTCOME, [p_lo]), 1)
-    return F.coalesce((F.col(EXPOSURE) >= x_hi) & (F.col(OUTCOME) <= y_lo), F.lit(False))
+def with_anomaly_flag(snapshot: DataFrame, p_hi: float = 0.75, p_lo: float = 0.25) -> DataFrame:
+    """Adds ``anom``: high exposure (>= its P75) and low outcome (<= its P25) in the snapshot."""
+    x_hi = quantile_cuts(snapshot, EXPOSURE, [p_hi])
+    y_lo = quantile_cuts(snapshot, OUTCOME, [p_lo])
+    cut = snapshot.withColumns({"_x_hi": F.element_at(x_hi, 1), "_y_lo": F.element_at(y_lo, 1)})
+    flag = F.coalesce((F.col(EXPOSURE) >= F.col("_x_hi")) & (F.col(OUTCOME) <= F.col("_y_lo")), F.lit(False))
+    return cut.withColumn("anom", flag).drop("_x_hi", "_y_lo")
 
 
 ANOMALY_COLUMNS = [
@@ -207,9 +207,9 @@ ANOMALY_COLUMNS = [
 
 def connectivity_anomalies(panel: DataFrame) -> DataFrame:
     """Latest-year municipalities with high internet share but low mean score."""
-    snap = latest_snapshot_rows(panel)
+    snap = with_anomaly_flag(latest_snapshot_rows(panel))
     return (
-        snap.filter(anomaly_flag(snap))
+        snap.filter(F.col("anom"))
         .select(*ANOMALY_COLUMNS)
         .orderBy(F.col(EXPOSURE).desc(), F.col("COD_MPIO"))
     )
@@ -217,8 +217,7 @@ def connectivity_anomalies(panel: DataFrame) -> DataFrame:
 
 def anomaly_contrast(panel: DataFrame) -> DataFrame:
     """Anomalies against the rest of the latest-year snapshot, both rows always present."""
-    snap = latest_snapshot_rows(panel)
-    flagged = snap.withColumn("anom", anomaly_flag(snap))
+    flagged = with_anomaly_flag(latest_snapshot_rows(panel))
     measures = {
         "avg_pct_internet": (EXPOSURE, 3),
         "avg_punt": (OUTCOME, 2),
@@ -238,9 +237,9 @@ def anomaly_contrast(panel: DataFrame) -> DataFrame:
 
 def anomaly_hotspots(panel: DataFrame, k: int = 10) -> DataFrame:
     """Departments with the most latest-year anomalies."""
-    snap = latest_snapshot_rows(panel)
+    snap = with_anomaly_flag(latest_snapshot_rows(panel))
     counts = (
-        snap.filter(anomaly_flag(snap))
+        snap.filter(F.col("anom"))
         .groupBy("COLE_DEPTO_UBICACION")
         .agg(F.count(F.lit(1)).alias("n_anomalos"))
     )
@@ -262,9 +261,8 @@ def quantile_profile(
     for r in require:
         cond = cond & F.col(r).isNotNull()
     rows = panel.filter(cond)
-    b = bucket_of(col, quantile_cuts(rows, col, probs), len(probs))
     return (
-        rows.withColumn(out, b)
+        with_quantile_bucket(rows, col, probs, out)
         .groupBy(out)
         .agg(
             F.count(F.lit(1)).alias("n"),
