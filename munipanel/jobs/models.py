@@ -319,7 +319,7 @@ def staff_binary_auc(spark: SparkSession, folder: str) -> DataFrame:
         scored = scored.persist()
         roc, pr = binary_auc(scored, "prob_1")
         acc = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        rows.append((name, roc, pr, acc if roc is not None else None))
+        rows.append((name, roc, pr, acc))
         scored.unpersist()
     return spark.createDataFrame(rows, "model string, auc_roc double, auc_pr double, accuracy double")
 
@@ -333,7 +333,9 @@ def _staff_scaled(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def staff_kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    sweep = _cached(spark, folder, "staff_sweep", lambda: CL.kmeans_sweep(_staff_scaled(spark, folder)))
+    sweep = _cached(
+        spark, folder, "staff_sweep", lambda: CL.kmeans_sweep(_staff_scaled(spark, folder), cost="mean")
+    )
     return spark.createDataFrame(sweep.rows, "k int, wcss double, silhouette double, chosen boolean")
 
 

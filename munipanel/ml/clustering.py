@@ -55,13 +55,25 @@ class SweepResult:
     best_k: int
 
 
-def kmeans_sweep(scaled: DataFrame, ks: Sequence[int] = range(2, 9), max_iter: int = 40, seed: int = SEED) -> SweepResult:
-    """One k-means fit per k, with exact WCSS and silhouette; the best silhouette is chosen."""
+def kmeans_sweep(
+    scaled: DataFrame,
+    ks: Sequence[int] = range(2, 9),
+    max_iter: int = 40,
+    seed: int = SEED,
+    cost: str = "centroid",
+) -> SweepResult:
+    """One k-means fit per k, with WCSS and exact silhouette; the best silhouette is chosen.
+
+    ``cost="centroid"`` measures WCSS to the fitted centroids (the model's
+    training cost); ``cost="mean"`` to the mean of each cluster's members.
+    Ties on silhouette go to the smaller k.
+    """
     rows, models = [], {}
     for k in ks:
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(scaled)
         assigned = model.transform(scaled).withColumnRenamed("prediction", "cluster")
-        rows.append([k, wcss(assigned), silhouette(assigned)])
+        w = float(model.summary.trainingCost) if cost == "centroid" else wcss(assigned)
+        rows.append([k, w, silhouette(assigned)])
         models[k] = model
     best = max(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][0]))
     out = [(k, w, s, i == best) for i, (k, w, s) in enumerate(rows)]
