@@ -26,6 +26,7 @@ from pyspark.sql.utils import AnalysisException
 from munipanel.sources import api_pages, forecasts
 
 BATCH = "batch_id"
+DAY = "issued_day"
 
 
 def _batch_dir(root: str, batch_id: int) -> str:
@@ -80,15 +81,24 @@ def forecast_stream_ingest(
         schema = spark.read.parquet(landing).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = forecasts.forecast_flatten(batch)
+        fresh = forecasts.forecast_flatten(batch).withColumn(DAY, F.to_date("issued"))
         forecasts.quarantine(batch).write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
-        stored_schema = T.StructType([*fresh.schema.fields, T.StructField(BATCH, T.LongType())])
+        stored_schema = T.StructType(
+            [*fresh.schema.fields, T.StructField(BATCH, T.LongType())]
+        )
         stored = _stored(spark, table, stored_schema)
         if stored is not None:
-            earlier = stored.filter(F.col(BATCH) != batch_id).select(*forecasts.FORECAST_KEYS)
+            # Only the issue days present in this batch can hold a matching key;
+            # the filter prunes the stored table to those day partitions. A
+            # batch covers a handful of issue days, so the list is short.
+            days = [r[0] for r in fresh.select(DAY).distinct().collect()]
+            touched = F.col(DAY).isin([d for d in days if d is not None])
+            if None in days:
+                touched = touched | F.col(DAY).isNull()
+            earlier = stored.filter(touched & (F.col(BATCH) != batch_id)).select(*forecasts.FORECAST_KEYS)
             cond = [fresh[k].eqNullSafe(earlier[k]) for k in forecasts.FORECAST_KEYS]
             fresh = fresh.join(earlier, cond, "left_anti")
-        fresh.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        fresh.write.mode("overwrite").partitionBy(DAY).parquet(_batch_dir(table, batch_id))
 
     _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint, max_files)
     return spark.read.parquet(table).select(*forecasts.FORECAST_COLUMNS)
