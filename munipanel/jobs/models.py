@@ -22,6 +22,7 @@ from munipanel.ml import students as STU
 from munipanel.ml.metrics import binary_auc, confusion_counts, confusion_matrix, class_report
 from munipanel.ml.metrics import regression_metrics, silhouette, weighted_metrics
 from munipanel.ml.features import approx_medians, fill_with, null_counts
+from munipanel.ml.tuning import parallel_map
 from munipanel.operators.profiling import null_profile
 from munipanel.plans.analyses import latest_snapshot_rows
 from munipanel.session import job_path
@@ -313,14 +314,18 @@ def staff_attrition_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def staff_binary_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC and PR areas and accuracy of both attrition classifiers on held-out rows."""
-    prepared = _staff(spark, folder)
-    rows = []
-    for name, scored in (("tree", ST.attrition_tree(prepared)), ("logistic", ST.attrition_logistic(prepared))):
-        scored = scored.persist()
+    prepared = _staff(spark, folder).persist()
+
+    def one(item):
+        name, fit = item
+        scored = fit(prepared).persist()
         roc, pr = binary_auc(scored, "prob_1")
         acc = scored.select(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-        rows.append((name, roc, pr, acc))
         scored.unpersist()
+        return (name, roc, pr, acc)
+
+    rows = parallel_map(one, [("tree", ST.attrition_tree), ("logistic", ST.attrition_logistic)])
+    prepared.unpersist()
     return spark.createDataFrame(rows, "model string, auc_roc double, auc_pr double, accuracy double")
 
 

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.ml.metrics import silhouette
+from munipanel.ml.tuning import parallel_map
 
 SEED = 42
 
@@ -68,13 +69,15 @@ def kmeans_sweep(
     training cost); ``cost="mean"`` to the mean of each cluster's members.
     Ties on silhouette go to the smaller k.
     """
-    rows, models = [], {}
-    for k in ks:
+    def one(k: int):
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(scaled)
         assigned = model.transform(scaled).withColumnRenamed("prediction", "cluster")
         w = float(model.summary.trainingCost) if cost == "centroid" else wcss(assigned)
-        rows.append([k, w, silhouette(assigned)])
-        models[k] = model
+        return [k, w, silhouette(assigned)], model
+
+    results = parallel_map(one, list(ks))
+    rows = [r for r, _ in results]
+    models = {r[0]: m for r, m in results}
     best = max(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][0]))
     out = [(k, w, s, i == best) for i, (k, w, s) in enumerate(rows)]
     return SweepResult(out, models, rows[best][0])

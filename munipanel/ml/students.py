@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from munipanel.ml.features import unit_hash
 from munipanel.ml.metrics import confusion_counts, weighted_metrics
+from munipanel.ml.tuning import parallel_map
 
 CATEGORIES = [
     "COLE_AREA_UBICACION", "COLE_NATURALEZA", "COLE_BILINGUE", "COLE_CALENDARIO", "COLE_JORNADA",
@@ -119,15 +120,18 @@ def mlp_search(scores: DataFrame, shapes: Sequence[Sequence[int]] = SHAPES, max_
     prep = preprocessing(train)
     train_p = prep.transform(train).persist()
     width = len(train_p.select("features").first()[0])
-    results = []
-    for hidden in shapes:
+
+    def one(hidden: Sequence[int]) -> tuple:
         layers = layers_for(width, hidden)
         start = time.monotonic()
         net = fit_network(train_p, layers, max_iter, seed)
         model = PipelineModel(stages=[*prep.stages, net])
         m = weighted_metrics(confusion_counts(named_predictions(model, test), "actual", "predicted")).first()
         seconds = time.monotonic() - start
-        results.append(("-".join(str(x) for x in layers), n_weights(layers), m["accuracy"], m["f1"], seconds))
+        return ("-".join(str(x) for x in layers), n_weights(layers), m["accuracy"], m["f1"], seconds)
+
+    # Shapes train side by side; each one's seconds is its own wall time.
+    results = parallel_map(one, list(shapes))
     train_p.unpersist()
     train.unpersist()
     best = max(range(len(results)), key=lambda i: (round(results[i][3] or 0.0, 4), -i))
