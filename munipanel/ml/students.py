@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from munipanel.ml.features import unit_hash
 from munipanel.ml.metrics import confusion_counts, weighted_metrics
-from munipanel.ml.tuning import parallel_map
+from munipanel.ml.tuning import parallel_map, spread_for_iteration
 
 CATEGORIES = [
     "COLE_AREA_UBICACION", "COLE_NATURALEZA", "COLE_BILINGUE", "COLE_CALENDARIO", "COLE_JORNADA",
@@ -118,7 +118,7 @@ def mlp_search(scores: DataFrame, shapes: Sequence[Sequence[int]] = SHAPES, max_
     train = rows_in.filter(F.col("split") == "train").persist()
     test = rows_in.filter(F.col("split") == "test")
     prep = preprocessing(train)
-    train_p = prep.transform(train).persist()
+    train_p = spread_for_iteration(prep.transform(train)).persist()
     width = len(train_p.select("features").first()[0])
 
     def one(hidden: Sequence[int]) -> tuple:
@@ -144,7 +144,7 @@ def final_network(scores: DataFrame, hidden: Sequence[int], max_iter: int = 80,
     data = with_assignment(scores)
     train = data.filter(F.col("split") == "train").persist()
     prep = preprocessing(train)
-    train_p = prep.transform(train).persist()
+    train_p = spread_for_iteration(prep.transform(train)).persist()
     width = len(train_p.select("features").first()[0])
     net = fit_network(train_p, layers_for(width, hidden), max_iter, seed)
     train_p.unpersist()

@@ -12,6 +12,8 @@ from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from pyspark.sql import DataFrame
+
 T = TypeVar("T")
 R = TypeVar("R")
 
@@ -25,3 +27,17 @@ def parallel_map(fn: Callable[[T], R], items: Iterable[T], parallelism: int = DE
         return [fn(x) for x in items]
     with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
         return list(pool.map(fn, items))
+
+
+def spread_for_iteration(df: DataFrame) -> DataFrame:
+    """Input of an iterative fit, spread over at least as many partitions as cores.
+
+    Iterative learners read their cached input once per iteration. When a
+    small table arrives in a few large splits, one round-robin shuffle lets
+    every core work on every pass; inputs that already have enough partitions
+    are left untouched.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
