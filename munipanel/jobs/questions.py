@@ -22,6 +22,10 @@ def rural_urban_by_quartile(spark: SparkSession, folder: str) -> DataFrame:
     return A.rural_urban_by_quartile(common.panel_table(spark, folder))
 
 
+def rural_urban_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    return A.rural_urban_pivot(common.panel_table(spark, folder))
+
+
 def poverty_within_quartiles(spark: SparkSession, folder: str) -> DataFrame:
     return A.poverty_within_quartiles(common.panel_table(spark, folder))
 
@@ -93,6 +97,15 @@ def computer_effect_by_subject(spark: SparkSession, folder: str) -> DataFrame:
     return E.computer_effect_by_subject(common.scores(spark, folder))
 
 
+def stratum_area_scores(spark: SparkSession, folder: str) -> DataFrame:
+    return E.stratum_area_scores(common.scores(spark, folder))
+
+
+def exam_repeat_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact repetition among raw exam sittings (the silver layer keeps repeats)."""
+    return duplicate_profile(common.raw(spark, folder, common.EXAMS))
+
+
 def score_histogram(spark: SparkSession, folder: str) -> DataFrame:
     return E.score_histogram(common.scores(spark, folder))
 

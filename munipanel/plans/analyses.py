@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from munipanel.functions import pearson, round_half_up, rounded_mean
 from munipanel.operators.quantiles import labelled, quantile_cuts, with_cuts, with_quantile_bucket
+from munipanel.operators.frames import pivot_mean
 from munipanel.operators.relational import stack_wide, top_k
 
 EXPOSURE = "pct_internet_icfes"
@@ -85,6 +86,16 @@ def rural_urban_by_quartile(panel: DataFrame) -> DataFrame:
     )
 
 
+def rural_urban_pivot(panel: DataFrame) -> DataFrame:
+    """Mean outcome (1 dp) with one row per zone and one column per exposure quartile.
+
+    The wide form of ``rural_urban_by_quartile``; the quartile labels are fixed,
+    so the pivot needs no discovery pass, and an empty cell is NULL.
+    """
+    rows = exposure_quartiles(panel).withColumn("zona", zone())
+    return pivot_mean(rows, ["zona"], "q_internet_lbl", QUARTILE_LABELS, OUTCOME, 1)
+
+
 def poverty_within_quartiles(panel: DataFrame) -> DataFrame:
     """Deprivation-outcome correlation inside each exposure quartile and overall ('ALL').
 

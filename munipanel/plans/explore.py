@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from munipanel.functions import rounded_mean
+from munipanel.operators.frames import pivot_mean
 from munipanel.operators.profiling import equal_width_histogram
 from munipanel.operators.relational import stack_wide
 from munipanel.plans.silver import SUBJECTS, WELFARE_GROUPS
@@ -45,6 +46,23 @@ def internet_zone_scores(scores: DataFrame) -> DataFrame:
     )
 
 
+# Housing strata as cleaned (upper-cased by the pivot input) and school areas.
+STRATA = ["ESTRATO 1", "ESTRATO 2", "ESTRATO 3", "ESTRATO 4", "ESTRATO 5", "ESTRATO 6", "SIN ESTRATO"]
+AREAS = ["URBANO", "RURAL"]
+
+
+def stratum_area_scores(scores: DataFrame) -> DataFrame:
+    """Mean global score (1 dp) by household housing stratum (rows) and school area (columns).
+
+    Strata are compared upper-cased; rows outside the listed strata and areas
+    are left out. An empty cell is NULL.
+    """
+    rows = scores.withColumn("stratum", F.upper("FAMI_ESTRATOVIVIENDA")).filter(
+        F.col("stratum").isin(STRATA) & F.col("COLE_AREA_UBICACION").isin(AREAS)
+    )
+    return pivot_mean(rows, ["stratum"], "COLE_AREA_UBICACION", AREAS, "PUNT_GLOBAL", 1)
+
+
 def computer_effect_by_subject(scores: DataFrame) -> DataFrame:
     """Subject means (2 dp) without and with a household computer, and their difference."""
     flag = F.col("TIENE_COMPUTADOR_BIN")

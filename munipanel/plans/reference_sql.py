@@ -267,7 +267,7 @@ EDUCATION_FILTER_FUNNEL = f"WITH {TYPED_EDUCATION_CTE},\n" + _funnel(
 
 _QUARTILE_LABELS = "['Q1 (bajo)', 'Q2', 'Q3', 'Q4 (alto)']"
 
-INTERNET_QUARTILE_PROFILE = _with(
+EXPOSURE_QUARTILES_CTE = (
     GOLD_PANEL_CTE
     + """,
 rows_xy AS (SELECT * FROM gold_panel WHERE pct_internet_icfes IS NOT NULL AND avg_punt_global IS NOT NULL),
@@ -278,7 +278,11 @@ r AS (SELECT """
     + """ AS r FROM rows_xy),
 b AS (SELECT rows_xy.*, (CASE WHEN pct_internet_icfes >= c1 THEN 1 ELSE 0 END)
         + (CASE WHEN pct_internet_icfes >= c2 THEN 1 ELSE 0 END)
-        + (CASE WHEN pct_internet_icfes >= c3 THEN 1 ELSE 0 END) AS q FROM rows_xy, cuts)""",
+        + (CASE WHEN pct_internet_icfes >= c3 THEN 1 ELSE 0 END) AS q FROM rows_xy, cuts)"""
+)
+
+INTERNET_QUARTILE_PROFILE = _with(
+    EXPOSURE_QUARTILES_CTE,
     f"""SELECT {_QUARTILE_LABELS}[q + 1] AS q_internet_lbl, count(*) AS n_mpio_anos,
        {_rmean('avg_punt_global', 2)} AS avg_punt, any_value(r.r) AS r
 FROM b, r GROUP BY q""",
@@ -410,6 +414,43 @@ STAFF_NULL_PROFILE = " UNION ALL ".join(
 )
 
 
+_EXAM_COLUMNS = [
+    "PERIODO", "ESTU_CONSECUTIVO", "COLE_NOMBRE_ESTABLECIMIENTO", "COLE_COD_DEPTO_UBICACION",
+    "COLE_DEPTO_UBICACION", "COLE_COD_MCPIO_UBICACION", "COLE_MCPIO_UBICACION", "COLE_AREA_UBICACION",
+    "COLE_NATURALEZA", "COLE_BILINGUE", "COLE_CALENDARIO", "COLE_JORNADA", "COLE_CARACTER", "COLE_GENERO",
+    "ESTU_GENERO", "FAMI_ESTRATOVIVIENDA", "FAMI_TIENEINTERNET", "FAMI_TIENECOMPUTADOR",
+    "PUNT_LECTURA_CRITICA", "PUNT_MATEMATICAS", "PUNT_C_NATURALES", "PUNT_SOCIALES_CIUDADANAS",
+    "PUNT_INGLES", "PUNT_GLOBAL",
+]
+
+EXAM_REPEAT_PROFILE = f"""
+WITH g AS (SELECT count(*) AS n FROM exam_results GROUP BY {", ".join(_EXAM_COLUMNS)})
+SELECT sum(n) AS total_rows, count(*) AS distinct_rows, sum(n) - count(*) AS surplus_rows,
+       count(*) FILTER (WHERE n > 1) AS dup_groups, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows_in_dup_groups
+FROM g"""
+
+_STRATA = ["ESTRATO 1", "ESTRATO 2", "ESTRATO 3", "ESTRATO 4", "ESTRATO 5", "ESTRATO 6", "SIN ESTRATO"]
+
+STRATUM_AREA_SCORES = _with(
+    SILVER_SCORES_CTE,
+    f"""SELECT upper(FAMI_ESTRATOVIVIENDA) AS stratum,
+       {_rmean("CASE WHEN COLE_AREA_UBICACION = 'URBANO' THEN PUNT_GLOBAL END", 1)} AS URBANO,
+       {_rmean("CASE WHEN COLE_AREA_UBICACION = 'RURAL' THEN PUNT_GLOBAL END", 1)} AS RURAL
+FROM silver_scores
+WHERE upper(FAMI_ESTRATOVIVIENDA) IN ({", ".join(f"'{x}'" for x in _STRATA)})
+  AND COLE_AREA_UBICACION IN ('URBANO', 'RURAL')
+GROUP BY 1""",
+)
+
+RURAL_URBAN_PIVOT = _with(
+    EXPOSURE_QUARTILES_CTE,
+    f"""SELECT CASE WHEN pct_rural_colegio >= 0.5 THEN 'Rural' ELSE 'Urbano/Mixto' END AS zona,
+  {", ".join(f'{_rmean(f"CASE WHEN q = {i} THEN avg_punt_global END", 1)} AS "{lab}"'
+             for i, lab in enumerate(["Q1 (bajo)", "Q2", "Q3", "Q4 (alto)"]))}
+FROM b GROUP BY 1""",
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL states exactly."""
     return {
@@ -440,4 +481,7 @@ def reference_queries() -> dict[str, str]:
         "api_records_upsert": API_RECORDS,
         "duplicate_pages": DUPLICATE_PAGES,
         "staff_null_profile": STAFF_NULL_PROFILE,
+        "exam_repeat_profile": EXAM_REPEAT_PROFILE,
+        "stratum_area_scores": STRATUM_AREA_SCORES,
+        "rural_urban_pivot": RURAL_URBAN_PIVOT,
     }

@@ -39,6 +39,9 @@ JOBS = {
     "forecast_stream_ingest": feeds.forecast_stream_ingest,
     "duplicate_pages": feeds.duplicate_pages,
     "staff_null_profile": questions.staff_null_profile,
+    "exam_repeat_profile": questions.exam_repeat_profile,
+    "stratum_area_scores": questions.stratum_area_scores,
+    "rural_urban_pivot": questions.rural_urban_pivot,
 }
 
 
