@@ -9,7 +9,7 @@ value-to-count map whose size is bounded by the 499 possible scores.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions import round_half_up, rounded_mean, safe_ratio, sum_where
@@ -56,24 +56,80 @@ SUBJECT_MEANS = {
 }
 
 
+def _half_up_ratio(num: Column, den: Column, digits: int) -> Column:
+    """``num / den`` rounded half-up to ``digits`` decimals in exact integer arithmetic.
+
+    Both sides are non-negative whole numbers (sums and counts); NULL when
+    ``den`` is 0.
+    """
+    scale = 10**digits
+    twice = (num.cast("decimal(38,0)") * F.lit(2 * scale) + den.cast("decimal(38,0)")) / (
+        F.lit(2) * den.cast("decimal(38,0)")
+    )
+    return F.when(den > 0, (F.floor(twice) / F.lit(scale)).cast("double"))
+
+
+SCORE_GROUP = ["COD_MPIO", "ANO", "COLE_DEPTO_UBICACION"]
+
+
 def rollup_scores(scores: DataFrame) -> DataFrame:
     """Exam rollup per (municipality, year, department name as written).
 
     Count; mean and sample sd of the global score (2 dp) and its exact lower
     median; subject means (2 dp); internet, computer, rural-school and
     public-school shares (4 dp).
+
+    One scan, two aggregation levels. First a histogram per (group, score)
+    that also carries the subject sums and flag counts: plain hash
+    aggregation with map-side combine, whatever the number of groups per
+    task. A running count over each group's at most 499 score rows gives the
+    lower median (the smallest score with at least half the rows at or below
+    it). The group level then adds the histogram up; the mean, the shares and
+    the variance come from exact integer sums.
     """
-    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY PUNT_GLOBAL)")
-    return scores.groupBy("COD_MPIO", "ANO", "COLE_DEPTO_UBICACION").agg(
-        F.count(F.lit(1)).alias("n_estudiantes"),
-        rounded_mean("PUNT_GLOBAL", 2).alias("avg_punt_global"),
-        round_half_up(F.stddev_samp("PUNT_GLOBAL"), 2).alias("sd_punt_global"),
-        median.cast("int").alias("med_punt_global"),
-        *[rounded_mean(src, 2).alias(dst) for src, dst in SUBJECT_MEANS.items()],
-        rounded_mean("TIENE_INTERNET_BIN", 4).alias("pct_internet_icfes"),
-        rounded_mean("TIENE_COMPUTADOR_BIN", 4).alias("pct_computador_icfes"),
-        rounded_mean(F.when(F.col("COLE_AREA_UBICACION") == "RURAL", 1).otherwise(0), 4).alias("pct_rural_colegio"),
-        rounded_mean(F.when(F.col("COLE_NATURALEZA") == "OFICIAL", 1).otherwise(0), 4).alias("pct_colegio_oficial"),
+    subj = {src: f"_s_{i}" for i, src in enumerate(SUBJECT_MEANS)}
+    hist = scores.groupBy(*SCORE_GROUP, "PUNT_GLOBAL").agg(
+        F.count(F.lit(1)).alias("_c"),
+        *[F.sum(F.col(src).try_cast("decimal(28,8)")).alias(name) for src, name in subj.items()],
+        *[F.count(src).alias(f"{name}_n") for src, name in subj.items()],
+        F.sum("TIENE_INTERNET_BIN").alias("_int"),
+        F.sum("TIENE_COMPUTADOR_BIN").alias("_comp"),
+        F.count_if(F.col("COLE_AREA_UBICACION") == "RURAL").alias("_rural"),
+        F.count_if(F.col("COLE_NATURALEZA") == "OFICIAL").alias("_oficial"),
+    )
+    group = Window.partitionBy(*SCORE_GROUP)
+    running = group.orderBy("PUNT_GLOBAL").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    hist = hist.withColumns({"_cum": F.sum("_c").over(running), "_all": F.sum("_c").over(group)})
+    score = F.col("PUNT_GLOBAL").cast("long")
+    totals = hist.groupBy(*SCORE_GROUP).agg(
+        F.sum("_c").alias("n_estudiantes"),
+        F.sum(score * F.col("_c")).alias("_s1"),
+        F.sum((score * score * F.col("_c")).cast("decimal(38,0)")).alias("_s2"),
+        F.min(F.when(F.col("_cum") * 2 >= F.col("_all"), F.col("PUNT_GLOBAL"))).alias("med_punt_global"),
+        *[F.sum(name).alias(name) for name in subj.values()],
+        *[F.sum(f"{name}_n").alias(f"{name}_n") for name in subj.values()],
+        *[F.sum(c).alias(c) for c in ("_int", "_comp", "_rural", "_oficial")],
+    )
+    n = F.col("n_estudiantes")
+    s1 = F.col("_s1").cast("decimal(38,0)")
+    spread = F.col("_s2") * n.cast("decimal(38,0)") - s1 * s1
+    variance = F.when(n > 1, spread.cast("double") / (n.cast("double") * (n - 1).cast("double")))
+    return totals.select(
+        *SCORE_GROUP,
+        "n_estudiantes",
+        _half_up_ratio(F.col("_s1"), n, 2).alias("avg_punt_global"),
+        round_half_up(F.sqrt(variance), 2).alias("sd_punt_global"),
+        F.col("med_punt_global").cast("int").alias("med_punt_global"),
+        *[
+            F.round(F.try_divide(F.col(name), F.col(f"{name}_n").cast("decimal(20,0)")), 2)
+            .cast("double")
+            .alias(SUBJECT_MEANS[src])
+            for src, name in subj.items()
+        ],
+        _half_up_ratio(F.col("_int"), n, 4).alias("pct_internet_icfes"),
+        _half_up_ratio(F.col("_comp"), n, 4).alias("pct_computador_icfes"),
+        _half_up_ratio(F.col("_rural"), n, 4).alias("pct_rural_colegio"),
+        _half_up_ratio(F.col("_oficial"), n, 4).alias("pct_colegio_oficial"),
     )
 
 
