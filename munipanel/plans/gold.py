@@ -138,15 +138,34 @@ def rollup_access(access: DataFrame) -> DataFrame:
 
     Total, residential and corporate accesses (segments matched exactly),
     distinct providers and technologies, unweighted mean speeds (2 dp).
+
+    The reports are first summed per (municipality, year, provider,
+    technology) with plain hash aggregation; the distinct counts then run on
+    that small intermediate instead of expanding every raw report.
     """
-    return access.groupBy(*PANEL_KEYS).agg(
-        F.sum("NUM_ACCESOS").alias("total_accesos"),
+    dec = "decimal(28,8)"
+    parts = access.groupBy(*PANEL_KEYS, "PROVEEDOR", "TECNOLOGIA").agg(
+        F.sum("NUM_ACCESOS").alias("_total"),
+        sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "RESIDENCIAL").alias("_res"),
+        sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "CORPORATIVO").alias("_corp"),
+        F.sum(F.col("VELOCIDAD_BAJADA").try_cast(dec)).alias("_down"),
+        F.count("VELOCIDAD_BAJADA").alias("_down_n"),
+        F.sum(F.col("VELOCIDAD_SUBIDA").try_cast(dec)).alias("_up"),
+        F.count("VELOCIDAD_SUBIDA").alias("_up_n"),
+    )
+
+    def mean(total: str, count: str) -> Column:
+        ratio = F.try_divide(F.sum(total), F.sum(count).cast("decimal(20,0)"))
+        return F.round(ratio, 2).cast("double")
+
+    return parts.groupBy(*PANEL_KEYS).agg(
+        F.sum("_total").alias("total_accesos"),
         F.count_distinct("PROVEEDOR").alias("n_proveedores"),
-        rounded_mean("VELOCIDAD_BAJADA", 2).alias("avg_velocidad_bajada"),
-        rounded_mean("VELOCIDAD_SUBIDA", 2).alias("avg_velocidad_subida"),
+        mean("_down", "_down_n").alias("avg_velocidad_bajada"),
+        mean("_up", "_up_n").alias("avg_velocidad_subida"),
         F.count_distinct("TECNOLOGIA").alias("n_tecnologias"),
-        sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "RESIDENCIAL").alias("accesos_residenciales"),
-        sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "CORPORATIVO").alias("accesos_corporativos"),
+        F.sum("_res").alias("accesos_residenciales"),
+        F.sum("_corp").alias("accesos_corporativos"),
     )
 
 
