@@ -111,7 +111,6 @@ def _ingest(spark: SparkSession, folder: str) -> DataFrame:
 def silver_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Writes silver exam sittings partitioned by year and returns them as read back."""
     raw = common.raw(spark, folder, common.EXAMS)
-    _report(spark, "scores_funnel", filter_funnel(raw, S.score_rules(raw)))
     path = job_path(spark, "silver", common.EXAMS)
     table = _write_and_read_back(spark, S.silver_scores(raw), path, ["ANO"])
     _report(spark, "scores_by_year", per_year_check(table, "PUNT_GLOBAL"))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from munipanel.functions import round_half_up, rounded_mean, safe_ratio, sum_where
+from munipanel.functions import round_half_up, safe_ratio, sum_where
 from munipanel.operators.relational import panel_join
 
 PANEL_KEYS = ["COD_MPIO", "ANO"]
