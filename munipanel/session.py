@@ -17,11 +17,11 @@ _LOCAL_ROOTS: dict[str, str] = {}
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or set with ``setCheckpointDir``).
 
-    A local session without the setting gets a new temporary folder, which is
-    also registered as the checkpoint directory. A cluster session without it
-    is an error: a machine-local folder is not visible to the executors.
+    A local session without either gets a new temporary folder, which is
+    also registered as the checkpoint directory. A cluster session without
+    one is an error: a machine-local folder is not visible to the executors.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
@@ -30,6 +30,11 @@ def shared_root(spark: SparkSession) -> str:
     app = sc.applicationId
     if app in _LOCAL_ROOTS:
         return _LOCAL_ROOTS[app]
+    current = sc.getCheckpointDir()
+    if current:
+        # setCheckpointDir(d) checkpoints under d/<application uuid>; share d itself.
+        _LOCAL_ROOTS[app] = current.rstrip("/").rsplit("/", 1)[0]
+        return _LOCAL_ROOTS[app]
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
