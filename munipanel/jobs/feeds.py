@@ -56,6 +56,10 @@ def api_records_upsert(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def api_score_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    return api_pages.score_revisions(common.raw(spark, folder, common.API_PAGES))
+
+
 def duplicate_pages(spark: SparkSession, folder: str) -> DataFrame:
     return api_pages.duplicate_pages(common.raw(spark, folder, common.API_PAGES))
 

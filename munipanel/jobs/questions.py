@@ -142,6 +142,10 @@ def coverage_trend(spark: SparkSession, folder: str) -> DataFrame:
     return E.coverage_trend(common.education(spark, folder))
 
 
+def access_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    return E.access_restatements(typed_access(common.raw(spark, folder, common.ACCESS)))
+
+
 def access_null_profile(spark: SparkSession, folder: str) -> DataFrame:
     return null_profile(typed_access(common.raw(spark, folder, common.ACCESS)))
 

@@ -156,3 +156,37 @@ def per_year_check(table: DataFrame, measure: str, digits: int = 1) -> DataFrame
         )
         .orderBy("ANO")
     )
+
+
+# The grain of one access report: a count restated later shares all of these.
+ACCESS_GRAIN = ["ANO", "TRIMESTRE", "PROVEEDOR", "COD_MPIO", "SEGMENTO", "TECNOLOGIA"]
+
+
+def access_restatements(typed_access: DataFrame) -> DataFrame:
+    """Per year: report cells whose count was restated with a different value.
+
+    Over typed reports with a readable count: ``cells`` distinct report cells,
+    ``restated_cells`` those holding two or more different counts,
+    ``restated_rows`` the rows in them and ``count_spread`` the summed
+    difference between each restated cell's largest and smallest count.
+    """
+    cells = (
+        typed_access.filter(F.col("NUM_ACCESOS").isNotNull())
+        .groupBy(*ACCESS_GRAIN)
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("NUM_ACCESOS").alias("values"),
+            (F.max("NUM_ACCESOS") - F.min("NUM_ACCESOS")).alias("spread"),
+        )
+    )
+    restated = F.col("values") > 1
+    return (
+        cells.groupBy("ANO")
+        .agg(
+            F.count(F.lit(1)).alias("cells"),
+            F.count_if(restated).alias("restated_cells"),
+            F.coalesce(F.sum(F.when(restated, F.col("rows"))), F.lit(0)).cast("bigint").alias("restated_rows"),
+            F.coalesce(F.sum(F.when(restated, F.col("spread"))), F.lit(0)).cast("bigint").alias("count_spread"),
+        )
+        .orderBy("ANO")
+    )

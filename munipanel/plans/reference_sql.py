@@ -363,8 +363,8 @@ _RECORD_JSON = ", ".join(
     for f in [*_RECORD_TEXT, "punt_global", "punt_matematicas", "punt_ingles", "punt_lectura_critica"]
 )
 
-API_RECORDS = f"""
-WITH parsed AS (
+API_TYPED_CTE = f"""
+parsed AS (
   SELECT page_id, fetched_at, from_json(body, '[{{{_RECORD_JSON}}}]') AS recs
   FROM exam_api_pages
   WHERE http_status = 200 AND body IS NOT NULL AND ltrim(body) LIKE '[%' AND json_valid(body)
@@ -379,12 +379,16 @@ typed AS (
          {_dc('r.punt_ingles')} AS punt_ingles,
          {_dc('r.punt_lectura_critica')} AS punt_lectura_critica
   FROM recs WHERE r IS NOT NULL
-)
-SELECT estu_consecutivo, periodo, ANO, cole_depto_ubicacion, cole_mcpio_ubicacion, cole_naturaleza,
+)"""
+
+API_RECORDS = _with(
+    API_TYPED_CTE,
+    """SELECT estu_consecutivo, periodo, ANO, cole_depto_ubicacion, cole_mcpio_ubicacion, cole_naturaleza,
        fami_estratovivienda, punt_global, punt_matematicas, punt_ingles, punt_lectura_critica
 FROM (SELECT *, row_number() OVER (PARTITION BY estu_consecutivo ORDER BY fetched_at DESC, page_id DESC) AS rn
       FROM typed) AS t
-WHERE rn = 1"""
+WHERE rn = 1""",
+)
 
 FORECAST_FLATTEN = """
 WITH parsed AS (
@@ -451,6 +455,25 @@ FROM b GROUP BY 1""",
 )
 
 
+ACCESS_RESTATEMENTS = f"""WITH {TYPED_ACCESS_CTE},
+cells AS (
+  SELECT ANO, count(*) AS rows, count(DISTINCT NUM_ACCESOS) AS vals, max(NUM_ACCESOS) - min(NUM_ACCESOS) AS spread
+  FROM typed_access WHERE NUM_ACCESOS IS NOT NULL
+  GROUP BY ANO, TRIMESTRE, PROVEEDOR, COD_MPIO, SEGMENTO, TECNOLOGIA
+)
+SELECT ANO, count(*) AS cells, count(*) FILTER (WHERE vals > 1) AS restated_cells,
+       CAST(coalesce(sum(rows) FILTER (WHERE vals > 1), 0) AS BIGINT) AS restated_rows,
+       CAST(coalesce(sum(spread) FILTER (WHERE vals > 1), 0) AS BIGINT) AS count_spread
+FROM cells GROUP BY ANO"""
+
+API_SCORE_REVISIONS = _with(
+    API_TYPED_CTE,
+    """SELECT estu_consecutivo, count(*) AS n_copies, count(DISTINCT punt_global) AS n_scores,
+       arg_min(punt_global, (fetched_at, page_id)) AS first_score,
+       arg_max(punt_global, (fetched_at, page_id)) AS latest_score
+FROM typed GROUP BY estu_consecutivo HAVING count(DISTINCT punt_global) > 1""",
+)
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL states exactly."""
     return {
@@ -484,4 +507,6 @@ def reference_queries() -> dict[str, str]:
         "exam_repeat_profile": EXAM_REPEAT_PROFILE,
         "stratum_area_scores": STRATUM_AREA_SCORES,
         "rural_urban_pivot": RURAL_URBAN_PIVOT,
+        "access_restatements": ACCESS_RESTATEMENTS,
+        "api_score_revisions": API_SCORE_REVISIONS,
     }

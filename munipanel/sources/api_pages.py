@@ -128,3 +128,28 @@ def duplicate_pages(pages: DataFrame) -> DataFrame:
         "page_ids",
         F.octet_length("body").cast("bigint").alias("body_bytes"),
     )
+
+
+def score_revisions(pages: DataFrame) -> DataFrame:
+    """Sittings whose global score differs between fetched copies.
+
+    One row per such sitting: ``n_copies`` (copies on usable pages),
+    ``n_scores`` distinct non-NULL scores, and the score of the first and of
+    the latest fetch (ties on fetch time: larger page id), each taken with a
+    ``min``/``max`` over a struct so a sitting fetched many times stays a
+    partial aggregate.
+    """
+    typed = clean_records(page_records(pages))
+    per = typed.groupBy("estu_consecutivo").agg(
+        F.count(F.lit(1)).alias("n_copies"),
+        F.count_distinct("punt_global").alias("n_scores"),
+        F.min(F.struct("fetched_at", "page_id", "punt_global")).alias("_first"),
+        F.max(F.struct("fetched_at", "page_id", "punt_global")).alias("_last"),
+    )
+    return per.filter(F.col("n_scores") > 1).select(
+        "estu_consecutivo",
+        "n_copies",
+        "n_scores",
+        F.col("_first.punt_global").alias("first_score"),
+        F.col("_last.punt_global").alias("latest_score"),
+    )

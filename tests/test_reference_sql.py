@@ -42,6 +42,8 @@ JOBS = {
     "exam_repeat_profile": questions.exam_repeat_profile,
     "stratum_area_scores": questions.stratum_area_scores,
     "rural_urban_pivot": questions.rural_urban_pivot,
+    "access_restatements": questions.access_restatements,
+    "api_score_revisions": feeds.api_score_revisions,
 }
 
 
