@@ -42,6 +42,14 @@ def _save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
 
+def _empty(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty result with the job's schema, for inputs too small to fit a model on."""
+    return spark.createDataFrame([], schema)
+
+
+SCORE_METRICS = "model string, split string, n bigint, r2 double, rmse double, mae double"
+
+
 # ---------------------------------------------------------------- municipal score model
 
 
@@ -62,6 +70,8 @@ def regression_feature_report(spark: SparkSession, folder: str) -> DataFrame:
 def score_regression_job(spark: SparkSession, folder: str) -> DataFrame:
     """Default and tuned linear and tree models: n, R², RMSE and MAE per split; saves the best."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, SCORE_METRICS)
     names = ["linear_default", "tree_default", "linear_tuned", "tree_tuned"]
     metrics = sm.compare(names).select("model", "split", "n", "r2", "rmse", "mae")
     _save(sm.chosen, job_path(spark, "models", "score"))
@@ -69,21 +79,27 @@ def score_regression_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def linear_grid(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = _score_models(spark, folder).linear_grid
     schema = "reg_param double, elastic_net double, train_r2 double, test_r2 double, test_rmse double, chosen boolean"
+    if not _score_models(spark, folder).usable:
+        return _empty(spark, schema)
+    rows, _ = _score_models(spark, folder).linear_grid
     return spark.createDataFrame([(float(a), float(b), *rest) for a, b, *rest in rows], schema)
 
 
 def tree_grid(spark: SparkSession, folder: str) -> DataFrame:
-    rows, _ = _score_models(spark, folder).tree_grid
     schema = "max_depth int, min_leaf int, train_r2 double, test_r2 double, test_rmse double, chosen boolean"
+    if not _score_models(spark, folder).usable:
+        return _empty(spark, schema)
+    rows, _ = _score_models(spark, folder).tree_grid
     return spark.createDataFrame(rows, schema)
 
 
 def forest_settings_search(spark: SparkSession, folder: str) -> DataFrame:
     """Seven forest settings (trees x depth): train and test R², test RMSE, the best marked."""
-    rows, _ = _score_models(spark, folder).forest_search
     schema = "num_trees int, max_depth int, train_r2 double, test_r2 double, test_rmse double, chosen boolean"
+    if not _score_models(spark, folder).usable:
+        return _empty(spark, schema)
+    rows, _ = _score_models(spark, folder).forest_search
     return spark.createDataFrame(rows, schema)
 
 
@@ -98,6 +114,8 @@ def _importances(spark: SparkSession, model: PipelineModel, kept: list[str]) ->
 def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Forest of 80 trees (depth <= 10): importances with its test R² and RMSE; saves the forest."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, "feature string, importance double, rank int, test_r2 double, test_rmse double")
     forest = sm.forest
     test = sm.compare(["forest"]).filter(F.col("split") == "test").first()
     _save(forest, job_path(spark, "models", "forest"))
@@ -110,6 +128,8 @@ def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
 def linear_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """Coefficients of the default linear model on standardised features, then the intercept."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, "term string, coefficient double")
     lr = sm.linear_default.stages[-1]
     rows = list(zip(sm.report.kept, [float(c) for c in lr.coefficients.toArray()]))
     rows.append(("(intercept)", float(lr.intercept)))
@@ -119,6 +139,8 @@ def linear_coefficients(spark: SparkSession, folder: str) -> DataFrame:
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """Importances of the regression tree refitted with the grid's chosen setting."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, "feature string, importance double, rank int")
     return _importances(spark, sm.tree_tuned, sm.report.kept)
 
 
@@ -132,6 +154,10 @@ def _saved_chosen(spark: SparkSession, folder: str) -> PipelineModel:
 def predict_with_error(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out rows scored by the saved chosen model: actual, prediction, absolute error (1 dp)."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(
+            spark, "COD_MPIO string, ANO int, COLE_DEPTO_UBICACION string, actual double, prediction double, abs_error double"
+        )
     scored = _saved_chosen(spark, folder).transform(sm.test_rows())
     return scored.select(
         "COD_MPIO", "ANO", "COLE_DEPTO_UBICACION",
@@ -144,12 +170,16 @@ def predict_with_error(spark: SparkSession, folder: str) -> DataFrame:
 def regression_metrics_job(spark: SparkSession, folder: str) -> DataFrame:
     """MAE, MSE, RMSE and R² of the chosen model's held-out predictions."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, "n bigint, mae double, mse double, rmse double, r2 double")
     scored = _saved_chosen(spark, folder).transform(sm.test_rows())
     return regression_metrics(scored).select("n", "mae", "mse", "rmse", "r2")
 
 
 def compare_models(spark: SparkSession, folder: str) -> DataFrame:
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, "model string, split string, r2 double, rmse double, mae double")
     names = ["linear_default", "tree_default", "linear_tuned", "tree_tuned", "forest"]
     return sm.compare(names).select("model", "split", "r2", "rmse", "mae").orderBy("model", "split")
 
@@ -157,6 +187,8 @@ def compare_models(spark: SparkSession, folder: str) -> DataFrame:
 def model_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     """Saves the chosen model with its preprocessing, reloads it and compares predictions."""
     sm = _score_models(spark, folder)
+    if not sm.usable:
+        return _empty(spark, "COD_MPIO string, ANO int, before double, after double, same boolean")
     test = sm.test_rows()
     path = job_path(spark, "models", "score_roundtrip")
     _save(sm.chosen, path)
@@ -191,6 +223,10 @@ class _Clusters:
             *[F.col(c).alias(f"raw_{c}") for c in CLUSTER_FEATURES],
             *[F.col(c).cast("double").alias(c) for c in self.features],
         )
+        # Too small to cluster: fewer than two snapshot rows or no usable feature.
+        self.usable = total >= 2 and bool(self.features) and "avg_punt_global" in self.features
+        if not self.usable:
+            return
         filled = fill_with(raw, approx_medians(raw, self.features))
         self.scaler = CL.scaler_model(filled, self.features)
         self.scaled = self.scaler.transform(filled).persist()
@@ -208,13 +244,17 @@ def _clusters(spark: SparkSession, folder: str) -> _Clusters:
 
 
 def kmeans_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _clusters(spark, folder).sweep.rows
-    return spark.createDataFrame(rows, "k int, wcss double, silhouette double, chosen boolean")
+    schema = "k int, wcss double, silhouette double, chosen boolean"
+    c = _clusters(spark, folder)
+    return spark.createDataFrame(c.sweep.rows, schema) if c.usable else _empty(spark, schema)
 
 
 def municipal_clustering(spark: SparkSession, folder: str) -> DataFrame:
     """Assignments with keys and filled features; written by k and year; model saved with its scaler."""
     c = _clusters(spark, folder)
+    if not c.usable:
+        return _empty(spark, "COD_MPIO string, COLE_DEPTO_UBICACION string, cluster int, "
+                      + ", ".join(f"{f} double" for f in CLUSTER_FEATURES))
     out = c.assigned.select(
         "COD_MPIO", "COLE_DEPTO_UBICACION", "cluster",
         *[F.col(f) if f in c.features else F.lit(None).cast("double").alias(f) for f in CLUSTER_FEATURES],
@@ -226,12 +266,17 @@ def municipal_clustering(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     c = _clusters(spark, folder)
+    if not c.usable:
+        return _empty(spark, "k int, silhouette double, wcss double")
     row = (int(c.k), float(silhouette(c.assigned)), CL.wcss(c.assigned))
     return spark.createDataFrame([row], "k int, silhouette double, wcss double")
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
     c = _clusters(spark, folder)
+    if not c.usable:
+        return _empty(spark, "cluster int, n bigint, pct_of_total double, avg_punt double, pct_internet double, "
+                      "accesos_pc double, idx_privacion double, pct_grupo_A double, cobertura double")
     total = c.assigned.count()
 
     def mean(col: str, scale: float, digits: int) -> F.Column:
@@ -258,6 +303,9 @@ def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_top_members(spark: SparkSession, folder: str) -> DataFrame:
     """Per cluster the 8 rows with most exam takers, with their unfilled snapshot values."""
     c = _clusters(spark, folder)
+    if not c.usable:
+        return _empty(spark, "cluster int, rank int, COD_MPIO string, COLE_DEPTO_UBICACION string, "
+                      "avg_punt_global double, pct_internet_icfes double, idx_privacion double, n_estudiantes bigint")
     w = Window.partitionBy("cluster").orderBy(F.col("n_estudiantes").desc(), F.col("COD_MPIO").asc_nulls_last())
     ranked = c.assigned.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 8)
     return ranked.select(
@@ -271,6 +319,8 @@ def cluster_top_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
     c = _clusters(spark, folder)
+    if not c.usable:
+        return _empty(spark, "cluster int, " + ", ".join(f"c_{f} double" for f in CLUSTER_FEATURES))
     arr = vector_to_array("features")
     aggs = []
     for f in CLUSTER_FEATURES:

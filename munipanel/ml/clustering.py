@@ -73,12 +73,17 @@ def kmeans_sweep(
         model = KMeans(k=k, maxIter=max_iter, seed=seed, featuresCol="features").fit(scaled)
         assigned = model.transform(scaled).withColumnRenamed("prediction", "cluster")
         w = float(model.summary.trainingCost) if cost == "centroid" else wcss(assigned)
-        return [k, w, silhouette(assigned)], model
+        # A fit that found a single cluster (fewer distinct points than k) has no silhouette.
+        found = assigned.select("cluster").distinct().limit(2).count()
+        return [k, w, silhouette(assigned) if found > 1 else None], model
 
     results = parallel_map(one, list(ks))
     rows = [r for r, _ in results]
     models = {r[0]: m for r, m in results}
-    best = max(range(len(rows)), key=lambda i: (rows[i][2], -rows[i][0]))
+    best = max(
+        range(len(rows)),
+        key=lambda i: (rows[i][2] is not None, rows[i][2] if rows[i][2] is not None else 0.0, -rows[i][0]),
+    )
     out = [(k, w, s, i == best) for i, (k, w, s) in enumerate(rows)]
     return SweepResult(out, models, rows[best][0])
 
