@@ -18,6 +18,7 @@ from munipanel.plans import silver as S
 from munipanel.plans.explore import per_year_check
 from munipanel.plans.gold import PANEL_COLUMNS
 from munipanel.session import job_path, table_path
+from munipanel.sources.files import duplicate_files as files_duplicates
 from munipanel.sources.files import (
     bronze_copy,
     file_stats,
@@ -174,6 +175,11 @@ def gold_panel(spark: SparkSession, folder: str) -> DataFrame:
     return table.select(*PANEL_COLUMNS)
 
 
+def duplicate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-identical files among the source folder's table files, reported only."""
+    return files_duplicates(spark, folder, "*.parquet")
+
+
 # ---------------------------------------------------------------- funnels and profiles
 
 

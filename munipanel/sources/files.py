@@ -90,3 +90,26 @@ def bronze_copy(df: DataFrame, dst: str) -> float:
     start = time.monotonic()
     parquet_sink(df, dst)
     return time.monotonic() - start
+
+
+def duplicate_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
+    """Groups of byte-identical files under ``path``; nothing is deleted.
+
+    Reads each file with the ``binaryFile`` source (one row per file, so
+    files must stay under 2 GB), hashes the content on the executors and
+    groups by hash and length. Output: ``content_md5, bytes, n_files, paths``
+    (ascending), only for contents found in two or more files.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", glob)
+        .option("recursiveFileLookup", True)
+        .load(path)
+        .select("path", "length", F.md5("content").alias("content_md5"))
+    )
+    groups = files.groupBy("content_md5", "length").agg(
+        F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("path")).alias("paths")
+    )
+    return groups.filter(F.col("n_files") >= 2).select(
+        "content_md5", F.col("length").alias("bytes"), "n_files", "paths"
+    )

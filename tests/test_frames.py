@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from munipanel.ml import estimators as M
 from munipanel.operators import frames as O
+from munipanel.sources.files import duplicate_files
 
 ROWS = [
     ("a", 1, 10.0), ("a", 2, 20.0), ("a", 3, None), ("b", 4, 40.0),
@@ -108,3 +109,14 @@ def test_model_store_roundtrip(spark, tmp_path):
     b = [r["prediction"] for r in again.transform(df).collect()]
     assert a == b
     assert a[3] == pytest.approx(7.0)
+
+
+def test_duplicate_files_reports_identical_contents(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b"same bytes")
+    (tmp_path / "b.txt").write_bytes(b"same bytes")
+    (tmp_path / "c.txt").write_bytes(b"other bytes")
+    rows = duplicate_files(spark, str(tmp_path)).collect()
+    assert len(rows) == 1
+    assert rows[0]["n_files"] == 2 and rows[0]["bytes"] == 10
+    assert [p.rsplit("/", 1)[-1] for p in rows[0]["paths"]] == ["a.txt", "b.txt"]
+    assert sorted(p.name for p in tmp_path.iterdir()) == ["a.txt", "b.txt", "c.txt"]
