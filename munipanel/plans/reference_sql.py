@@ -303,8 +303,9 @@ PANEL_DESCRIBE = _with(
 
 ACCESS_DUPLICATE_PROFILE = """
 WITH g AS (SELECT count(*) AS n FROM access_reports GROUP BY ALL_COLUMNS_PLACEHOLDER)
-SELECT sum(n) AS total_rows, count(*) AS distinct_rows, sum(n) - count(*) AS surplus_rows,
-       count(*) FILTER (WHERE n > 1) AS dup_groups, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows_in_dup_groups
+SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count(*) FILTER (WHERE n > 1) AS dup_groups,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_in_dup_groups
 FROM g""".replace(
     "ALL_COLUMNS_PLACEHOLDER",
     "ANO, TRIMESTRE, PROVEEDOR, COD_DEPARTAMENTO, DEPARTAMENTO, COD_MUNICIPIO, MUNICIPIO, SEGMENTO, "
@@ -429,8 +430,9 @@ _EXAM_COLUMNS = [
 
 EXAM_REPEAT_PROFILE = f"""
 WITH g AS (SELECT count(*) AS n FROM exam_results GROUP BY {", ".join(_EXAM_COLUMNS)})
-SELECT sum(n) AS total_rows, count(*) AS distinct_rows, sum(n) - count(*) AS surplus_rows,
-       count(*) FILTER (WHERE n > 1) AS dup_groups, coalesce(sum(n) FILTER (WHERE n > 1), 0) AS rows_in_dup_groups
+SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count(*) FILTER (WHERE n > 1) AS dup_groups,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_in_dup_groups
 FROM g"""
 
 _STRATA = ["ESTRATO 1", "ESTRATO 2", "ESTRATO 3", "ESTRATO 4", "ESTRATO 5", "ESTRATO 6", "SIN ESTRATO"]
