@@ -113,7 +113,7 @@ SILVER_WELFARE_CTE = TYPED_PEOPLE_CTE + f""",
 silver_welfare AS (
   SELECT COD_MPIO, count(*) AS n_personas,
          count(DISTINCT concat_ws('|', CORTE, COD_MPIO, HOGAR)) AS n_hogares,
-         sum(FEX) AS fex_total,
+         CAST(sum(CAST(FEX AS DECIMAL(28, 8))) AS DOUBLE) AS fex_total,
          avg(CASE WHEN ZONA = 2 THEN 1.0 ELSE 0.0 END) AS pct_rural,
          {", ".join(f"avg(CASE WHEN Grupo = '{g}' THEN 1.0 ELSE 0.0 END) AS pct_grupo_{g}" for g in "ABCD")},
          {", ".join(f"avg({i}) AS avg_{i}" for i in _INDICATORS)},

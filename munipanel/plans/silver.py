@@ -206,7 +206,8 @@ def silver_welfare(raw: DataFrame) -> DataFrame:
     profile = people.groupBy("COD_MPIO").agg(
         F.count(F.lit(1)).alias("n_personas"),
         F.count_distinct(composite_key("CORTE", "COD_MPIO", "HOGAR")).alias("n_hogares"),
-        F.sum("FEX").alias("fex_total"),
+        # Expansion factors are decimal text: an exact decimal sum does not depend on order.
+        F.sum(F.col("FEX").try_cast("decimal(28,8)")).cast("double").alias("fex_total"),
         share_where(F.col("ZONA") == 2).alias("pct_rural"),
         *[share_where(F.col("Grupo") == g).alias(f"pct_grupo_{g}") for g in WELFARE_GROUPS],
         *means,
