@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munipanel.jobs import common
+from munipanel.parallel import parallel_map
 from munipanel.operators.profiling import filter_funnel
 from munipanel.plans import silver as S
 from munipanel.plans.explore import per_year_check
@@ -72,26 +73,25 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, folder: str) -> DataFrame:
-    rows = []
-    for name in common.REGISTRY_SOURCES:
+    def one(name: str) -> tuple:
         src = table_path(folder, name)
         dst = job_path(spark, "bronze", name)
-        raw = common.raw(spark, folder, name)
-        seconds = bronze_copy(raw, dst)
+        seconds = bronze_copy(common.raw(spark, folder, name), dst)
         copy = spark.read.parquet(dst)
         src_stats = file_stats(spark, src).first()
         dst_stats = file_stats(spark, dst, "*.parquet").first()
-        rows.append(
-            (
-                name,
-                copy.count(),
-                len(copy.columns),
-                dst_stats["n_files"],
-                src_stats["bytes"] / MIB,
-                dst_stats["bytes"] / MIB,
-                float(seconds),
-            )
+        return (
+            name,
+            copy.count(),
+            len(copy.columns),
+            dst_stats["n_files"],
+            src_stats["bytes"] / MIB,
+            dst_stats["bytes"] / MIB,
+            float(seconds),
         )
+
+    # The four copies are independent jobs; they run side by side.
+    rows = parallel_map(one, common.REGISTRY_SOURCES)
     schema = T.StructType(
         [
             T.StructField("source", T.StringType()),

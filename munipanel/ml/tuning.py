@@ -1,32 +1,16 @@
-"""Running independent fits concurrently.
+"""Helpers for iterative and repeated fits.
 
-A grid's fits do not depend on each other. Submitting them from a small
-thread pool lets Spark schedule their jobs side by side, as the
-``parallelism`` setting of ``pyspark.ml.tuning`` does, instead of leaving
-executors idle while one small fit runs.
+``parallel_map`` runs a grid's independent fits side by side;
+``spread_for_iteration`` balances the cached input of an iterative learner.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
-
 from pyspark.sql import DataFrame
 
-T = TypeVar("T")
-R = TypeVar("R")
-
-DEFAULT_PARALLELISM = 4
-
+from munipanel.parallel import DEFAULT_PARALLELISM, parallel_map
 
-def parallel_map(fn: Callable[[T], R], items: Iterable[T], parallelism: int = DEFAULT_PARALLELISM) -> list[R]:
-    """``[fn(x) for x in items]`` with up to ``parallelism`` calls in flight, order kept."""
-    items = list(items)
-    if parallelism <= 1 or len(items) <= 1:
-        return [fn(x) for x in items]
-    with ThreadPoolExecutor(max_workers=min(parallelism, len(items))) as pool:
-        return list(pool.map(fn, items))
+__all__ = ["DEFAULT_PARALLELISM", "parallel_map", "spread_for_iteration"]
 
 
 def spread_for_iteration(df: DataFrame) -> DataFrame:
