@@ -41,3 +41,11 @@ def test_flagship_prunes_unused_joins(spark, small):
 def test_no_python_evaluation_in_plans(spark, small, job):
     plan = plan_text(job(spark, small))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_panel_rollups_use_hash_aggregation_only(spark, small):
+    df = common.panel(spark, small)
+    df.write.format("noop").mode("overwrite").save()
+    plan = plan_text(df)
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
