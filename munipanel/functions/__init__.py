@@ -24,7 +24,7 @@ from munipanel.functions.text import (
     slugify,
     trim_fold_upper,
 )
-from munipanel.functions.stats import pearson, rounded_mean, share_where, sum_where
+from munipanel.functions.stats import pearson, rounded_mean, share_where, sum_where, unit_hash
 
 __all__ = [
     "band",
@@ -46,4 +46,5 @@ __all__ = [
     "slugify",
     "sum_where",
     "trim_fold_upper",
+    "unit_hash",
 ]

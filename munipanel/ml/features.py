@@ -11,27 +11,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from munipanel.functions import pearson
+from munipanel.functions import pearson, unit_hash
 from munipanel.operators.quantiles import DEFAULT_ACCURACY
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
-def unit_hash(seed: int, salt: str, *keys: Column | str) -> Column:
-    """A reproducible pseudo-random number in [0, 1) from a seed, a salt and row keys.
-
-    Depends only on the key values, so repeated rows land together and the
-    result does not change with partitioning or reruns.
-    """
-    cols = [F.col(k) if isinstance(k, str) else k for k in keys]
-    h = F.xxhash64(F.lit(seed), F.lit(salt), *cols)
-    return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
-
-
 def hash_split(df: DataFrame, keys: Sequence[str], train: float = 0.8, seed: int = 42) -> DataFrame:
     """Adds ``split`` = 'train' for about ``train`` of the keys, else 'test'."""
     u = unit_hash(seed, "split", *keys)

@@ -21,7 +21,7 @@ from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, Str
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from munipanel.ml.features import unit_hash
+from munipanel.functions import unit_hash
 from munipanel.ml.metrics import confusion_counts, weighted_metrics
 from munipanel.ml.tuning import parallel_map, spread_for_iteration
 

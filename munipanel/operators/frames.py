@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from munipanel.functions import lenient_integer, rounded_mean
-from munipanel.ml.features import unit_hash
+from munipanel.functions import lenient_integer, rounded_mean, unit_hash
 from munipanel.operators.quantiles import DEFAULT_ACCURACY
 from munipanel.operators.relational import rename_present, select_present, top_k
 

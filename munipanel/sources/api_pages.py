@@ -34,11 +34,23 @@ RECORD_COLUMNS = [
 ]
 
 
-def _parsed(pages: DataFrame) -> Column:
+def _parsed(pages: DataFrame, schema: T.ArrayType = RECORD_SCHEMA) -> Column:
     body = F.col("body")
     looks_like_array = F.ltrim(body).startswith("[")
     ok = (F.col("http_status") == 200) & body.isNotNull() & looks_like_array
-    return F.when(ok, F.from_json(body, RECORD_SCHEMA))
+    return F.when(ok, F.from_json(body, schema))
+
+
+def json_pages(pages: DataFrame, schema: T.ArrayType, keep: tuple[str, ...] = ("page_id", "fetched_at")) -> DataFrame:
+    """One row per JSON record of the usable pages, typed by the declared ``schema``.
+
+    ``pages`` has ``http_status`` and ``body`` columns; a page is usable when
+    its status is 200 and its body parses as a JSON array of objects. The
+    columns in ``keep`` are carried along; nothing is inferred.
+    """
+    good = pages.select(*keep, _parsed(pages, schema).alias("records")).filter(F.col("records").isNotNull())
+    records = good.select(*keep, F.explode("records").alias("r")).filter(F.col("r").isNotNull())
+    return records.select(*keep, "r.*")
 
 
 def _reason(parsed: Column) -> Column:
@@ -59,13 +71,8 @@ def quarantine(pages: DataFrame) -> DataFrame:
 
 
 def page_records(pages: DataFrame) -> DataFrame:
-    """One row per record on a usable page, still as delivered, with its page and fetch time."""
-    good = pages.select("page_id", "fetched_at", _parsed(pages).alias("records")).filter(
-        F.col("records").isNotNull()
-    )
-    return good.select("page_id", "fetched_at", F.explode("records").alias("r")).filter(
-        F.col("r").isNotNull()
-    ).select("page_id", "fetched_at", "r.*")
+    """One row per exam record on a usable page, still as delivered, with its page and fetch time."""
+    return json_pages(pages, RECORD_SCHEMA)
 
 
 def clean_records(records: DataFrame) -> DataFrame:
