@@ -439,19 +439,27 @@ def _final(spark: SparkSession, folder: str):
     return _cached(spark, folder, "student_final", build)
 
 
+def _split_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Confusion counts per split from one scoring pass over all sittings (a few rows)."""
+
+    def build():
+        model, data = _final(spark, folder)
+        scored = STU.named_predictions(model, data, keep=["split"])
+        return scored.groupBy("split", "actual", "predicted").agg(F.count(F.lit(1)).alias("n")).persist()
+
+    return _cached(spark, folder, "student_counts", build)
+
+
 def _test_counts(spark: SparkSession, folder: str) -> DataFrame:
-    model, data = _final(spark, folder)
-    test = data.filter(F.col("split") == "test")
-    return confusion_counts(STU.named_predictions(model, test), "actual", "predicted")
+    return _split_counts(spark, folder).filter(F.col("split") == "test").drop("split")
 
 
 def student_band_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train and test accuracy and weighted precision, recall and F1 of the final network."""
-    model, data = _final(spark, folder)
+    counts = _split_counts(spark, folder)
     out = None
     for split in ("train", "test"):
-        rows = data.filter(F.col("split") == split)
-        m = weighted_metrics(confusion_counts(STU.named_predictions(model, rows), "actual", "predicted"))
+        m = weighted_metrics(counts.filter(F.col("split") == split).drop("split"))
         m = m.select(F.lit(split).alias("split"), "*")
         out = m if out is None else out.unionByName(m)
     return out

@@ -94,12 +94,12 @@ def fit_network(prepared: DataFrame, layers: Sequence[int], max_iter: int, seed:
     return mlp.fit(prepared)
 
 
-def named_predictions(model: PipelineModel, df: DataFrame) -> DataFrame:
-    """``actual`` and ``predicted`` band names of scored rows."""
+def named_predictions(model: PipelineModel, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``actual`` and ``predicted`` band names of scored rows, plus the ``keep`` columns."""
     labels = model.stages[0].labels
     out = model.transform(df)
     to_name = IndexToString(inputCol="prediction", outputCol="predicted", labels=labels)
-    return to_name.transform(out).select(F.col(LABEL).alias("actual"), "predicted")
+    return to_name.transform(out).select(*keep, F.col(LABEL).alias("actual"), "predicted")
 
 
 @dataclass
