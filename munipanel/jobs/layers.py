@@ -154,6 +154,7 @@ def silver_education(spark: SparkSession, folder: str) -> DataFrame:
     _report(spark, "education_funnel", filter_funnel(S.typed_education(raw), S.education_rules()))
     path = job_path(spark, "silver", common.SCHOOLS)
     table = _write_and_read_back(spark, S.silver_education(raw), path, ["ANO"])
+    _report(spark, "education_rows", table.agg(F.count(F.lit(1)).alias("n")))
     return table.select(*[c for c in S.EDUCATION_COLUMNS if c in table.columns])
 
 
