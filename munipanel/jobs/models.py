@@ -24,6 +24,7 @@ from munipanel.ml.metrics import regression_metrics, silhouette, weighted_metric
 from munipanel.ml.features import approx_medians, fill_with, null_counts
 from munipanel.ml.tuning import parallel_map
 from munipanel.operators.profiling import null_profile
+from munipanel.operators.relational import top_k_per_group
 from munipanel.plans.analyses import latest_snapshot_rows
 from munipanel.session import job_path
 from munipanel.sources.files import parquet_sink
@@ -306,8 +307,8 @@ def cluster_top_members(spark: SparkSession, folder: str) -> DataFrame:
     if not c.usable:
         return _empty(spark, "cluster int, rank int, COD_MPIO string, COLE_DEPTO_UBICACION string, "
                       "avg_punt_global double, pct_internet_icfes double, idx_privacion double, n_estudiantes bigint")
-    w = Window.partitionBy("cluster").orderBy(F.col("n_estudiantes").desc(), F.col("COD_MPIO").asc_nulls_last())
-    ranked = c.assigned.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= 8)
+    order = [F.col("n_estudiantes").desc(), F.col("COD_MPIO").asc_nulls_last()]
+    ranked = top_k_per_group(c.assigned, "cluster", order, 8)
     return ranked.select(
         "cluster", F.col("rank").cast("int"), "COD_MPIO", "COLE_DEPTO_UBICACION",
         F.col("raw_avg_punt_global").alias("avg_punt_global"),

@@ -49,9 +49,23 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 
 def top_k_per_group(df: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
-    """The first ``k`` rows of each group by ``order``, numbered in ``rank``."""
-    w = Window.partitionBy(group).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+    """The first ``k`` rows of each group by ``order``, numbered in ``rank``.
+
+    Skew-safe in two steps: the top ``k`` within each (group, input
+    partition), then the top ``k`` of those candidates per group. A group
+    holding a large share of the rows is ranked by as many tasks as it has
+    input partitions, and the final step sees at most ``k`` rows per
+    partition. Give ``order`` a unique last key for a deterministic result.
+    """
+    local = Window.partitionBy(group, "_part").orderBy(*order)
+    candidates = (
+        df.withColumn("_part", F.spark_partition_id())
+        .withColumn("_local", F.row_number().over(local))
+        .filter(F.col("_local") <= k)
+        .drop("_part", "_local")
+    )
+    final = Window.partitionBy(group).orderBy(*order)
+    return candidates.withColumn("rank", F.row_number().over(final)).filter(F.col("rank") <= k)
 
 
 def stack_wide(wide: DataFrame, key: str, names: Sequence[str], fields: Sequence[str]) -> DataFrame:

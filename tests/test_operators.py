@@ -14,6 +14,7 @@ from munipanel.operators.profiling import (
     null_profile,
 )
 from munipanel.operators.quantiles import quantile_cuts, with_quantile_bucket
+from munipanel.operators.relational import top_k_per_group
 
 # Published band confusion counts (rows: actual ALTO, BAJO, MEDIO; columns: predicted).
 GOLDEN = {
@@ -111,3 +112,12 @@ def test_hash_split_is_reproducible_and_partition_independent(spark):
     assert a == b
     share = sum(v == "train" for v in a.values()) / len(a)
     assert 0.75 < share < 0.85
+
+
+def test_top_k_per_group_matches_a_full_sort_with_a_hot_group(spark):
+    # One group holds most rows and is spread over many input partitions.
+    rows = [("hot", i, f"k{i:04d}") for i in range(900)] + [("cold", i, f"c{i:03d}") for i in range(5)]
+    df = spark.createDataFrame(rows, "g string, v int, key string").repartition(9)
+    order = [F.col("v").desc(), F.col("key")]
+    got = {(r["g"], r["rank"]): r["v"] for r in top_k_per_group(df, "g", order, 3).collect()}
+    assert got == {("hot", 1): 899, ("hot", 2): 898, ("hot", 3): 897, ("cold", 1): 4, ("cold", 2): 3, ("cold", 3): 2}
