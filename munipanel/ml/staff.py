@@ -31,15 +31,20 @@ def prepare(staff: DataFrame, k_sigma: float = 3.0) -> DataFrame:
     unique = staff.dropDuplicates(COLUMNS)
     limit = unique.select(F.avg("salario") + F.lit(k_sigma) * F.stddev_samp("salario")).scalar()
     kept = unique.filter(F.col("salario") < limit)
-    age = kept.select(F.percentile_approx("edad", 0.5, DEFAULT_ACCURACY)).scalar()
-    pay = kept.select(F.percentile_approx("salario", 0.5, DEFAULT_ACCURACY)).scalar()
-    dept = kept.select(F.mode("dept", deterministic=True)).scalar()
-    return kept.select(
+    # Both medians and the modal department come from one pass over the kept rows.
+    fills = kept.select(
+        F.struct(
+            F.percentile_approx("edad", 0.5, DEFAULT_ACCURACY).alias("age"),
+            F.percentile_approx("salario", 0.5, DEFAULT_ACCURACY).alias("pay"),
+            F.mode("dept", deterministic=True).alias("dept"),
+        )
+    ).scalar()
+    return kept.withColumn("_fills", fills).select(
         "id",
-        F.coalesce("edad", age.cast("int")).alias("edad"),
-        F.coalesce("salario", F.floor(pay).cast("double")).alias("salario"),
+        F.coalesce("edad", F.col("_fills.age").cast("int")).alias("edad"),
+        F.coalesce("salario", F.floor("_fills.pay").cast("double")).alias("salario"),
         "antiguedad",
-        F.coalesce("dept", dept).alias("dept"),
+        F.coalesce("dept", F.col("_fills.dept")).alias("dept"),
         "satisfaccion",
         "abandono",
     )
