@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from munipanel.jobs import common
-from munipanel.parallel import parallel_map
 from munipanel.operators.profiling import filter_funnel
 from munipanel.plans import silver as S
 from munipanel.plans.explore import per_year_check
@@ -21,16 +19,12 @@ from munipanel.plans.gold import PANEL_COLUMNS
 from munipanel.session import job_path, table_path
 from munipanel.sources.files import duplicate_files as files_duplicates
 from munipanel.sources.files import (
-    bronze_copy,
-    file_stats,
+    ingest_sources,
     parquet_scan,
     parquet_sink,
     partitioned_sink,
 )
 
-MIB = 1024.0 * 1024.0
-
-
 def _write_and_read_back(
     spark: SparkSession, df: DataFrame, path: str, by: list[str] | None
 ) -> DataFrame:
@@ -73,37 +67,8 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, folder: str) -> DataFrame:
-    def one(name: str) -> tuple:
-        src = table_path(folder, name)
-        dst = job_path(spark, "bronze", name)
-        seconds = bronze_copy(common.raw(spark, folder, name), dst)
-        copy = spark.read.parquet(dst)
-        src_stats = file_stats(spark, src).first()
-        dst_stats = file_stats(spark, dst, "*.parquet").first()
-        return (
-            name,
-            copy.count(),
-            len(copy.columns),
-            dst_stats["n_files"],
-            src_stats["bytes"] / MIB,
-            dst_stats["bytes"] / MIB,
-            float(seconds),
-        )
-
-    # The four copies are independent jobs; they run side by side.
-    rows = parallel_map(one, common.REGISTRY_SOURCES)
-    schema = T.StructType(
-        [
-            T.StructField("source", T.StringType()),
-            T.StructField("rows_written", T.LongType()),
-            T.StructField("columns", T.IntegerType()),
-            T.StructField("n_files", T.IntegerType()),
-            T.StructField("source_mb", T.DoubleType()),
-            T.StructField("target_mb", T.DoubleType()),
-            T.StructField("seconds", T.DoubleType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    sources = {name: table_path(folder, name) for name in common.REGISTRY_SOURCES}
+    return ingest_sources(spark, sources, job_path(spark, "bronze"), fmt="parquet")
 
 
 # ---------------------------------------------------------------- silver

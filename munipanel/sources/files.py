@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from munipanel.parallel import parallel_map
+
 
 def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """All-text CSV scan with a header and ``"`` as quote and escape.
@@ -113,3 +115,35 @@ def duplicate_files(spark: SparkSession, path: str, glob: str = "*") -> DataFram
     return groups.filter(F.col("n_files") >= 2).select(
         "content_md5", F.col("length").alias("bytes"), "n_files", "paths"
     )
+
+
+def ingest_sources(
+    spark: SparkSession, sources: dict[str, str], bronze_root: str, fmt: str = "csv", multiline: bool = True
+) -> DataFrame:
+    """Copies raw sources unchanged into ``bronze_root/<name>`` and audits each copy.
+
+    ``sources`` maps a source name to its path (CSV read as all-text with
+    ``csv_scan``, or Parquet). Returns one row per source: ``source,
+    rows_written, columns, n_files, source_mb, target_mb, seconds``, counted
+    on the copy as written. Copies run side by side.
+    """
+    def one(item: tuple[str, str]) -> tuple:
+        name, src = item
+        raw = csv_scan(spark, src, multiline) if fmt == "csv" else spark.read.parquet(src)
+        dst = f"{bronze_root.rstrip('/')}/{name}"
+        seconds = bronze_copy(raw, dst)
+        copy = spark.read.parquet(dst)
+        src_stats = file_stats(spark, src).first()
+        dst_stats = file_stats(spark, dst, "*.parquet").first()
+        mib = 1024.0 * 1024.0
+        return (
+            name, copy.count(), len(copy.columns), dst_stats["n_files"],
+            src_stats["bytes"] / mib, dst_stats["bytes"] / mib, float(seconds),
+        )
+
+    rows = parallel_map(one, list(sources.items()))
+    schema = (
+        "source string, rows_written bigint, columns int, n_files int, "
+        "source_mb double, target_mb double, seconds double"
+    )
+    return spark.createDataFrame(rows, schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from munipanel.ml import estimators as M
 from munipanel.operators import frames as O
-from munipanel.sources.files import duplicate_files
+from munipanel.sources.files import duplicate_files, ingest_sources
 
 ROWS = [
     ("a", 1, 10.0), ("a", 2, 20.0), ("a", 3, None), ("b", 4, 40.0),
@@ -120,3 +120,25 @@ def test_duplicate_files_reports_identical_contents(spark, tmp_path):
     assert rows[0]["n_files"] == 2 and rows[0]["bytes"] == 10
     assert [p.rsplit("/", 1)[-1] for p in rows[0]["paths"]] == ["a.txt", "b.txt"]
     assert sorted(p.name for p in tmp_path.iterdir()) == ["a.txt", "b.txt", "c.txt"]
+
+
+def test_csv_ingest_keeps_quoted_newlines_commas_and_quotes(spark, tmp_path):
+    # A made-up export: one school name holds a comma, a newline and a doubled quote.
+    src = tmp_path / "raw"
+    src.mkdir()
+    (src / "part.csv").write_text(
+        'PERIODO,COLE_NOMBRE_ESTABLECIMIENTO,PUNT_GLOBAL\n'
+        '20191,"Colegio ""San José"", sede\nnorte",287\n'
+        '20192,Liceo Ñandú ,\n',
+        encoding="utf-8",
+    )
+    out = ingest_sources(spark, {"exams": str(src)}, str(tmp_path / "bronze"), fmt="csv")
+    audit = out.first()
+    assert (audit["source"], audit["rows_written"], audit["columns"]) == ("exams", 2, 3)
+    rows = sorted(spark.read.parquet(str(tmp_path / "bronze" / "exams")).collect(), key=lambda r: r["PERIODO"])
+    assert rows[0]["COLE_NOMBRE_ESTABLECIMIENTO"] == 'Colegio "San José", sede\nnorte'
+    assert rows[0]["PUNT_GLOBAL"] == "287"
+    assert rows[1]["COLE_NOMBRE_ESTABLECIMIENTO"] == "Liceo Ñandú "
+    assert rows[1]["PUNT_GLOBAL"] is None
+    again = ingest_sources(spark, {"exams": str(src)}, str(tmp_path / "bronze"), fmt="csv").first()
+    assert again["rows_written"] == 2
