@@ -19,7 +19,7 @@ from munipanel.ml import clustering as CL
 from munipanel.ml import score_model as SM
 from munipanel.ml import staff as ST
 from munipanel.ml import students as STU
-from munipanel.ml.metrics import binary_auc, confusion_counts, confusion_matrix, class_report
+from munipanel.ml.metrics import binary_auc, class_report, confusion_matrix
 from munipanel.ml.metrics import regression_metrics, silhouette, weighted_metrics
 from munipanel.ml.features import approx_medians, fill_with, null_counts
 from munipanel.ml.tuning import parallel_map
