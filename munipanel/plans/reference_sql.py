@@ -476,6 +476,268 @@ API_SCORE_REVISIONS = _with(
 FROM typed GROUP BY estu_consecutivo HAVING count(DISTINCT punt_global) > 1""",
 )
 
+# ---------------------------------------------------------------- panel questions
+
+_ZONE = "CASE WHEN pct_rural_colegio >= 0.5 THEN 'Rural' ELSE 'Urbano/Mixto' END"
+
+RURAL_URBAN_BY_QUARTILE = _with(
+    EXPOSURE_QUARTILES_CTE,
+    f"""SELECT {_ZONE} AS zona, {_QUARTILE_LABELS}[q + 1] AS q_internet_lbl, count(*) AS n_mpio_anos,
+       {_rmean('avg_punt_global', 2)} AS avg_punt
+FROM b GROUP BY 1, 2""",
+)
+
+POVERTY_WITHIN_QUARTILES = _with(
+    EXPOSURE_QUARTILES_CTE + ",\nk AS (SELECT * FROM b WHERE idx_privacion IS NOT NULL)",
+    f"""SELECT {_QUARTILE_LABELS}[q + 1] AS q_internet_lbl, count(*) AS n,
+       {_pearson('idx_privacion', 'avg_punt_global')} AS r, avg(avg_punt_global) AS avg_punt
+FROM k GROUP BY q
+UNION ALL
+SELECT 'ALL', count(*), {_pearson('idx_privacion', 'avg_punt_global')}, avg(avg_punt_global) FROM k""",
+)
+
+INTERNET_EXTREMES_CONTRAST = _with(
+    GOLD_PANEL_CTE
+    + """,
+rows_xy AS (SELECT * FROM gold_panel WHERE pct_internet_icfes IS NOT NULL AND avg_punt_global IS NOT NULL),
+cuts AS (SELECT quantile_disc(pct_internet_icfes, 0.2) AS lo, quantile_disc(pct_internet_icfes, 0.8) AS hi
+         FROM rows_xy),
+g AS (SELECT rows_xy.*, CASE WHEN pct_internet_icfes >= hi THEN 'ALTA'
+                              WHEN pct_internet_icfes <= lo THEN 'BAJA' END AS grupo
+      FROM rows_xy, cuts),
+d AS (SELECT avg(avg_punt_global) FILTER (WHERE grupo = 'ALTA')
+             - avg(avg_punt_global) FILTER (WHERE grupo = 'BAJA') AS diff FROM g)""",
+    f"""SELECT grupo, count(*) AS n_mpio_anos, {_rmean('avg_punt_global', 2)} AS avg_punt,
+       {_round('stddev_samp(avg_punt_global)', 2)} AS std_punt,
+       {_rmean('pct_internet_icfes', 3)} AS pct_internet_medio,
+       {_rmean('idx_privacion', 2)} AS privacion_media, any_value(d.diff) AS diff
+FROM g, d WHERE grupo IS NOT NULL GROUP BY grupo""",
+)
+
+_CANDIDATES = [
+    "pct_internet_icfes", "accesos_per_capita_5_16", "avg_velocidad_bajada", "idx_privacion",
+    "pct_grupo_A", "pct_grupo_D", "pct_rural_sisben", "pct_rural_colegio", "COBERTURA_NETA",
+    "DESERCION", "APROBACION", "n_estudiantes", "POBLACION_5_16",
+]
+
+DRIVER_RANKING = _with(
+    GOLD_PANEL_CTE
+    + ",\ny AS (SELECT * FROM gold_panel WHERE avg_punt_global IS NOT NULL),\nc AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS candidate, {_pearson(f'CAST({c} AS DOUBLE)', 'avg_punt_global')} AS r_pairwise, "
+        f"{_pearson(f'coalesce(CAST({c} AS DOUBLE), 0.0)', 'avg_punt_global')} AS r_zero FROM y"
+        for c in _CANDIDATES
+    )
+    + "),\ns AS (SELECT *, coalesce(abs(r_zero), 0.0) AS strength FROM c),\n"
+    + "base AS (SELECT strength AS bs FROM s WHERE candidate = 'pct_internet_icfes')",
+    """SELECT candidate, r_pairwise, r_zero, strength,
+       CAST(row_number() OVER (ORDER BY strength DESC, candidate) AS INTEGER) AS rank,
+       CASE WHEN strength - bs > 0.02 THEN 'above' WHEN bs - strength > 0.02 THEN 'below' ELSE 'similar' END AS mark
+FROM s, base""",
+)
+
+COVERAGE_CONNECTIVITY = _with(
+    GOLD_PANEL_CTE
+    + """,
+rows_c AS (SELECT * FROM gold_panel WHERE COBERTURA_NETA IS NOT NULL AND pct_internet_icfes IS NOT NULL),
+cuts AS (SELECT quantile_disc(COBERTURA_NETA, 0.25) AS c1, quantile_disc(COBERTURA_NETA, 0.5) AS c2,
+                quantile_disc(COBERTURA_NETA, 0.75) AS c3 FROM rows_c),
+b AS (SELECT rows_c.*, CAST((COBERTURA_NETA >= c1)::INT + (COBERTURA_NETA >= c2)::INT
+                            + (COBERTURA_NETA >= c3)::INT AS INTEGER) AS q_cob FROM rows_c, cuts),
+rc AS (SELECT """
+    + _pearson("COBERTURA_NETA", "pct_internet_icfes")
+    + " AS r_cov FROM rows_c),\nre AS (SELECT "
+    + _pearson("TASA_MATRICULACION_5_16", "pct_internet_icfes")
+    + " AS r_enrol FROM gold_panel)",
+    f"""SELECT q_cob, count(*) AS n, {_rmean('pct_internet_icfes', 3)} AS avg_pct_internet,
+       {_rmean('avg_punt_global', 2)} AS avg_punt, any_value(rc.r_cov) AS r_cov, any_value(re.r_enrol) AS r_enrol
+FROM b, rc, re GROUP BY q_cob""",
+)
+
+SNAPSHOT_CTE = (
+    GOLD_PANEL_CTE
+    + """,
+snap AS (SELECT * FROM gold_panel WHERE ANO = (SELECT max(ANO) FROM gold_panel) AND n_estudiantes >= 30),
+sc AS (SELECT quantile_disc(pct_internet_icfes, 0.75) AS x_hi, quantile_disc(avg_punt_global, 0.25) AS y_lo
+       FROM snap),
+flagged AS (SELECT snap.*, coalesce(pct_internet_icfes >= x_hi AND avg_punt_global <= y_lo, FALSE) AS anom
+            FROM snap, sc)"""
+)
+
+CONNECTIVITY_ANOMALIES = _with(
+    SNAPSHOT_CTE,
+    """SELECT COD_MPIO, COLE_DEPTO_UBICACION, n_estudiantes, avg_punt_global, pct_internet_icfes, idx_privacion,
+       pct_grupo_A, COBERTURA_NETA, DESERCION FROM flagged WHERE anom""",
+)
+
+ANOMALY_CONTRAST = _with(
+    SNAPSHOT_CTE,
+    " UNION ALL ".join(
+        f"""SELECT '{g}' AS grupo, count(*) FILTER (WHERE {cond}) AS n_mpio,
+       {_rmean(f'CASE WHEN {cond} THEN pct_internet_icfes END', 3)} AS avg_pct_internet,
+       {_rmean(f'CASE WHEN {cond} THEN avg_punt_global END', 2)} AS avg_punt,
+       {_rmean(f'CASE WHEN {cond} THEN idx_privacion END', 2)} AS avg_priv,
+       {_rmean(f'CASE WHEN {cond} THEN pct_grupo_A END', 3)} AS avg_pct_grupo_A,
+       {_rmean(f'CASE WHEN {cond} THEN DESERCION END', 3)} AS avg_desercion,
+       {_rmean(f'CASE WHEN {cond} THEN COBERTURA_NETA END', 3)} AS avg_cobertura
+FROM flagged"""
+        for g, cond in (("anomalous", "anom"), ("rest", "NOT anom"))
+    ),
+)
+
+ANOMALY_HOTSPOTS = _with(
+    SNAPSHOT_CTE,
+    """SELECT COLE_DEPTO_UBICACION, count(*) AS n_anomalos FROM flagged WHERE anom
+GROUP BY 1 ORDER BY n_anomalos DESC, COLE_DEPTO_UBICACION ASC NULLS LAST LIMIT 10""",
+)
+
+
+def _quantile_profile(col: str, probs: list[float], out: str, measures: list[tuple[str, str, int]],
+                      require: list[str] = ()) -> str:
+    cond = " AND ".join([f"{col} IS NOT NULL", *[f"{r} IS NOT NULL" for r in require]])
+    cuts = ", ".join(f"quantile_disc({col}, {p}) AS c{i}" for i, p in enumerate(probs))
+    bucket = " + ".join(f"({col} >= c{i})::INT" for i in range(len(probs)))
+    body = ", ".join(f"{_rmean(src, d)} AS {name}" for name, src, d in measures)
+    return _with(
+        GOLD_PANEL_CTE
+        + f",\nr AS (SELECT * FROM gold_panel WHERE {cond}),\ncuts AS (SELECT {cuts} FROM r),\n"
+        + f"b AS (SELECT r.*, CAST({bucket} AS INTEGER) AS {out} FROM r, cuts)",
+        f"SELECT {out}, count(*) AS n, {body} FROM b GROUP BY {out}",
+    )
+
+
+DEPRIVATION_QUINTILES = _quantile_profile(
+    "idx_privacion", [0.2, 0.4, 0.6, 0.8], "quintile",
+    [("avg_punt", "avg_punt_global", 2), ("avg_internet", "pct_internet_icfes", 4)],
+)
+SPEED_QUARTILES = _quantile_profile(
+    "avg_velocidad_bajada", [0.25, 0.5, 0.75], "quartile",
+    [("avg_speed", "avg_velocidad_bajada", 2), ("avg_punt", "avg_punt_global", 2)], ["avg_punt_global"],
+)
+
+RURAL_URBAN_GAP_BY_YEAR = _with(
+    GOLD_PANEL_CTE,
+    f"""SELECT ANO, {_ZONE} AS zona, count(*) AS n, {_rmean('avg_punt_global', 2)} AS avg_punt,
+       {_rmean('pct_internet_icfes', 4)} AS avg_internet FROM gold_panel GROUP BY 1, 2""",
+)
+
+TOP_BOTTOM_MUNICIPALITIES = _with(
+    GOLD_PANEL_CTE
+    + ",\nl AS (SELECT * FROM gold_panel WHERE ANO = (SELECT max(ANO) FROM gold_panel) AND avg_punt_global IS NOT NULL)",
+    " UNION ALL ".join(
+        f"""SELECT * FROM (SELECT '{side}' AS side,
+       CAST(row_number() OVER (ORDER BY avg_punt_global {d}, COD_MPIO ASC NULLS LAST,
+                                        COLE_DEPTO_UBICACION ASC NULLS LAST) AS INTEGER) AS rank,
+       COD_MPIO, COLE_DEPTO_UBICACION, avg_punt_global, pct_internet_icfes, idx_privacion, pct_rural_colegio,
+       n_estudiantes FROM l) AS t{i} WHERE rank <= 10"""
+        for i, (side, d) in enumerate((("top", "DESC"), ("bottom", "ASC")))
+    ),
+)
+
+DEPARTMENT_RANKING_LATEST = _with(
+    GOLD_PANEL_CTE
+    + f""",
+d AS (SELECT COLE_DEPTO_UBICACION, count(*) AS n_mpio, {_rmean('avg_punt_global', 2)} AS avg_punt
+      FROM gold_panel WHERE ANO = (SELECT max(ANO) FROM gold_panel) GROUP BY 1)""",
+    """SELECT COLE_DEPTO_UBICACION, n_mpio, avg_punt,
+       CAST(row_number() OVER (ORDER BY avg_punt DESC NULLS LAST, COLE_DEPTO_UBICACION ASC NULLS LAST) AS INTEGER)
+         AS rank
+FROM d""",
+)
+
+_CORR_COLUMNS = [
+    "pct_internet_icfes", "accesos_per_capita_5_16", "idx_privacion", "pct_grupo_A", "COBERTURA_NETA",
+    "avg_velocidad_bajada", "n_proveedores", "pct_rural_sisben", "DESERCION", "APROBACION",
+    "n_estudiantes", "POBLACION_5_16", "avg_punt_global",
+]
+
+PANEL_CORR_MATRIX = _with(
+    GOLD_PANEL_CTE,
+    " UNION ALL ".join(
+        f"SELECT '{a}' AS a, '{b}' AS b, count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+        f"{_pearson(f'CAST({a} AS DOUBLE)', f'CAST({b} AS DOUBLE)')} AS r FROM gold_panel"
+        for i, a in enumerate(_CORR_COLUMNS)
+        for b in _CORR_COLUMNS[i + 1:]
+    ),
+)
+
+# ---------------------------------------------------------------- student, report and feed summaries
+
+COMPUTER_EFFECT_BY_SUBJECT = _with(
+    SILVER_SCORES_CTE,
+    " UNION ALL ".join(
+        f"""SELECT '{x}' AS subject, {_rmean(f'CASE WHEN TIENE_COMPUTADOR_BIN = 0 THEN PUNT_{x} END', 2)} AS avg_without,
+       {_rmean(f'CASE WHEN TIENE_COMPUTADOR_BIN = 1 THEN PUNT_{x} END', 2)} AS avg_with,
+       {_rmean(f'CASE WHEN TIENE_COMPUTADOR_BIN = 1 THEN PUNT_{x} END', 2)}
+         - {_rmean(f'CASE WHEN TIENE_COMPUTADOR_BIN = 0 THEN PUNT_{x} END', 2)} AS diff,
+       count(*) FILTER (WHERE TIENE_COMPUTADOR_BIN = 0) AS n_without,
+       count(*) FILTER (WHERE TIENE_COMPUTADOR_BIN = 1) AS n_with FROM silver_scores"""
+        for x in SUBJECTS
+    ),
+)
+
+INTERNET_ZONE_SCORES = _with(
+    SILVER_SCORES_CTE,
+    f"""SELECT FAMI_TIENEINTERNET, COLE_AREA_UBICACION, {_rmean('PUNT_GLOBAL', 1)} AS avg_punt, count(*) AS n
+FROM silver_scores
+WHERE FAMI_TIENEINTERNET IN ('SI', 'NO', 'SIN INFORMACION') AND COLE_AREA_UBICACION IN ('URBANO', 'RURAL')
+GROUP BY 1, 2""",
+)
+
+TECHNOLOGY_SHARE = _with(
+    SILVER_ACCESS_CTE
+    + """,
+t AS (SELECT TECNOLOGIA, CAST(sum(NUM_ACCESOS) AS BIGINT) AS total FROM silver_access GROUP BY 1
+      ORDER BY total DESC, TECNOLOGIA ASC NULLS LAST LIMIT 8)""",
+    "SELECT TECNOLOGIA, total, 100.0 * total / (SELECT sum(total) FROM t) AS pct FROM t",
+)
+
+_FLAT = "(" + FORECAST_FLATTEN + ")"
+
+FORECAST_CITY_SUMMARY = f"""SELECT city, count(*) AS n_steps, {_rmean('temp_c', 2)} AS avg_temp, min(temp_c) AS min_temp,
+       max(temp_c) AS max_temp, {_rmean('rh_pct', 1)} AS avg_humidity, {_rmean('wind_ms', 2)} AS avg_wind,
+       {_rmean('rain_p', 3)} AS avg_rain_p, max(rain_p) AS max_rain_p
+FROM {_FLAT} AS f GROUP BY city"""
+
+RAIN_RANKING = f"""SELECT city, avg(rain_p) AS avg_rain_p,
+       CAST(row_number() OVER (ORDER BY avg(rain_p) DESC NULLS LAST, city ASC NULLS LAST) AS INTEGER) AS rank
+FROM {_FLAT} AS f GROUP BY city"""
+
+FORECAST_DAILY = f"""SELECT city, CAST(ts AS DATE) AS day, count(*) AS n_steps, min(temp_c) AS min_temp,
+       max(temp_c) AS max_temp, {_rmean('temp_c', 2)} AS avg_temp, max(rain_p) AS max_rain_p
+FROM {_FLAT} AS f GROUP BY 1, 2"""
+
+FORECAST_HOURLY = f"""SELECT CAST(hour(ts) AS INTEGER) AS hour, count(*) AS n, {_rmean('temp_c', 2)} AS avg_temp,
+       {_rmean('rh_pct', 2)} AS avg_humidity
+FROM {_FLAT} AS f GROUP BY 1"""
+
+_RECORDS = "(" + API_RECORDS + ")"
+
+API_DEPARTMENT_TOP = f"""SELECT cole_depto_ubicacion, count(*) AS n, {_rmean('punt_global', 2)} AS avg_punt
+FROM {_RECORDS} AS r GROUP BY 1 ORDER BY avg_punt DESC NULLS LAST, cole_depto_ubicacion ASC NULLS LAST LIMIT 15"""
+
+API_SCHOOL_TYPE_SCORES = f"""SELECT cole_naturaleza, count(*) AS n, {_rmean('punt_global', 2)} AS avg_global,
+       {_rmean('punt_matematicas', 2)} AS avg_matematicas, {_rmean('punt_ingles', 2)} AS avg_ingles
+FROM {_RECORDS} AS r GROUP BY 1"""
+
+API_STRATUM_SCORES = f"""SELECT fami_estratovivienda, count(*) AS n, {_rmean('punt_global', 2)} AS avg_punt
+FROM {_RECORDS} AS r GROUP BY 1"""
+
+API_STUDENTS_PER_PERIOD = f"""SELECT periodo, count(DISTINCT estu_consecutivo) AS n FROM {_RECORDS} AS r GROUP BY 1"""
+
+ACCESS_NULL_PROFILE = _with(
+    TYPED_ACCESS_CTE,
+    " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, "
+        f"{_round(f'100.0 * count(*) FILTER (WHERE {c} IS NULL) / count(*)', 2)} AS pct FROM typed_access"
+        for c in (
+            "ANO", "TRIMESTRE", "PROVEEDOR", "COD_DEPTO", "DEPARTAMENTO", "COD_MPIO", "MUNICIPIO",
+            "SEGMENTO", "TECNOLOGIA", "VELOCIDAD_BAJADA", "VELOCIDAD_SUBIDA", "NUM_ACCESOS",
+        )
+    ),
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL states exactly."""
     return {
@@ -511,4 +773,30 @@ def reference_queries() -> dict[str, str]:
         "rural_urban_pivot": RURAL_URBAN_PIVOT,
         "access_restatements": ACCESS_RESTATEMENTS,
         "api_score_revisions": API_SCORE_REVISIONS,
+        "rural_urban_by_quartile": RURAL_URBAN_BY_QUARTILE,
+        "poverty_within_quartiles": POVERTY_WITHIN_QUARTILES,
+        "internet_extremes_contrast": INTERNET_EXTREMES_CONTRAST,
+        "driver_ranking": DRIVER_RANKING,
+        "coverage_connectivity": COVERAGE_CONNECTIVITY,
+        "connectivity_anomalies": CONNECTIVITY_ANOMALIES,
+        "anomaly_contrast": ANOMALY_CONTRAST,
+        "anomaly_hotspots": ANOMALY_HOTSPOTS,
+        "deprivation_quintiles": DEPRIVATION_QUINTILES,
+        "speed_quartiles": SPEED_QUARTILES,
+        "rural_urban_gap_by_year": RURAL_URBAN_GAP_BY_YEAR,
+        "top_bottom_municipalities": TOP_BOTTOM_MUNICIPALITIES,
+        "department_ranking_latest": DEPARTMENT_RANKING_LATEST,
+        "panel_corr_matrix": PANEL_CORR_MATRIX,
+        "computer_effect_by_subject": COMPUTER_EFFECT_BY_SUBJECT,
+        "internet_zone_scores": INTERNET_ZONE_SCORES,
+        "technology_share": TECHNOLOGY_SHARE,
+        "forecast_city_summary": FORECAST_CITY_SUMMARY,
+        "rain_ranking": RAIN_RANKING,
+        "forecast_daily": FORECAST_DAILY,
+        "forecast_hourly": FORECAST_HOURLY,
+        "api_department_top": API_DEPARTMENT_TOP,
+        "api_school_type_scores": API_SCHOOL_TYPE_SCORES,
+        "api_stratum_scores": API_STRATUM_SCORES,
+        "api_students_per_period": API_STUDENTS_PER_PERIOD,
+        "access_null_profile": ACCESS_NULL_PROFILE,
     }

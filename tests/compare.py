@@ -9,11 +9,9 @@ from decimal import Decimal
 
 def _norm(v):
     if isinstance(v, Decimal):
-        v = float(v)
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        return round(v, 6)
+        return float(v)
+    if isinstance(v, float) and math.isnan(v):
+        return "NaN"
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dt.datetime):
@@ -23,17 +21,22 @@ def _norm(v):
     return v
 
 
-def _key(row):
-    return tuple((x is None, str(type(x).__name__), str(x)) for x in row)
+def _sort_key(row):
+    # Floats are rounded only to order the rows; values are compared unrounded.
+    return tuple(
+        (x is None, type(x).__name__, f"{x:.4f}" if isinstance(x, float) else str(x)) for x in row
+    )
 
 
 def normalise(rows) -> list[tuple]:
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
+    return sorted((tuple(_norm(v) for v in r) for r in rows), key=_sort_key)
 
 
 def close(a, b) -> bool:
     if isinstance(a, float) and isinstance(b, float):
-        return math.isclose(a, b, rel_tol=1e-7, abs_tol=1e-6)
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, (int, float)) and isinstance(b, (int, float)) and not isinstance(a, bool):
+        return math.isclose(float(a), float(b), rel_tol=1e-9, abs_tol=1e-9)
     if isinstance(a, tuple) and isinstance(b, tuple):
         return len(a) == len(b) and all(close(x, y) for x, y in zip(a, b))
     return a == b
