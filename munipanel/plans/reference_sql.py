@@ -738,6 +738,56 @@ ACCESS_NULL_PROFILE = _with(
 )
 
 
+SCORE_HISTOGRAM = _with(
+    SILVER_SCORES_CTE
+    + """,
+s AS (SELECT CAST(PUNT_GLOBAL AS DOUBLE) AS x FROM silver_scores),
+st AS (SELECT min(x) AS lo, max(x) AS hi, avg(x) AS mean, (max(x) - min(x)) / 50.0 AS w FROM s),
+frame AS (SELECT CAST(i AS INTEGER) AS bin, lo + i * w AS bin_lo, lo + (i + 1) * w AS bin_hi, mean, w
+          FROM range(50) AS t(i), st),
+assigned AS (
+  SELECT CASE WHEN st.w = 0 THEN 0 ELSE (SELECT max(bin) FROM frame WHERE frame.bin_lo <= s.x) END AS bin
+  FROM s, st
+),
+counts AS (SELECT bin, count(*) AS n FROM assigned GROUP BY bin)""",
+    """SELECT frame.bin, bin_lo, bin_hi, coalesce(n, 0) AS n, mean
+FROM frame LEFT JOIN counts ON frame.bin = counts.bin""",
+)
+
+_STAFF = ["id", "edad", "salario", "antiguedad", "dept", "satisfaccion", "abandono"]
+
+STAFF_DUPLICATE_PROFILE = " UNION ALL ".join(
+    f"""SELECT '{scope}' AS scope, CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
+       CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, count(*) FILTER (WHERE n > 1) AS dup_groups,
+       CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_in_dup_groups
+FROM (SELECT count(*) AS n FROM staff_records GROUP BY {", ".join(cols)}) AS g"""
+    for scope, cols in (("all_columns", _STAFF), ("without_id", _STAFF[1:]))
+)
+
+STAFF_PREPARED_CTE = """
+u AS (SELECT DISTINCT * FROM staff_records),
+lim AS (SELECT avg(salario) + 3 * stddev_samp(salario) AS l FROM u),
+k AS (SELECT u.* FROM u, lim WHERE salario < l),
+fills AS (SELECT quantile_disc(edad, 0.5) AS age, quantile_disc(salario, 0.5) AS pay FROM k),
+modal AS (SELECT dept AS top_dept FROM k WHERE dept IS NOT NULL GROUP BY dept ORDER BY count(*) DESC, dept LIMIT 1),
+staff_prepared AS (
+  SELECT id, coalesce(edad, CAST(age AS INTEGER)) AS edad, coalesce(salario, floor(pay)) AS salario, antiguedad,
+         coalesce(dept, top_dept) AS dept, satisfaccion, abandono
+  FROM k, fills, modal
+)"""
+
+STAFF_PREPARE = _with(STAFF_PREPARED_CTE, "SELECT * FROM staff_prepared")
+
+STAFF_SATISFACTION_BUCKETS = _with(
+    STAFF_PREPARED_CTE,
+    """SELECT id, satisfaccion,
+       CASE WHEN satisfaccion >= 1.0 AND satisfaccion < 2.5 THEN 0.0
+            WHEN satisfaccion >= 2.5 AND satisfaccion < 3.5 THEN 1.0
+            WHEN satisfaccion >= 3.5 AND satisfaccion <= 5.1 THEN 2.0 END AS satisf_grupo
+FROM staff_prepared""",
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL states exactly."""
     return {
@@ -799,4 +849,8 @@ def reference_queries() -> dict[str, str]:
         "api_stratum_scores": API_STRATUM_SCORES,
         "api_students_per_period": API_STUDENTS_PER_PERIOD,
         "access_null_profile": ACCESS_NULL_PROFILE,
+        "score_histogram": SCORE_HISTOGRAM,
+        "staff_duplicate_profile": STAFF_DUPLICATE_PROFILE,
+        "staff_prepare": STAFF_PREPARE,
+        "staff_satisfaction_buckets": STAFF_SATISFACTION_BUCKETS,
     }
