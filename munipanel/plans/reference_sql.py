@@ -781,9 +781,9 @@ STAFF_PREPARE = _with(STAFF_PREPARED_CTE, "SELECT * FROM staff_prepared")
 STAFF_SATISFACTION_BUCKETS = _with(
     STAFF_PREPARED_CTE,
     """SELECT id, satisfaccion,
-       CASE WHEN satisfaccion >= 1.0 AND satisfaccion < 2.5 THEN 0.0
-            WHEN satisfaccion >= 2.5 AND satisfaccion < 3.5 THEN 1.0
-            WHEN satisfaccion >= 3.5 AND satisfaccion <= 5.1 THEN 2.0 END AS satisf_grupo
+       CAST(CASE WHEN satisfaccion >= 1.0 AND satisfaccion < 2.5 THEN 0
+                 WHEN satisfaccion >= 2.5 AND satisfaccion < 3.5 THEN 1
+                 WHEN satisfaccion >= 3.5 AND satisfaccion <= 5.1 THEN 2 END AS DOUBLE) AS satisf_grupo
 FROM staff_prepared""",
 )
 
