@@ -788,6 +788,16 @@ FROM staff_prepared""",
 )
 
 
+EDUCATION_HEADER_SLUGS = """
+WITH h AS (SELECT row_number() OVER () AS position, column_name AS raw_name FROM (DESCRIBE school_indicators)),
+s AS (SELECT position, raw_name,
+             upper(replace(replace(replace(strip_accents(raw_name), ' ', '_'), '-', '_'), ',', '')) AS slug
+      FROM h)
+SELECT CAST(position AS INTEGER) AS position, raw_name, slug,
+       count(*) OVER (PARTITION BY lower(slug)) > 1 AS collides
+FROM s"""
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL states exactly."""
     return {
@@ -853,4 +863,5 @@ def reference_queries() -> dict[str, str]:
         "staff_duplicate_profile": STAFF_DUPLICATE_PROFILE,
         "staff_prepare": STAFF_PREPARE,
         "staff_satisfaction_buckets": STAFF_SATISFACTION_BUCKETS,
+        "education_header_slugs": EDUCATION_HEADER_SLUGS,
     }
