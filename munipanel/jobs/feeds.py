@@ -17,10 +17,16 @@ RECORDS_VIEW = "api_records"
 FORECAST_VIEW = "forecast_steps"
 
 
+# Version of the stored stream tables and their progress. Raise it when the
+# parsing or merge rules change, so a deployment starts new state instead of
+# resuming tables built by the old rules.
+STREAM_STATE_VERSION = "v1"
+
+
 def _stream_root(spark: SparkSession, name: str, folder: str) -> str:
     """Stream state is kept per landing folder so two sources never share progress."""
     tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return job_path(spark, "streams", name, tag)
+    return job_path(spark, "streams", name, STREAM_STATE_VERSION, tag)
 
 
 # ---------------------------------------------------------------- API pages
