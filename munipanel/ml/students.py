@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import MultilayerPerceptronClassifier
@@ -102,15 +101,6 @@ def named_predictions(model: PipelineModel, df: DataFrame, keep: Sequence[str] =
     return to_name.transform(out).select(*keep, F.col(LABEL).alias("actual"), "predicted")
 
 
-@dataclass
-class SearchRow:
-    layers: str
-    n_weights: int
-    accuracy: float
-    f1: float
-    seconds: float
-
-
 def mlp_search(scores: DataFrame, shapes: Sequence[Sequence[int]] = SHAPES, max_iter: int = 40,
                seed: int = SEED) -> tuple[list[tuple], tuple[int, ...]]:
     """Fits each hidden-layer shape on the tuning sample; returns rows and the chosen shape."""

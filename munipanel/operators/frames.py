@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -236,8 +236,3 @@ def top_k_share(df: DataFrame, key: str, col: str, k: int = 8) -> DataFrame:
 def ranked(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order`` numbered in ``rank`` (distributed top-k)."""
     return top_k(df, order, k)
-
-
-def dense_rank_by(df: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """Adds ``rank`` over a small, already aggregated frame (for example one row per group)."""
-    return df.withColumn("rank", F.row_number().over(Window.orderBy(*order)))

@@ -32,12 +32,6 @@ def panel_join(base: DataFrame, others: Sequence[tuple[DataFrame, Sequence[str]]
     return out
 
 
-def latest_snapshot(df: DataFrame, period: str = "ANO") -> DataFrame:
-    """Rows of the table-wide latest period (not the latest per entity)."""
-    latest = df.select(F.max(period)).scalar()
-    return df.filter(F.col(period) == latest)
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows by ``order``, numbered 1..k in column ``rank``.
 

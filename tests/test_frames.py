@@ -142,3 +142,41 @@ def test_csv_ingest_keeps_quoted_newlines_commas_and_quotes(spark, tmp_path):
     assert rows[1]["PUNT_GLOBAL"] is None
     again = ingest_sources(spark, {"exams": str(src)}, str(tmp_path / "bronze"), fmt="csv").first()
     assert again["rows_written"] == 2
+
+
+def test_grouping_and_sampling_operators(spark, df):
+    assert O.select_columns(df, ["x", "missing"], ["g"]).columns == ["x", "g"]
+    assert "grp" in O.rename_columns(df, {"g": "grp", "absent": "x2"}).columns
+    typed = O.typed_table(spark, [(1, None)], "a int, b string")
+    assert typed.first()["b"] is None
+    counts = O.min_support(O.distinct_counts(df, ["g"], ["k"]), "n_k", 2).collect()
+    assert [r["g"] for r in counts] == ["a"]
+    means = {r["g"]: r["avg_x"] for r in O.column_means(df, ["x"], ["g"]).collect()}
+    assert means["a"] == 15.0 and means["c"] == 1000.0
+    share = {r["g"]: r["big"] for r in O.conditional_share(df, ["g"], {"big": F.col("x") > 15}).collect()}
+    assert share["a"] == pytest.approx(1 / 3)
+    sums = {r["g"]: (r["total"], r["big"]) for r in O.conditional_sum(df, ["g"], "x", {"big": F.col("x") > 15}).collect()}
+    assert sums["a"] == (30.0, 20.0)
+    assert O.distinct_values(df, ["g"]).count() == 4
+    trend = O.period_trend(df, "k", {"n": F.count(F.lit(1))}).collect()
+    assert [r["k"] for r in trend] == [None, 1, 2, 3, 4, 5]
+    top = O.top_groups(df, "g", "x", min_n=2, k=1).collect()
+    assert [(r["g"], r["avg"], r["n"]) for r in top] == [("b", 40.0, 2)]
+    assert O.random_rows(df, 3).count() == 3
+    keys = {(r["g"], r["k"]) for r in O.sample_rows(df, 0.5, key=["g", "k"]).collect()}
+    again = {(r["g"], r["k"]) for r in O.sample_rows(df.repartition(3), 0.5, key=["g", "k"]).collect()}
+    assert keys == again
+
+
+def test_feature_operators(spark, df, tmp_path):
+    kept_df, kept = M.drop_empty_features(df.withColumn("empty", F.lit(None).cast("double")), ["x", "empty"])
+    assert kept == ["x"] and "empty" not in kept_df.columns
+    filled = M.impute_median(df, ["x", "k"]).collect()
+    assert all(r["x"] is not None and r["k"] is not None for r in filled)
+    banded = M.bucketize(df.filter(F.col("x") < 100), "x", [0.0, 25.0, 100.0]).collect()
+    assert sorted(r["x_bucket"] for r in banded) == [0.0, 0.0, 1.0, 1.0, 1.0]
+    assert M.kmeans(3).getK() == 3 and M.tree_classifier().getMaxDepth() == 3
+    assert M.logistic_regression().getMaxIter() == 20 and M.tree_regression().getMaxDepth() == 10
+    assert M.mlp_classifier([4, 3, 2]).getLayers() == [4, 3, 2]
+    M.cluster_export(df.select("g", "k"), str(tmp_path / "clusters"))
+    assert spark.read.parquet(str(tmp_path / "clusters")).count() == len(ROWS)
