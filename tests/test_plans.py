@@ -49,3 +49,5 @@ def test_panel_rollups_use_hash_aggregation_only(spark, small):
     plan = plan_text(df)
     assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+    # The municipal-grain sides are measured small at run time and broadcast.
+    assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
