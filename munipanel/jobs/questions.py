@@ -86,6 +86,10 @@ def panel_describe(spark: SparkSession, folder: str) -> DataFrame:
     return describe_columns(common.panel_table(spark, folder), A.DESCRIBED)
 
 
+def panel_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return A.panel_coverage_gaps(common.panel_table(spark, folder))
+
+
 def privation_scatter(spark: SparkSession, folder: str) -> DataFrame:
     return A.privation_scatter(common.panel_table(spark, folder))
 

@@ -394,3 +394,24 @@ def privation_scatter(panel: DataFrame, cap: int = 2000) -> DataFrame:
         "COD_MPIO", "ANO", "idx_privacion", OUTCOME, "n_estudiantes", "pct_rural_sisben",
         F.least(F.col("n_estudiantes"), F.lit(cap).cast("bigint")).alias("size"),
     )
+
+
+# A panel column that is NULL exactly when its side of the left join found no row.
+JOIN_SIDES = {"access": "total_accesos", "education": "POBLACION_5_16", "welfare": "sisben_n_personas"}
+
+
+def panel_coverage_gaps(panel: DataFrame) -> DataFrame:
+    """Per year and joined side: panel rows and how many found no matching row on that side.
+
+    Output: ``ANO, side, n_rows, n_missing, pct_missing`` (percent, 2 dp). One
+    aggregation per year; the three sides are unpivoted from it.
+    """
+    aggs = [F.count(F.lit(1)).alias("n_rows")]
+    aggs += [F.count_if(F.col(col).isNull()).alias(f"{side}__n_missing") for side, col in JOIN_SIDES.items()]
+    per_year = panel.groupBy("ANO").agg(*aggs)
+    rows = [F.struct(F.lit(side).alias("side"), F.col(f"{side}__n_missing").alias("n_missing")) for side in JOIN_SIDES]
+    long = per_year.select("ANO", "n_rows", F.inline(F.array(*rows)))
+    return long.select(
+        "ANO", "side", "n_rows", "n_missing",
+        round_half_up(F.try_divide(F.col("n_missing") * 100.0, F.col("n_rows")), 2).alias("pct_missing"),
+    ).orderBy("ANO", "side")

@@ -798,6 +798,17 @@ SELECT CAST(position AS INTEGER) AS position, raw_name, slug,
 FROM s"""
 
 
+PANEL_COVERAGE_GAPS = _with(
+    GOLD_PANEL_CTE,
+    " UNION ALL ".join(
+        f"""SELECT ANO, '{side}' AS side, count(*) AS n_rows, count(*) FILTER (WHERE {col} IS NULL) AS n_missing,
+       {_round(f'100.0 * count(*) FILTER (WHERE {col} IS NULL) / count(*)', 2)} AS pct_missing
+FROM gold_panel GROUP BY ANO"""
+        for side, col in (("access", "total_accesos"), ("education", "POBLACION_5_16"), ("welfare", "sisben_n_personas"))
+    ),
+)
+
+
 def reference_queries() -> dict[str, str]:
     """Query name to reference SQL, for the queries SQL states exactly."""
     return {
@@ -864,4 +875,5 @@ def reference_queries() -> dict[str, str]:
         "staff_prepare": STAFF_PREPARE,
         "staff_satisfaction_buckets": STAFF_SATISFACTION_BUCKETS,
         "education_header_slugs": EDUCATION_HEADER_SLUGS,
+        "panel_coverage_gaps": PANEL_COVERAGE_GAPS,
     }

@@ -75,6 +75,7 @@ JOBS = {
     "staff_prepare": models.staff_prepare,
     "staff_satisfaction_buckets": models.staff_satisfaction_buckets,
     "education_header_slugs": layers.education_header_slugs,
+    "panel_coverage_gaps": questions.panel_coverage_gaps,
 }
 
 
