@@ -40,7 +40,7 @@ def _stored(spark: SparkSession, root: str, schema) -> DataFrame | None:
         return None
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, max_files: int | None) -> None:
+def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     query = (
         stream.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -100,7 +100,7 @@ def forecast_stream_ingest(
             fresh = fresh.join(earlier, cond, "left_anti")
         fresh.write.mode("overwrite").partitionBy(DAY).parquet(_batch_dir(table, batch_id))
 
-    _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint, max_files)
+    _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint)
     return spark.read.parquet(table).select(*forecasts.FORECAST_COLUMNS)
 
 
@@ -132,7 +132,7 @@ def api_records_upsert(
         best = api_pages.latest_per_sitting(typed, keep_fetch=True)
         best.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
 
-    _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint, max_files)
+    _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint)
     return merged_records(spark, table)
 
 
