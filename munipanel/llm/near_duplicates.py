@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from munipanel.llm.components import connected_components
-from munipanel.llm.tables import DOCUMENTS, read_table, stored
+from munipanel.llm.tables import DOCUMENTS, read_table, sent_if_small, stored
 from munipanel.llm.words import find_words, mix64, text_slices
 
 SIMILARITY = 0.8
@@ -130,8 +130,8 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 def verify_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs(a, b)`` with the exact Jaccard similarity of their shingle sets; ``texts`` has id and text."""
-    asked = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = stored(texts.join(asked, "id", "left_semi").select("id", shingle_set("text").alias("shingles")), "shingle-sets")
+    asked = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared-ids")
+    sets = stored(texts.join(sent_if_small(asked), "id", "left_semi").select("id", shingle_set("text").alias("shingles")), "shingle-sets")
     of_a, of_b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return stored(
         pairs.join(of_b, "b").join(of_a, "a").mapInArrow(_similarities, "a long, b long, similarity double"), "similarities"
@@ -181,25 +181,38 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     classes = stored(connected_components(links), "classes")
 
     # Large buckets: texts outside their leader's class against the members that the leader can't rule out.
-    label = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
-    of_leader = classes.select(F.col("node").alias("leader"), F.col("component").alias("leader_class"))
+    # One link is enough to join them, so they first meet a few members and only the rest meets more.
     near_leader = checked.select("a", "b", "similarity").union(checked.select("b", "a", "similarity")).toDF("doc_id", "leader", "near")
-    large = (
-        members.filter(F.col("size") > SMALL_BUCKET)
-        .join(label, "doc_id", "left").join(of_leader, "leader", "left").join(near_leader, ["doc_id", "leader"], "left")
-        .select("bucket", "doc_id", "shingles", F.coalesce("class", "doc_id").alias("class"), F.coalesce("leader_class", "leader").alias("leader_class"), F.coalesce("near", F.lit(1.0)).alias("near"))
+    large = stored(
+        members.filter(F.col("size") > SMALL_BUCKET).join(near_leader, ["doc_id", "leader"], "left")
+        .select("bucket", "size", "doc_id", "shingles", "leader", F.coalesce("near", F.lit(1.0)).alias("near"),
+                (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30)).alias("turn")),
+        "large-buckets",
     )
-    strays = large.filter(F.col("class") != F.col("leader_class")).select("bucket", *(F.col(c).alias(f"stray_{c}") for c in ("doc_id", "shingles", "class", "near")))
-    rest = stored(
-        large.join(strays, "bucket")
-        .filter((F.col("class") != F.col("stray_class")) & (F.abs(F.col("near") - F.col("stray_near")) <= 1 - similarity + 1e-9))
-        .filter(alike("shingles", "stray_shingles"))
-        .select(*_ordered("doc_id", "stray_doc_id")).distinct(),
-        "remaining-pairs",
-    )
-    if not rest.isEmpty():
-        more = verify_pairs(rest, texts).filter(F.col("similarity") >= similarity).select("a", "b")
-        classes = stored(connected_components(links.union(more)), "classes")
+    largest = large.agg(F.max("size")).first()[0] or 0
+    met, meets = 0, SMALL_BUCKET
+    while met < largest:
+        label = classes.select(F.col("node").alias("doc_id"), F.col("component").alias("class"))
+        of_leader = classes.select(F.col("node").alias("leader"), F.col("component").alias("leader_class"))
+        now = (
+            large.join(label, "doc_id", "left").join(of_leader, "leader", "left")
+            .withColumn("class", F.coalesce("class", "doc_id")).withColumn("leader_class", F.coalesce("leader_class", "leader"))
+        )
+        strays = now.filter(F.col("class") != F.col("leader_class")).select("bucket", *(F.col(c).alias(f"stray_{c}") for c in ("doc_id", "shingles", "class", "near")))
+        turn = F.col("turn") * F.col("size")
+        rest = stored(
+            now.filter((turn >= met) & (turn < meets)).join(strays, "bucket")
+            .filter((F.col("class") != F.col("stray_class")) & (F.abs(F.col("near") - F.col("stray_near")) <= 1 - similarity + 1e-9))
+            .filter(alike("shingles", "stray_shingles"))
+            .select(*_ordered("doc_id", "stray_doc_id")).distinct(),
+            "remaining-pairs",
+        )
+        met, meets = meets, meets * 16
+        if not rest.isEmpty():
+            more = verify_pairs(rest, texts).filter(F.col("similarity") >= similarity).select("a", "b")
+            if not more.isEmpty():
+                links = stored(links.union(more), "links")
+                classes = stored(connected_components(links), "classes")
     smallest = classes.groupBy("component").agg(F.min("node").alias("class_id"))
     named = classes.join(smallest, "component").select(F.col("node").alias("doc_id"), "class_id")
     return (
@@ -213,9 +226,10 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each class the document with the smallest doc_id stays."""
     dropped = stored(near_duplicate_classes(docs).filter("doc_id <> class_id").select("doc_id"), "near-duplicates")
     repeated = stored(docs.filter("doc_id is not null").groupBy("doc_id").count().filter("count > 1").select("doc_id"), "repeated-ids")
-    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(sent_if_small(dropped), "doc_id", "left_anti").select(docs.columns)
     if repeated.isEmpty():
         return kept
+    repeated = sent_if_small(repeated)
     once = kept.join(repeated, "doc_id", "left_anti").select(docs.columns)
     return once.union(kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"]))
 

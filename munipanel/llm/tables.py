@@ -5,11 +5,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from munipanel.session import job_path, table_path
 
 DOCUMENTS = "documents"
 EMBEDDINGS = "embeddings"
+#: Tables of ids up to this many rows (some 100 MB in an executor) are sent to all tasks.
+BROADCAST_ROWS = 2_000_000
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -25,3 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = job_path(df.sparkSession, "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def sent_if_small(df: DataFrame) -> DataFrame:
+    """A stored table of ids, marked for broadcast if it has ``BROADCAST_ROWS`` at most.
+
+    Joined with texts, it then leaves them where they are; a longer table is joined by a shuffle.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
