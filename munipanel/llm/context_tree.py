@@ -82,11 +82,15 @@ def gram_key(depth: int, grams: np.ndarray) -> np.ndarray:
 
 @dataclass
 class ContextTree:
-    """``seen``: log2 probability by (context, byte). ``left``: log2 share of other bytes by context."""
+    """``seen``: log2 probability by (context, byte). ``left``: log2 share of other bytes by context.
+
+    ``unseen`` bytes never occurred; they share what the empty context leaves.
+    """
 
     seen: Table
     left: Table
     depth: int
+    unseen: int
 
     def log2_probabilities(self, grams: np.ndarray) -> np.ndarray:
         """For each run of depth + 1 bytes, packed big-endian, the last byte's log2 probability after the others."""
@@ -102,7 +106,7 @@ class ContextTree:
                 return out
             share = self.left.find(gram_key(depth, own >> np.uint64(8)))
             out[asked] += np.where(np.isnan(share), 0.0, share)
-        out[asked] -= 8.0  # a byte never seen: its part of what the root leaves, as one of 256
+        out[asked] -= np.log2(max(self.unseen, 1))
         return out
 
 
@@ -182,6 +186,7 @@ def fit_context_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree
         Table(np.concatenate(keys or none[0]), np.concatenate(logs or none[1])),
         Table(np.concatenate(left_keys or none[0]), np.concatenate(left_logs or none[1])),
         len(levels) - 1,
+        256 - len(levels[0][0]),
     )
 
 

@@ -98,9 +98,8 @@ def quotas(leaves: DataFrame, budget_share: float, max_epochs: int, targets: dic
         left = F.col("budget") - F.coalesce(F.sum("capacity").over(before), F.lit(0))
         open_weight = F.sum("weight").over(order.rowsBetween(0, Window.unboundedFollowing))
         family = family.withColumn("reached", left / open_weight)
-        family = family.withColumn(
-            "level", F.min_by(F.when(F.col("reached") <= F.col("full_at"), F.col("reached")), F.when(F.col("reached") <= F.col("full_at"), F.col("full_at"))).over(whole)
-        )
+        # Levels worked out beyond the first child that stays open take too much off and are lower.
+        family = family.withColumn("level", F.max(F.when(F.col("reached") <= F.col("full_at"), F.col("reached"))).over(whole))
         quota = F.coalesce(F.least("capacity", F.col("level") * F.col("weight")), F.col("capacity").cast("double"))
         parents = family.select(*keys, "supply", quota.alias("quota"))
     return parents

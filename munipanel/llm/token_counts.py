@@ -35,7 +35,7 @@ from munipanel.llm.words import text_slices
 WORD_START = "▁"
 #: Score of each byte of a character that no piece covers; lower than any piece's.
 BYTE_SCORE = -20.0
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 
 COUNTS = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("n_tokens", T.LongType())])
 

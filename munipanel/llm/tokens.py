@@ -16,7 +16,7 @@ from functools import cache
 from tokenizers import Tokenizer
 
 #: Words kept per worker; beyond it the words not used since the last half are let go.
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 800_000
 
 #: Characters that byte-level vocabularies use for the 256 bytes: printable Latin-1 stands for
 #: itself, the others follow from U+0100 on.
