@@ -179,7 +179,7 @@ def fit_context_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree
                 at = np.searchsorted(levels[depth - 1][0], grams & np.uint64((1 << (8 * depth)) - 1))
                 left /= np.maximum(1 - np.add.reduceat(shorter[at], first), 1e-9)
             left_keys.append(gram_key(depth, context[first]))
-            left_logs.append(np.log2(np.minimum(left, 1.0)))
+            left_logs.append(np.log2(left))
         shorter = p
     none = [np.zeros(0, np.uint64)], [np.zeros(0)]
     return ContextTree(
