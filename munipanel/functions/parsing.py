@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal: optional sign, digits, optionally a point and more digits.
-_PLAIN_DECIMAL = r"^([+-]?[0-9]+)(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"^([+-]?[0-9]+)(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

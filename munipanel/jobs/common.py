@@ -50,11 +50,17 @@ def panel(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-_PANELS: dict[tuple[str, str], DataFrame] = {}
+def source_state(spark: SparkSession, folder: str) -> int:
+    """A number that changes when a file of ``folder`` is added, removed or replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    return hash(tuple(sorted(map(tuple, files.select("path", "length", "modificationTime").collect()))))
+
+
+_PANELS: dict[tuple[str, str], tuple[int, DataFrame]] = {}
 
 
 def panel_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The gold panel, computed once per folder and application and checkpointed.
+    """The gold panel, computed once per application and state of the folder's files, and checkpointed.
 
     Analyses run several passes over the panel (quantile cuts, correlations,
     the grouping itself). A reliable checkpoint in the shared folder means the
@@ -63,7 +69,8 @@ def panel_table(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint files rather than a recomputation from the raw tables.
     """
     key = (spark.sparkContext.applicationId, folder.rstrip("/"))
-    if key not in _PANELS:
+    state = source_state(spark, folder)
+    if key not in _PANELS or _PANELS[key][0] != state:
         shared_root(spark)
-        _PANELS[key] = panel(spark, folder).checkpoint(eager=True)
-    return _PANELS[key]
+        _PANELS[key] = state, panel(spark, folder).checkpoint(eager=True)
+    return _PANELS[key][1]

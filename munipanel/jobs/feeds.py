@@ -47,17 +47,24 @@ def api_records(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
+def _landing(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
+    """Where a stream finds the files of a table: in the table's own folder, or beside other tables."""
+    path = table_path(folder, name)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        return {"landing": folder, "glob": f"{name}.parquet"}
+    return {"landing": path, "glob": "*.parquet"}
+
+
 def api_records_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Pages streamed in fetch order and merged by sitting; resumable from its checkpoint."""
     root = _stream_root(spark, "api_pages", folder)
-    name = f"{common.API_PAGES}.parquet"
     return ingest.api_records_upsert(
         spark,
-        landing=folder,
+        **_landing(spark, folder, common.API_PAGES),
         table=f"{root}/table",
         checkpoint=f"{root}/checkpoint",
         quarantine=f"{root}/quarantine",
-        glob=name,
         schema=spark.read.parquet(table_path(folder, common.API_PAGES)).schema,
     )
 
@@ -107,11 +114,10 @@ def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     root = _stream_root(spark, "forecast", folder)
     return ingest.forecast_stream_ingest(
         spark,
-        landing=folder,
+        **_landing(spark, folder, common.WEATHER),
         table=f"{root}/table",
         checkpoint=f"{root}/checkpoint",
         quarantine=f"{root}/quarantine",
-        glob=f"{common.WEATHER}.parquet",
         schema=spark.read.parquet(table_path(folder, common.WEATHER)).schema,
     )
 

@@ -29,14 +29,15 @@ from munipanel.plans.analyses import latest_snapshot_rows
 from munipanel.session import job_path
 from munipanel.sources.files import parquet_sink
 
-_CACHE: dict[tuple, object] = {}
+_CACHE: dict[tuple, tuple[int, object]] = {}
 
 
 def _cached(spark: SparkSession, folder: str, name: str, build):
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), name)
-    if key not in _CACHE:
-        _CACHE[key] = build()
-    return _CACHE[key]
+    state = common.source_state(spark, folder)
+    if key not in _CACHE or _CACHE[key][0] != state:
+        _CACHE[key] = state, build()
+    return _CACHE[key][1]
 
 
 def _save(model: PipelineModel, path: str) -> None:

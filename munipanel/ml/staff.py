@@ -98,11 +98,13 @@ def attrition_tree(prepared: DataFrame, depth: int = 3, seed: int = SEED) -> Dat
     data = split(prepared, seed).withColumn("label", F.col("abandono").cast("double"))
     train, test = data.filter(F.col("split") == "train"), data.filter(F.col("split") == "test")
     filled = [f"{c}_f" for c in NUMERIC]
+    # The tree needs a bin for every department, and one for those that only the test rows have.
+    bins = max(32, data.select("dept").distinct().count() + 1)
     pipe = Pipeline(stages=[
         Imputer(inputCols=NUMERIC, outputCols=filled, strategy="median"),
         _dept_indexer(),
         _assembler([*filled, "dept_idx"]),
-        DecisionTreeClassifier(maxDepth=depth, seed=seed),
+        DecisionTreeClassifier(maxDepth=depth, seed=seed, maxBins=bins),
     ])
     return _scored(pipe.fit(train), test)
 

@@ -46,19 +46,17 @@ def internet_zone_scores(scores: DataFrame) -> DataFrame:
     )
 
 
-# Housing strata as cleaned (upper-cased by the pivot input) and school areas.
-STRATA = ["ESTRATO 1", "ESTRATO 2", "ESTRATO 3", "ESTRATO 4", "ESTRATO 5", "ESTRATO 6", "SIN ESTRATO"]
 AREAS = ["URBANO", "RURAL"]
 
 
 def stratum_area_scores(scores: DataFrame) -> DataFrame:
     """Mean global score (1 dp) by household housing stratum (rows) and school area (columns).
 
-    Strata are compared upper-cased; rows outside the listed strata and areas
-    are left out. An empty cell is NULL.
+    Strata are compared upper-cased; sittings without one form a row of their own
+    with a NULL stratum. An empty cell is NULL.
     """
     rows = scores.withColumn("stratum", F.upper("FAMI_ESTRATOVIVIENDA")).filter(
-        F.col("stratum").isin(STRATA) & F.col("COLE_AREA_UBICACION").isin(AREAS)
+        F.col("COLE_AREA_UBICACION").isin(AREAS)
     )
     return pivot_mean(rows, ["stratum"], "COLE_AREA_UBICACION", AREAS, "PUNT_GLOBAL", 1)
 

@@ -435,7 +435,6 @@ SELECT CAST(sum(n) AS BIGINT) AS total_rows, count(*) AS distinct_rows,
        CAST(coalesce(sum(n) FILTER (WHERE n > 1), 0) AS BIGINT) AS rows_in_dup_groups
 FROM g"""
 
-_STRATA = ["ESTRATO 1", "ESTRATO 2", "ESTRATO 3", "ESTRATO 4", "ESTRATO 5", "ESTRATO 6", "SIN ESTRATO"]
 
 STRATUM_AREA_SCORES = _with(
     SILVER_SCORES_CTE,
@@ -443,8 +442,7 @@ STRATUM_AREA_SCORES = _with(
        {_rmean("CASE WHEN COLE_AREA_UBICACION = 'URBANO' THEN PUNT_GLOBAL END", 1)} AS URBANO,
        {_rmean("CASE WHEN COLE_AREA_UBICACION = 'RURAL' THEN PUNT_GLOBAL END", 1)} AS RURAL
 FROM silver_scores
-WHERE upper(FAMI_ESTRATOVIVIENDA) IN ({", ".join(f"'{x}'" for x in _STRATA)})
-  AND COLE_AREA_UBICACION IN ('URBANO', 'RURAL')
+WHERE COLE_AREA_UBICACION IN ('URBANO', 'RURAL')
 GROUP BY 1""",
 )
 

@@ -69,7 +69,7 @@ def forecast_stream_ingest(
     checkpoint: str,
     quarantine: str,
     glob: str = "*.parquet",
-    max_files: int | None = 1,
+    max_files: int | None = None,
     schema=None,
 ) -> DataFrame:
     """Streams forecast responses from ``landing`` into the flattened table at ``table``.
@@ -114,7 +114,7 @@ def api_records_upsert(
     checkpoint: str,
     quarantine: str,
     glob: str = "*.parquet",
-    max_files: int | None = 1,
+    max_files: int | None = None,
     schema=None,
 ) -> DataFrame:
     """Streams fetched pages from ``landing`` and merges them by sitting into ``table``.
