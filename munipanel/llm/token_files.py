@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from munipanel.llm import simple8b
-from munipanel.llm.tables import DOCUMENTS, read_table
+from munipanel.llm.tables import DOCUMENTS, read_table, sent_if_small, stored
 from munipanel.llm.tokens import SpacedWordIds, vocabulary_file, word_ids
 from munipanel.session import job_path
 
@@ -105,7 +105,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     parts = sizes.groupBy("part").agg(F.sum("tokens").alias("tokens")).select("part", F.coalesce(before, F.lit(0)).alias("before"))
     return (
         blocks.mapInArrow(decode, DOCUMENT_TOKENS)
-        .join(parts, "part")
+        .join(sent_if_small(stored(parts, "token-parts")), "part")
         .select("doc_id", (F.col("start") + F.col("before")).alias("start"), "n_tokens", "ids")
     )
 
