@@ -2,13 +2,11 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.jobs import common
 from munipanel.plans import feeds as P
-from munipanel.session import job_path, table_path
+from munipanel.session import folder_tag, job_path, table_path
 from munipanel.sources import api_pages, forecasts
 from munipanel.sources.files import parquet_sink
 from munipanel.streaming import ingest
@@ -20,13 +18,12 @@ FORECAST_VIEW = "forecast_steps"
 # Version of the stored stream tables and their progress. Raise it when the
 # parsing or merge rules change, so a deployment starts new state instead of
 # resuming tables built by the old rules.
-STREAM_STATE_VERSION = "v1"
+STREAM_STATE_VERSION = "v2"
 
 
 def _stream_root(spark: SparkSession, name: str, folder: str) -> str:
     """Stream state is kept per landing folder so two sources never share progress."""
-    tag = hashlib.sha1(folder.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    return job_path(spark, "streams", name, STREAM_STATE_VERSION, tag)
+    return job_path(spark, "streams", name, STREAM_STATE_VERSION, folder_tag(folder))
 
 
 # ---------------------------------------------------------------- API pages
@@ -39,8 +36,8 @@ def records(spark: SparkSession, folder: str) -> DataFrame:
 def api_records(spark: SparkSession, folder: str) -> DataFrame:
     """Typed exam records from the fetched pages, written, quarantined and exposed as a view."""
     pages = common.raw(spark, folder, common.API_PAGES)
-    parquet_sink(api_pages.quarantine(pages), job_path(spark, "api", "quarantine"))
-    path = job_path(spark, "api", "records")
+    parquet_sink(api_pages.quarantine(pages), job_path(spark, "api", folder_tag(folder), "quarantine"))
+    path = job_path(spark, "api", folder_tag(folder), "records")
     parquet_sink(api_pages.api_records(pages), path)
     table = spark.read.parquet(path).select(*api_pages.RECORD_COLUMNS)
     table.createOrReplaceTempView(RECORDS_VIEW)

@@ -2,7 +2,7 @@
 
 Each job reads the raw tables of a source folder and writes its layer under
 the session's shared folder (see ``munipanel.session``), replacing the
-previous copy. The returned DataFrame is the table as read back, so a caller
+previous copy made from the same source folder. The returned DataFrame is the table as read back, so a caller
 sees exactly what was written.
 """
 
@@ -16,7 +16,7 @@ from munipanel.operators.profiling import filter_funnel
 from munipanel.plans import silver as S
 from munipanel.plans.explore import per_year_check
 from munipanel.plans.gold import PANEL_COLUMNS
-from munipanel.session import job_path, table_path
+from munipanel.session import folder_tag, job_path, table_path
 from munipanel.sources.files import duplicate_files as files_duplicates
 from munipanel.sources.files import (
     ingest_sources,
@@ -68,7 +68,7 @@ def ingest_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def _ingest(spark: SparkSession, folder: str) -> DataFrame:
     sources = {name: table_path(folder, name) for name in common.REGISTRY_SOURCES}
-    return ingest_sources(spark, sources, job_path(spark, "bronze"), fmt="parquet")
+    return ingest_sources(spark, sources, job_path(spark, "bronze", folder_tag(folder)), fmt="parquet")
 
 
 # ---------------------------------------------------------------- silver
@@ -77,7 +77,7 @@ def _ingest(spark: SparkSession, folder: str) -> DataFrame:
 def silver_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Writes silver exam sittings partitioned by year and returns them as read back."""
     raw = common.raw(spark, folder, common.EXAMS)
-    path = job_path(spark, "silver", common.EXAMS)
+    path = job_path(spark, "silver", folder_tag(folder), common.EXAMS)
     table = _write_and_read_back(spark, S.silver_scores(raw), path, ["ANO"])
     _report(spark, "scores_by_year", per_year_check(table, "PUNT_GLOBAL"))
     return table.select(*S.SCORE_COLUMNS)
@@ -93,7 +93,7 @@ def silver_access(spark: SparkSession, folder: str) -> DataFrame:
     """Writes silver access reports partitioned by year and returns them as read back."""
     typed = S.typed_access(common.raw(spark, folder, common.ACCESS))
     _report(spark, "access_funnel", filter_funnel(typed, S.access_rules()))
-    path = job_path(spark, "silver", common.ACCESS)
+    path = job_path(spark, "silver", folder_tag(folder), common.ACCESS)
     table = _write_and_read_back(spark, S.silver_access(common.raw(spark, folder, common.ACCESS)), path, ["ANO"])
     check = table.groupBy("ANO").agg(
         F.count(F.lit(1)).alias("n"), F.count_distinct("COD_MPIO").alias("n_mpio")
@@ -106,7 +106,7 @@ def silver_welfare(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the welfare profile (one row per municipality) and returns it as read back."""
     raw = common.raw(spark, folder, common.PEOPLE)
     _report(spark, "welfare_funnel", filter_funnel(S.typed_people(raw), S.welfare_rules()))
-    path = job_path(spark, "silver", common.PEOPLE)
+    path = job_path(spark, "silver", folder_tag(folder), common.PEOPLE)
     table = _write_and_read_back(spark, S.silver_welfare(raw), path, None)
     dupes = table.groupBy("COD_MPIO").count().filter(F.col("count") > 1)
     _report(spark, "welfare_repeated_keys", dupes)
@@ -117,7 +117,7 @@ def silver_education(spark: SparkSession, folder: str) -> DataFrame:
     """Writes typed school indicators partitioned by year and returns them as read back."""
     raw = common.raw(spark, folder, common.SCHOOLS)
     _report(spark, "education_funnel", filter_funnel(S.typed_education(raw), S.education_rules()))
-    path = job_path(spark, "silver", common.SCHOOLS)
+    path = job_path(spark, "silver", folder_tag(folder), common.SCHOOLS)
     table = _write_and_read_back(spark, S.silver_education(raw), path, ["ANO"])
     _report(spark, "education_rows", table.agg(F.count(F.lit(1)).alias("n")))
     return table.select(*[c for c in S.EDUCATION_COLUMNS if c in table.columns])
@@ -135,7 +135,7 @@ def education_header_slugs(spark: SparkSession, folder: str) -> DataFrame:
 
 def gold_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the municipality-by-year panel partitioned by year and returns it as read back."""
-    path = job_path(spark, "gold", "panel")
+    path = job_path(spark, "gold", folder_tag(folder), "panel")
     table = _write_and_read_back(spark, common.panel(spark, folder), path, ["ANO"])
     _report(spark, "panel_by_year", table.groupBy("ANO").count())
     return table.select(*PANEL_COLUMNS)

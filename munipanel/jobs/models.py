@@ -205,6 +205,20 @@ def model_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def small_sample_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Municipality-years with too few sittings for a reliable mean, scored by the saved model.
+
+    These panel rows took no part in fitting and are scored as they are, gaps included.
+    """
+    if not _score_models(spark, folder).usable:
+        return _empty(
+            spark, "COD_MPIO string, ANO int, COLE_DEPTO_UBICACION string, n_estudiantes bigint, avg_punt_global double, prediction double"
+        )
+    rows = common.panel_table(spark, folder).filter(~SM.has_reliable_score())
+    scored = _saved_chosen(spark, folder).transform(rows)
+    return scored.select(*SM.ROW_KEYS, "n_estudiantes", "avg_punt_global", "prediction")
+
+
 # ---------------------------------------------------------------- municipal clustering
 
 CLUSTER_FEATURES = [
@@ -337,7 +351,8 @@ def cluster_centroids(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _staff(spark: SparkSession, folder: str) -> DataFrame:
-    return ST.prepare(common.raw(spark, folder, common.STAFF))
+    """The prepared staff table, kept in executors because every fitting step reads it again."""
+    return _cached(spark, folder, "staff", lambda: ST.prepare(common.raw(spark, folder, common.STAFF)).persist())
 
 
 def staff_prepare(spark: SparkSession, folder: str) -> DataFrame:
@@ -366,7 +381,7 @@ def staff_attrition_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def staff_binary_auc(spark: SparkSession, folder: str) -> DataFrame:
     """Exact ROC and PR areas and accuracy of both attrition classifiers on held-out rows."""
-    prepared = _staff(spark, folder).persist()
+    prepared = _staff(spark, folder)
 
     def one(item):
         name, fit = item
@@ -377,7 +392,6 @@ def staff_binary_auc(spark: SparkSession, folder: str) -> DataFrame:
         return (name, roc, pr, acc)
 
     rows = parallel_map(one, [("tree", ST.attrition_tree), ("logistic", ST.attrition_logistic)])
-    prepared.unpersist()
     return spark.createDataFrame(rows, "model string, auc_roc double, auc_pr double, accuracy double")
 
 

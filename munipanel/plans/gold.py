@@ -63,10 +63,10 @@ def _half_up_ratio(num: Column, den: Column, digits: int) -> Column:
     ``den`` is 0.
     """
     scale = 10**digits
-    twice = (num.cast("decimal(38,0)") * F.lit(2 * scale) + den.cast("decimal(38,0)")) / (
-        F.lit(2) * den.cast("decimal(38,0)")
-    )
-    return F.when(den > 0, (F.floor(twice) / F.lit(scale)).cast("double"))
+    base = (F.lit(2) * den).cast("decimal(38,0)")
+    twice = (num.cast("decimal(38,0)") * F.lit(2 * scale) + den.cast("decimal(38,0)")).cast("decimal(38,0)")
+    # Taking the remainder off first leaves a whole quotient, which the division can't round.
+    return F.when(den > 0, (F.floor((twice - twice % base) / base) / F.lit(scale)).cast("double"))
 
 
 SCORE_GROUP = ["COD_MPIO", "ANO", "COLE_DEPTO_UBICACION"]
@@ -91,7 +91,7 @@ def rollup_scores(scores: DataFrame) -> DataFrame:
     hist = scores.groupBy(*SCORE_GROUP, "PUNT_GLOBAL").agg(
         F.count(F.lit(1)).alias("_c"),
         *[F.sum(F.col(src).try_cast("decimal(28,8)")).alias(name) for src, name in subj.items()],
-        *[F.count(src).alias(f"{name}_n") for src, name in subj.items()],
+        *[F.count(F.col(src).try_cast("decimal(28,8)")).alias(f"{name}_n") for src, name in subj.items()],
         F.sum("TIENE_INTERNET_BIN").alias("_int"),
         F.sum("TIENE_COMPUTADOR_BIN").alias("_comp"),
         F.count_if(F.col("COLE_AREA_UBICACION") == "RURAL").alias("_rural"),
@@ -149,9 +149,9 @@ def rollup_access(access: DataFrame) -> DataFrame:
         sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "RESIDENCIAL").alias("_res"),
         sum_where("NUM_ACCESOS", F.col("SEGMENTO") == "CORPORATIVO").alias("_corp"),
         F.sum(F.col("VELOCIDAD_BAJADA").try_cast(dec)).alias("_down"),
-        F.count("VELOCIDAD_BAJADA").alias("_down_n"),
+        F.count(F.col("VELOCIDAD_BAJADA").try_cast(dec)).alias("_down_n"),
         F.sum(F.col("VELOCIDAD_SUBIDA").try_cast(dec)).alias("_up"),
-        F.count("VELOCIDAD_SUBIDA").alias("_up_n"),
+        F.count(F.col("VELOCIDAD_SUBIDA").try_cast(dec)).alias("_up_n"),
     )
 
     def mean(total: str, count: str) -> Column:

@@ -8,6 +8,7 @@ a fresh temporary folder, so single-machine runs work out of the box.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -51,6 +52,11 @@ def job_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([shared_root(spark), "munipanel", *parts])
 
 
+def folder_tag(folder: str) -> str:
+    """A short name for a source folder; what is kept per folder lies under it."""
+    return hashlib.sha1(folder.rstrip("/").encode()).hexdigest()[:12]
+
+
 def table_path(folder: str, name: str) -> str:
     """Path of the parquet table ``name`` inside a folder of source tables."""
     return f"{folder.rstrip('/')}/{name}.parquet"

@@ -36,7 +36,8 @@ RECORD_COLUMNS = [
 
 def _parsed(pages: DataFrame, schema: T.ArrayType = RECORD_SCHEMA) -> Column:
     body = F.col("body")
-    looks_like_array = F.ltrim(body).startswith("[")
+    bare = F.btrim(body, F.lit(" \t\r\n"))
+    looks_like_array = bare.startswith("[") & bare.endswith("]")
     ok = (F.col("http_status") == 200) & body.isNotNull() & looks_like_array
     return F.when(ok, F.from_json(body, schema))
 
@@ -122,19 +123,20 @@ def duplicate_pages(pages: DataFrame) -> DataFrame:
     """Bodies shared by two or more pages, byte for byte; nothing is deleted.
 
     Output: ``body_md5, n_pages, page_ids`` (ascending) and ``body_bytes``.
-    Grouping on the body itself is exact; partial aggregation means each task
-    ships every distinct body once.
+    Bodies are compared by SHA-256 and length, so the shuffle carries digests
+    and never the bodies.
     """
-    bodies = pages.filter(F.col("body").isNotNull()).groupBy("body").agg(
+    digests = pages.filter(F.col("body").isNotNull()).select(
+        "page_id",
+        F.sha2("body", 256).alias("digest"),
+        F.md5("body").alias("body_md5"),
+        F.octet_length("body").cast("bigint").alias("body_bytes"),
+    )
+    bodies = digests.groupBy("digest", "body_md5", "body_bytes").agg(
         F.count(F.lit(1)).alias("n_pages"),
         F.array_sort(F.collect_list("page_id")).alias("page_ids"),
     )
-    return bodies.filter(F.col("n_pages") >= 2).select(
-        F.md5(F.col("body")).alias("body_md5"),
-        "n_pages",
-        "page_ids",
-        F.octet_length("body").cast("bigint").alias("body_bytes"),
-    )
+    return bodies.filter(F.col("n_pages") >= 2).select("body_md5", "n_pages", "page_ids", "body_bytes")
 
 
 def score_revisions(pages: DataFrame) -> DataFrame:

@@ -32,6 +32,8 @@ PAYLOAD_SCHEMA = T.StructType(
 )
 FORECAST_KEYS = ["city", "issued", "ts"]
 FORECAST_COLUMNS = ["city", "issued", "ts", "temp_c", "rh_pct", "wind_ms", "rain_p"]
+# A step's copies are ordered by these columns; the smallest is kept.
+ARRIVAL = ["received_at", "fetch_id", "temp_c", "rh_pct", "wind_ms", "rain_p"]
 
 _WALL_CLOCK = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -83,13 +85,10 @@ def forecast_steps(payloads: DataFrame) -> DataFrame:
 
 
 def first_received(steps: DataFrame) -> DataFrame:
-    """One row per (city, issued, ts): the values of the response received first."""
-    values = ["temp_c", "rh_pct", "wind_ms", "rain_p"]
-    best = F.min(F.struct("received_at", "fetch_id", *values)).alias("best")
-    out = steps.groupBy(*FORECAST_KEYS).agg(best)
-    return out.select(*FORECAST_KEYS, *[F.col(f"best.{v}").alias(v) for v in values])
+    """One row per (city, issued, ts): the response received first, with its time, fetch id and values."""
+    return steps.groupBy(*FORECAST_KEYS).agg(F.min(F.struct(*ARRIVAL)).alias("best")).select(*FORECAST_KEYS, "best.*")
 
 
 def forecast_flatten(payloads: DataFrame) -> DataFrame:
     """Typed three-hourly forecast rows, one per (city, issued, ts)."""
-    return first_received(forecast_steps(payloads))
+    return first_received(forecast_steps(payloads)).select(*FORECAST_COLUMNS)

@@ -8,9 +8,10 @@ replays that batch id and replaces the same folder, so nothing is doubled and
 nothing is skipped. Progress (offsets and commits) lives in the checkpoint
 folder; the stored tables are the union of their batch folders.
 
-* Forecasts: a flattened step is appended only if its (city, issued, ts) is
-  not stored yet, so the first response received wins and late arrivals are
-  still added (no watermark, no lateness bound).
+* Forecasts: a flattened step is appended unless its (city, issued, ts) is
+  stored from a response received no later. A response that was received first
+  but landed late is appended too, and the table is read as the first received
+  copy of each step (no watermark, no lateness bound).
 * API pages: each batch stores its best copy per sitting; the table is read
   as the newest copy per sitting over all batches (merge on read), so a batch
   costs a write of its own size, never a rewrite of the table.
@@ -81,7 +82,7 @@ def forecast_stream_ingest(
         schema = spark.read.parquet(landing).schema
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = forecasts.forecast_flatten(batch).withColumn(DAY, F.to_date("issued"))
+        fresh = forecasts.first_received(forecasts.forecast_steps(batch)).withColumn(DAY, F.to_date("issued"))
         forecasts.quarantine(batch).write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
         stored_schema = T.StructType(
             [*fresh.schema.fields, T.StructField(BATCH, T.LongType())]
@@ -95,13 +96,14 @@ def forecast_stream_ingest(
             touched = F.col(DAY).isin([d for d in days if d is not None])
             if None in days:
                 touched = touched | F.col(DAY).isNull()
-            earlier = stored.filter(touched & (F.col(BATCH) != batch_id)).select(*forecasts.FORECAST_KEYS)
-            cond = [fresh[k].eqNullSafe(earlier[k]) for k in forecasts.FORECAST_KEYS]
-            fresh = fresh.join(earlier, cond, "left_anti")
+            earlier = stored.filter(touched & (F.col(BATCH) != batch_id))
+            same_step = [fresh[k].eqNullSafe(earlier[k]) for k in forecasts.FORECAST_KEYS]
+            not_later = F.struct(*[earlier[c] for c in forecasts.ARRIVAL]) <= F.struct(*[fresh[c] for c in forecasts.ARRIVAL])
+            fresh = fresh.join(earlier, [*same_step, not_later], "left_anti")
         fresh.write.mode("overwrite").partitionBy(DAY).parquet(_batch_dir(table, batch_id))
 
     _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint)
-    return spark.read.parquet(table).select(*forecasts.FORECAST_COLUMNS)
+    return forecasts.first_received(spark.read.parquet(table)).select(*forecasts.FORECAST_COLUMNS)
 
 
 # ---------------------------------------------------------------- API pages

@@ -107,3 +107,19 @@ def test_student_sample_split_shares(spark, small):
 
 def test_mlp_weight_count():
     assert n_weights([76, 32, 3]) == 77 * 32 + 33 * 3
+
+
+def test_saved_model_scores_rows_with_gaps(spark, small):
+    sm = models._score_models(spark, small)
+    gaps = sm.test_rows().withColumns({c: F.lit(None).cast("double") for c in sm.report.kept})
+    filled = sm.test_rows().withColumns({c: F.lit(sm.report.medians[c]).cast("double") for c in sm.report.kept})
+    saved = models._saved_chosen(spark, small)
+    got, want = ([r[0] for r in saved.transform(x).select("prediction").collect()] for x in (gaps, filled))
+    assert got and got == want and not any(map(math.isnan, got))
+
+
+def test_small_samples_are_scored_by_the_saved_model(spark, small):
+    rows = models.small_sample_scores(spark, small).collect()
+    panel = common.panel_table(spark, small)
+    assert len(rows) == panel.count() - SM.model_rows(panel).count()
+    assert not any(math.isnan(r["prediction"]) for r in rows)

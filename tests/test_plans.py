@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from munipanel.jobs import common, feeds, questions
+from munipanel.jobs import common, feeds, layers, questions
 from munipanel.plans.analyses import internet_quartile_profile
+from munipanel.plans.gold import _half_up_ratio, rollup_access
 from munipanel.plans.silver import silver_scores
 
 
@@ -51,3 +53,25 @@ def test_panel_rollups_use_hash_aggregation_only(spark, small):
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
     # The municipal-grain sides are measured small at run time and broadcast.
     assert plan.count("BroadcastHashJoin") == 3 and "SortMergeJoin" not in plan
+
+
+def test_means_of_huge_groups_are_exact(spark):
+    row = spark.sql("SELECT 250000125L AS s, 2000001L AS n").select(_half_up_ratio(F.col("s"), F.col("n"), 2)).first()
+    assert row[0] == 125.0
+
+
+def test_a_speed_that_is_no_number_is_left_out_of_the_mean(spark):
+    reports = spark.sql("""
+        SELECT '05001' AS COD_MPIO, 2020 AS ANO, 'P' AS PROVEEDOR, 'FIBRA' AS TECNOLOGIA, 'RESIDENCIAL' AS SEGMENTO,
+               1L AS NUM_ACCESOS, v AS VELOCIDAD_BAJADA, v AS VELOCIDAD_SUBIDA
+        FROM VALUES (double('NaN')), (10.0D) AS t(v)""")
+    assert rollup_access(reports).first()["avg_velocidad_bajada"] == 10.0
+
+
+def test_a_layer_of_another_folder_leaves_the_first_readable(spark, small, tmp_path):
+    first = layers.silver_education(spark, small)
+    n = first.count()
+    other = str(tmp_path)
+    spark.read.parquet(f"{small}/school_indicators.parquet").limit(5).write.parquet(f"{other}/school_indicators.parquet")
+    layers.silver_education(spark, other)
+    assert first.count() == n

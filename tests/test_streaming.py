@@ -92,3 +92,36 @@ def test_quarantine_keeps_unusable_pages(spark):
     assert bad == {2: "http_429", 3: "unparseable"}
     recs = api_pages.api_records(df).collect()
     assert [(r["estu_consecutivo"], r["ANO"], r["punt_global"]) for r in recs] == [("SB1", 2019, 250)]
+
+
+def test_first_received_forecast_wins_when_it_lands_last(spark, small):
+    src = os.path.join(small, "weather_payloads.parquet")
+    schema = spark.read.parquet(src).schema
+    folder, parts = land_in_parts(src, "received_at", 3)
+    root = tempfile.mkdtemp(prefix="late-forecast-")
+    for i, path in enumerate(reversed(parts)):
+        arrive(path, folder, 3_000_000 + 10 * i)
+        got = run_forecast(spark, folder, root, schema).collect()
+    assert_same_rows(got, forecasts.forecast_flatten(spark.read.parquet(src)).collect())
+
+
+def test_late_forecast_replaces_a_later_one(spark):
+    # Made-up responses for the test: the one received first lands in the second run.
+    def response(fetch_id, received, temp):
+        step = f'{{"at": "2026-01-01 03:00:00", "temp_c": {temp}, "rh_pct": 50, "wind_ms": 1.0, "rain_p": 0.0}}'
+        payload = f'{{"place": "X", "issued": "2026-01-01 00:00:00", "steps": [{step}]}}'
+        return spark.sql(f"SELECT {fetch_id}L AS fetch_id, timestamp'{received}' AS received_at, '{payload}' AS payload")
+
+    folder, root = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="late-forecast-")
+    for row, temp in ((response(2, "2026-01-02", 20.0), 20.0), (response(1, "2026-01-01", 10.0), 10.0)):
+        row.write.mode("append").parquet(folder)
+        assert [r["temp_c"] for r in run_forecast(spark, folder, root, row.schema).collect()] == [temp]
+
+
+def test_text_after_the_closing_bracket_spoils_a_page(spark):
+    # Made-up pages for the test.
+    good = '[{"estu_consecutivo": "a", "periodo": "20191", "punt_global": "250"}]'
+    df = spark.createDataFrame([(1, 200, good + " trailing"), (2, 200, "\n" + good + " \n")], "page_id long, http_status int, body string")
+    df = df.selectExpr("*", "timestamp'2026-02-01' AS fetched_at")
+    assert [r["page_id"] for r in api_pages.quarantine(df).collect()] == [1]
+    assert api_pages.api_records(df).count() == 1
