@@ -14,7 +14,9 @@ representative is compared with the bucket's leader, and small buckets compare
 all pairs; a pair is linked if the exact Jaccard similarity of the shingle sets
 is at least ``SIMILARITY``. Large buckets are then completed: by the triangle
 inequality of the Jaccard distance, a text outside the leader's class can only
-be linked with members about as far from the leader, and only those are compared.
+be linked with members about as far from the leader. Linked texts also share most
+shingles, so a text with many shingles that no other text has can't be linked at
+all. Only the pairs that both bounds leave open are compared, so no link is lost.
 
 Defined results: a document without words is a class of its own; one with fewer
 than five words is a single shingle; rows that repeat a doc_id count as one
@@ -128,10 +130,28 @@ def _similarities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch([batch.column("a"), batch.column("b"), pa.array(found, pa.float64())], ["a", "b", "similarity"])
 
 
+def shingle_sets(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """``(id, shingles)`` of the texts whose id is in ``ids``, a stored table."""
+    return texts.join(sent_if_small(ids), "id", "left_semi").select("id", shingle_set("text").alias("shingles"))
+
+
+def _each_shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, shingles in zip(batch.column("id"), batch.column("shingles"), strict=True):
+            found = np.frombuffer(shingles.as_buffer(), "<i4")
+            yield pa.record_batch([pa.repeat(doc_id, len(found)), pa.array(found)], ["id", "shingle"])
+
+
+def own_shingles(sets: DataFrame) -> DataFrame:
+    """``(id, own)``: how many shingles of a set occur in no other one of ``sets(id, shingles)``; sets without any are left out."""
+    holders = sets.mapInArrow(_each_shingle, "id long, shingle int").groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+    return holders.filter("n = 1").groupBy("id").agg(F.count("*").alias("own"))
+
+
 def verify_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """``pairs(a, b)`` with the exact Jaccard similarity of their shingle sets; ``texts`` has id and text."""
     asked = stored(pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct(), "compared-ids")
-    sets = stored(texts.join(sent_if_small(asked), "id", "left_semi").select("id", shingle_set("text").alias("shingles")), "shingle-sets")
+    sets = stored(shingle_sets(texts, asked), "shingle-sets")
     of_a, of_b = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"set_{x}")) for x in "ab")
     return stored(
         pairs.join(of_b, "b").join(of_a, "a").mapInArrow(_similarities, "a long, b long, similarity double"), "similarities"
@@ -180,12 +200,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     links = checked.filter(F.col("similarity") >= similarity).select("a", "b").union(copies)
     classes = stored(connected_components(links), "classes")
 
-    # Large buckets: texts outside their leader's class against the members that the leader can't rule out.
+    # Large buckets: texts outside their leader's class against the members that the bounds can't rule out.
     # One link is enough to join them, so they first meet a few members and only the rest meets more.
+    crowded = members.filter(F.col("size") > SMALL_BUCKET)
     near_leader = checked.select("a", "b", "similarity").union(checked.select("b", "a", "similarity")).toDF("doc_id", "leader", "near")
+    own = own_shingles(shingle_sets(texts, stored(crowded.select(F.col("doc_id").alias("id")).distinct(), "crowded-ids")))
+    # Different texts under one doc_id count their own shingles together, so the bound leaves them out.
+    several = wordy.groupBy("doc_id").count().filter("count > 1")
+    own = own.withColumnRenamed("id", "doc_id").join(several, "doc_id", "left_anti")
     large = stored(
-        members.filter(F.col("size") > SMALL_BUCKET).join(near_leader, ["doc_id", "leader"], "left")
-        .select("bucket", "size", "doc_id", "shingles", "leader", F.coalesce("near", F.lit(1.0)).alias("near"),
+        crowded.join(near_leader, ["doc_id", "leader"], "left").join(own, "doc_id", "left").join(firsts.select("doc_id", "bands"), "doc_id")
+        .select("bucket", "size", "doc_id", "shingles", "leader", "bands", F.coalesce("near", F.lit(1.0)).alias("near"),
+                (F.col("shingles") - F.coalesce("own", F.lit(0))).alias("common"),
                 (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30)).alias("turn")),
         "large-buckets",
     )
@@ -198,12 +224,18 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             large.join(label, "doc_id", "left").join(of_leader, "leader", "left")
             .withColumn("class", F.coalesce("class", "doc_id")).withColumn("leader_class", F.coalesce("leader_class", "leader"))
         )
-        strays = now.filter(F.col("class") != F.col("leader_class")).select("bucket", *(F.col(c).alias(f"stray_{c}") for c in ("doc_id", "shingles", "class", "near")))
+        strays = (
+            now.filter((F.col("class") != F.col("leader_class")) & (F.col("common") >= similarity * F.col("shingles") - 1e-9))
+            .select("bucket", *(F.col(c).alias(f"stray_{c}") for c in ("doc_id", "shingles", "class", "near", "common", "bands")))
+        )
         turn = F.col("turn") * F.col("size")
         rest = stored(
             now.filter((turn >= met) & (turn < meets)).join(strays, "bucket")
             .filter((F.col("class") != F.col("stray_class")) & (F.abs(F.col("near") - F.col("stray_near")) <= 1 - similarity + 1e-9))
             .filter(alike("shingles", "stray_shingles"))
+            .filter(F.least("common", "stray_common") >= similarity / (1 + similarity) * (F.col("shingles") + F.col("stray_shingles")) - 1e-9)
+            # A pair that shares several buckets meets in one of them.
+            .filter(F.array_min(F.array_intersect("bands", "stray_bands")) == F.col("bucket"))
             .select(*_ordered("doc_id", "stray_doc_id")).distinct(),
             "remaining-pairs",
         )

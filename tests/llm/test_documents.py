@@ -52,6 +52,22 @@ def test_quality_of_odd_and_no_rows(table, odd_rows):
     assert quality.quality_report(table([])).count() == 0
 
 
+def linked_classes(docs):
+    """Brute force: texts with a similarity of 0.8 or more share a class, named by its smallest id."""
+    own = {i: i for i in docs}
+    sets = {i: shingles(t) for i, t in docs.items()}
+
+    def root(i):
+        return i if own[i] == i else root(own[i])
+
+    for a, x in sets.items():
+        for b, y in sets.items():
+            if a < b and len(x & y) / len(x | y) >= 0.8:
+                low, high = sorted((root(a), root(b)))
+                own[high] = low
+    return {i: root(i) for i in docs}
+
+
 def test_near_duplicates_equal_brute_force(table):
     r = random.Random(4)
     docs = {}
@@ -60,19 +76,26 @@ def test_near_duplicates_equal_brute_force(table):
         for _ in range(r.choice([0, 0, 1, 2, 4, 6])):
             words[r.randrange(150)] = "changed"
         docs[i] = " ".join(words)
-    own = {i: i for i in docs}
+    got = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(table(docs.items())).collect()}
+    assert got == linked_classes(docs)
 
-    def root(i):
-        return i if own[i] == i else root(own[i])
 
-    for a in docs:
-        for b in docs:
-            x, y = shingles(docs[a]), shingles(docs[b])
-            if a < b and len(x & y) / len(x | y) >= 0.8:
-                low, high = sorted((root(a), root(b)))
-                own[high] = low
+def test_edited_copies_of_one_text_lose_no_link(table):
+    """Many copies around the similarity limit: some link only with each other, some with none."""
+    r = random.Random(9)
+    docs = {}
+    for i in range(240):
+        words = sentence_words(1, 150)
+        if i % 6 == 0:  # a few versions that differ from the rest and have copies of their own
+            for k in range(0, 60, 12):
+                words[k + i % 5] = f"version{i % 5}"
+        for _ in range(r.randrange(8)):
+            words[r.randrange(150)] = r.choice(["changed", f"own{i}"])
+        docs[i] = " ".join(words)
+    expected = linked_classes(docs)
+    assert 5 < len(set(expected.values())) < 200
     got = {x.doc_id: x.class_id for x in near_duplicates.near_duplicate_classes(table(docs.items())).collect()}
-    assert got == {i: root(i) for i in docs}
+    assert got == expected
 
 
 def test_near_duplicates_of_odd_rows(table, odd_rows):
