@@ -16,7 +16,9 @@ is at least ``SIMILARITY``. Large buckets are then completed: by the triangle
 inequality of the Jaccard distance, a text outside the leader's class can only
 be linked with members about as far from the leader. Linked texts also share most
 shingles, so a text with many shingles that no other text has can't be linked at
-all. Only the pairs that both bounds leave open are compared, so no link is lost.
+all. A bitmap of the parities of hashed shingles differs in at most as many bits as two
+sets differ in shingles. Only the pairs that all three bounds leave open are compared,
+so no link is lost.
 
 Defined results: a document without words is a class of its own; one with fewer
 than five words is a single shingle; rows that repeat a doc_id count as one
@@ -42,13 +44,16 @@ BANDS, BAND_REGISTERS = 20, 5
 REGISTERS = BANDS * BAND_REGISTERS
 #: Buckets up to this many representatives compare all their pairs.
 SMALL_BUCKET = 16
+#: 64-bit words of a text's parity bitmap; it tells texts apart that differ in up to about as many shingles as it has bits.
+PARITY_WORDS = 16
 
 SKETCH = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("words", "copy_a", "copy_b", "shingles")]
-    + [T.StructField("bands", T.ArrayType(T.LongType()))]
+    + [T.StructField(n, T.ArrayType(T.LongType())) for n in ("bands", "parity")]
 )
 _SKETCH = pa.struct(
-    [("words", pa.int64()), ("copy_a", pa.int64()), ("copy_b", pa.int64()), ("shingles", pa.int64()), ("bands", pa.list_(pa.int64()))]
+    [("words", pa.int64()), ("copy_a", pa.int64()), ("copy_b", pa.int64()), ("shingles", pa.int64()), ("bands", pa.list_(pa.int64())),
+     ("parity", pa.list_(pa.int64()))]
 )
 
 
@@ -75,6 +80,14 @@ def prob_minhash(shingles: np.ndarray, weights: np.ndarray, of: np.ndarray, n: i
     return held.reshape(n, registers)
 
 
+def parities(shingles: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
+    """``n`` bitmaps, one a row: a bit is set if an odd number of the set's shingles hash to it."""
+    bits = np.zeros(n * PARITY_WORDS, np.uint64)
+    at = of * PARITY_WORDS + ((shingles >> np.uint64(38)) % np.uint64(PARITY_WORDS)).astype(np.int64)
+    np.bitwise_xor.at(bits, at, np.uint64(1) << ((shingles >> np.uint64(32)) & np.uint64(63)))
+    return bits.reshape(n, PARITY_WORDS)
+
+
 def _sketch_texts(texts: pa.Array) -> pa.StructArray:
     words = find_words(texts)
     hashes, first = words.shingles()
@@ -97,7 +110,9 @@ def _sketch_texts(texts: pa.Array) -> pa.StructArray:
     offsets = np.concatenate([[0], np.cumsum(some * BANDS)]).astype(np.int32)
     return pa.StructArray.from_arrays(
         [pa.array(words.counts), pa.array(copies[0]), pa.array(copies[1]), pa.array(sizes),
-         pa.ListArray.from_arrays(offsets, pa.array(band[some].ravel().view(np.int64)))],
+         pa.ListArray.from_arrays(offsets, pa.array(band[some].ravel().view(np.int64))),
+         pa.ListArray.from_arrays(np.arange(len(texts) + 1, dtype=np.int32) * PARITY_WORDS,
+                                  pa.array(parities(distinct, of, len(texts)).ravel().view(np.int64)))],
         fields=list(_SKETCH),
     )
 
@@ -171,7 +186,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     # Repeated doc_ids and texts with the same words fold into one representative.
     copy = ["copy_a", "copy_b"]
     wordy = sketches.filter("words > 0")
-    firsts = stored(wordy.groupBy(*copy).agg(F.min_by(F.struct("doc_id", "shingles", "bands"), "doc_id").alias("r")).select(*copy, "r.*"), "representatives")
+    firsts = stored(wordy.groupBy(*copy).agg(F.min_by(F.struct("doc_id", "shingles", "bands", "parity"), "doc_id").alias("r")).select(*copy, "r.*"), "representatives")
     in_bucket = stored(firsts.select("doc_id", "shingles", F.explode("bands").alias("bucket")), "buckets")
     leaders = (
         in_bucket.groupBy("bucket")
@@ -209,12 +224,13 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     several = wordy.groupBy("doc_id").count().filter("count > 1")
     own = own.withColumnRenamed("id", "doc_id").join(several, "doc_id", "left_anti")
     large = stored(
-        crowded.join(near_leader, ["doc_id", "leader"], "left").join(own, "doc_id", "left").join(firsts.select("doc_id", "bands"), "doc_id")
-        .select("bucket", "size", "doc_id", "shingles", "leader", "bands", F.coalesce("near", F.lit(1.0)).alias("near"),
+        crowded.join(near_leader, ["doc_id", "leader"], "left").join(own, "doc_id", "left").join(firsts.select("doc_id", "bands", "parity"), "doc_id")
+        .select("bucket", "size", "doc_id", "shingles", "leader", "bands", "parity", F.coalesce("near", F.lit(1.0)).alias("near"),
                 (F.col("shingles") - F.coalesce("own", F.lit(0))).alias("common"),
                 (F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 30)) / (1 << 30)).alias("turn")),
         "large-buckets",
     )
+    differing = sum(F.bit_count(F.col("parity")[k].bitwiseXOR(F.col("stray_parity")[k])) for k in range(PARITY_WORDS))
     largest = large.agg(F.max("size")).first()[0] or 0
     met, meets = 0, SMALL_BUCKET
     while met < largest:
@@ -226,7 +242,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
         )
         strays = (
             now.filter((F.col("class") != F.col("leader_class")) & (F.col("common") >= similarity * F.col("shingles") - 1e-9))
-            .select("bucket", *(F.col(c).alias(f"stray_{c}") for c in ("doc_id", "shingles", "class", "near", "common", "bands")))
+            .select("bucket", *(F.col(c).alias(f"stray_{c}") for c in ("doc_id", "shingles", "class", "near", "common", "bands", "parity")))
         )
         turn = F.col("turn") * F.col("size")
         rest = stored(
@@ -234,6 +250,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
             .filter((F.col("class") != F.col("stray_class")) & (F.abs(F.col("near") - F.col("stray_near")) <= 1 - similarity + 1e-9))
             .filter(alike("shingles", "stray_shingles"))
             .filter(F.least("common", "stray_common") >= similarity / (1 + similarity) * (F.col("shingles") + F.col("stray_shingles")) - 1e-9)
+            .filter(differing <= (1 - similarity) / (1 + similarity) * (F.col("shingles") + F.col("stray_shingles")) + 1e-9)
             # A pair that shares several buckets meets in one of them.
             .filter(F.array_min(F.array_intersect("bands", "stray_bands")) == F.col("bucket"))
             .select(*_ordered("doc_id", "stray_doc_id")).distinct(),
