@@ -52,9 +52,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
 
 
 def partitioned_sink(df: DataFrame, path: str, by: Sequence[str]) -> None:
-    """Replaces the whole table at ``path`` with snappy Parquet partitioned by ``by``."""
+    """Replaces the whole table at ``path`` with snappy Parquet partitioned by ``by``.
+
+    Rows are gathered by partition first, so a partition gets few files; adaptive
+    execution splits a partition that is large.
+    """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", *by).write.mode("overwrite")
         .option("compression", "snappy")
         .option("partitionOverwriteMode", "static")
         .partitionBy(*by)

@@ -15,6 +15,7 @@ from munipanel.operators.profiling import (
 )
 from munipanel.operators.quantiles import quantile_cuts, with_quantile_bucket
 from munipanel.operators.relational import top_k_per_group
+from munipanel.sources.files import partitioned_sink
 
 # Published band confusion counts (rows: actual ALTO, BAJO, MEDIO; columns: predicted).
 GOLDEN = {
@@ -121,3 +122,10 @@ def test_top_k_per_group_matches_a_full_sort_with_a_hot_group(spark):
     order = [F.col("v").desc(), F.col("key")]
     got = {(r["g"], r["rank"]): r["v"] for r in top_k_per_group(df, "g", order, 3).collect()}
     assert got == {("hot", 1): 899, ("hot", 2): 898, ("hot", 3): 897, ("cold", 1): 4, ("cold", 2): 3, ("cold", 3): 2}
+
+
+def test_partitioned_sink_writes_few_files(spark, tmp_path):
+    rows = spark.range(0, 9600, 1, 12).select("id", (F.col("id") % 8 + 2015).cast("int").alias("ANO"))
+    partitioned_sink(rows, str(tmp_path / "t"), ["ANO"])
+    assert len(list((tmp_path / "t").glob("ANO=*/*.parquet"))) == 8
+    assert spark.read.parquet(str(tmp_path / "t")).count() == 9600
