@@ -6,9 +6,11 @@ the minimum covariance determinant estimates the centre and spread of the
 central three quarters of its texts; a text whose Mahalanobis distance from
 that centre is too large is rejected.
 
-The estimate covers all texts that pass the base rules. They are first counted
+The estimate covers all texts that pass the base rules. They are first summed up
 on a fixed grid of at most ``GRID`` cells per group, so a source that holds most
-of the corpus costs one group no more memory than a small one.
+of the corpus costs one group no more memory than a small one. The grid covers every
+possible value, as a word of a language written without spaces is a whole clause, and each
+cell stands for the mean of its texts.
 
 Defined results: a NULL or empty text has no words and fails the base rules;
 repeated rows are judged alike; NULL languages or sources form groups of their
@@ -44,13 +46,13 @@ MAX_DISTANCE2 = 23.5
 #: Per statistic: lowest and highest grid value, grid steps, and the least standard deviation
 #: assumed, which keeps texts acceptable where nearly all of a group share one value.
 AXES = {
-    "word_length": (math.log(2), math.log(16), 64, 0.10),
+    "word_length": (0.0, math.log(2**31), 660, 0.10),
     "symbols": (0.0, 1.0, 32, 0.06),
     "repeated_lines": (0.0, 1.0, 16, 0.12),
     "repeated_words": (0.0, 1.0, 16, 0.12),
 }
 GRID = math.prod(steps for _, _, steps, _ in AXES.values())
-_LOW, _HIGH, _STEPS, _LEAST = (np.array(x, float) for x in zip(*AXES.values(), strict=True))
+_LEAST = np.array([least for _, _, _, least in AXES.values()])
 
 STATISTICS = T.StructType(
     [T.StructField(n, T.LongType()) for n in ("n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_repeat_words")]
@@ -155,8 +157,8 @@ def robust_estimate(points: np.ndarray, weights: np.ndarray, starts: int = 20, s
 
 
 def _fit_group(cells: pd.DataFrame) -> pd.DataFrame:
-    points = _LOW + np.stack(cells["cell"].to_list()) * (_HIGH - _LOW) / _STEPS
-    centre, spread = robust_estimate(points, cells["n"].to_numpy(float))
+    n = cells["n"].to_numpy(float)
+    centre, spread = robust_estimate(cells[list(AXES)].to_numpy(float) / n[:, None], n)
     first = cells.iloc[0]
     return pd.DataFrame(
         {"level": [first["level"]], "lang": [first["lang"]], "source": [first["source"]],
@@ -169,14 +171,12 @@ def fit_outlier_model(measured: DataFrame) -> DataFrame:
 
     ``measured`` has the columns lang, source and statistics.
     """
-    steps = [
-        F.least(F.greatest(F.round((x - low) * (n / (high - low))), F.lit(0.0)), F.lit(float(n))).cast("int")
-        for x, (low, high, n, _) in zip(_axes(F.col("statistics")), AXES.values(), strict=True)
-    ]
+    values = _axes(F.col("statistics"))
+    steps = [F.round((x - low) * (n / (high - low))).cast("int") for x, (low, high, n, _) in zip(values, AXES.values(), strict=True)]
     cells = stored(
         measured.filter(~base_failed(F.col("statistics")))
         .groupBy("lang", "source", F.array(*steps).alias("cell"))
-        .agg(F.count("*").alias("n")),
+        .agg(F.count("*").alias("n"), *(F.sum(x).alias(name) for name, x in zip(AXES, values, strict=True))),
         "quality-cells",
     )
     levels = F.explode(
@@ -186,7 +186,8 @@ def fit_outlier_model(measured: DataFrame) -> DataFrame:
             F.struct(F.lit(2).alias("level"), F.lit(None).cast("string").alias("lang"), F.lit(None).cast("string").alias("source")),
         )
     ).alias("of")
-    by_level = cells.select(levels, "cell", "n").groupBy("of", "cell").agg(F.sum("n").alias("n")).select("of.*", "cell", "n")
+    sums = ["n", *AXES]
+    by_level = cells.select(levels, "cell", *sums).groupBy("of", "cell").agg(*(F.sum(x).alias(x) for x in sums)).select("of.*", *sums)
     key = ["level", "lang", "source"]
     large = by_level.groupBy(*key).agg(F.sum("n").alias("texts")).filter(F.col("texts") >= MIN_GROUP).drop("texts")
     same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in key]

@@ -45,6 +45,17 @@ def test_quality_rejects_symbol_noise_and_keeps_plain_text(table):
     assert kept == {i for i, _ in plain}
 
 
+def test_quality_keeps_texts_written_without_spaces(table):
+    # Made-up clauses of 12 to 50 characters between spaces.
+    def text(i):
+        letters = "".join(sentence_words(i, 2000))
+        size = round(12 * 1.0072**i)
+        return " ".join(letters[k * size : (k + 1) * size] for k in range(60))
+
+    docs = [(i, text(i)) for i in range(200)]
+    assert {r.doc_id for r in quality.keep_good_documents(table(docs, lang="zz")).collect()} == set(range(200))
+
+
 def test_quality_of_odd_and_no_rows(table, odd_rows):
     report = quality.quality_report(table(odd_rows)).collect()
     assert len(report) == len(odd_rows)
