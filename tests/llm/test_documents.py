@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -149,6 +150,14 @@ def test_repeated_passages_are_found_and_cut(table):
     assert all(left[i] == docs[i] for i in docs if i % 3)
 
 
+def test_a_passage_is_found_though_its_opening_line_stands_above_it_too():
+    passage = sentence_words(99, 60)
+    first = sentence_words(1, 80) + passage[:6] + sentence_words(2, 20) + passage + sentence_words(3, 40)
+    docs = [(1, " ".join(first)), (2, " ".join(sentence_words(4, 70) + passage + sentence_words(5, 30)))]
+    own, other = (np.frombuffer(x, "<u4") for x in passages.shingle_sequence.func(pa.array([docs[1][1], docs[0][1]])).to_pylist())
+    assert passages.shared_passages(own, other, [(60, 135, 75, 170)]) == [(70, 130, 106, 1.0)]
+
+
 def test_passages_of_odd_rows(table, odd_rows):
     docs = table(odd_rows)
     assert passages.repeated_passages(docs).count() == 0
