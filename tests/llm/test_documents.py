@@ -158,6 +158,17 @@ def test_a_passage_is_found_though_its_opening_line_stands_above_it_too():
     assert passages.shared_passages(own, other, [(60, 135, 75, 170)]) == [(70, 130, 106, 1.0)]
 
 
+def test_a_passage_is_found_though_an_earlier_document_holds_part_of_it(table):
+    docs = {}
+    for i in range(0, 60, 3):
+        passage = sentence_words(1000 + i, 60)
+        docs[i] = " ".join(sentence_words(i, 40) + passage[8:53] + sentence_words(100 + i, 40))
+        docs[i + 1] = " ".join(sentence_words(200 + i, 40) + passage + sentence_words(300 + i, 40))
+        docs[i + 2] = " ".join(sentence_words(400 + i, 40) + passage + sentence_words(500 + i, 40))
+    found = passages.repeated_passages(table(docs.items())).collect()
+    assert {(x.doc_id, x.first_doc_id) for x in found} == {(i + 2, i + 1) for i in range(0, 60, 3)}
+
+
 def test_passages_of_odd_rows(table, odd_rows):
     docs = table(odd_rows)
     assert passages.repeated_passages(docs).count() == 0
