@@ -160,3 +160,17 @@ def equal_width_histogram(df: DataFrame, col: str, bins: int = 50) -> DataFrame:
         F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
         F.col("s.mean").alias("mean"),
     ).orderBy("bin")
+
+
+def rows_not_shared(left: DataFrame, right: DataFrame) -> DataFrame:
+    """How many rows the two tables do not share, repeats counted, in a column ``differing``.
+
+    Both are compared over the columns of ``left`` as text, NULL and empty text being equal. Rows
+    meet by 128 bits of hashes of all their values, so only these are shuffled, and equal rows
+    are counted before that.
+    """
+    values = [F.coalesce(F.col(f"`{c}`").cast("string"), F.lit("")) for c in left.columns]
+    keys = [F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)]
+    both = left.select(*keys, F.lit(1).alias("n")).union(right.select(*keys, F.lit(-1).alias("n")))
+    surplus = both.groupBy("h1", "h2").agg(F.abs(F.sum("n")).alias("n"))
+    return surplus.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("differing"))

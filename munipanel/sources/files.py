@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from munipanel.parallel import parallel_map
+from munipanel.sources.csv_ranges import multiline_csv
 
 
 def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """All-text CSV scan with a header and ``"`` as quote and escape.
 
     ``multiline=True`` keeps a quoted field with newlines as one value, at the
-    price of one task per file; pass ``False`` for exports known to be
-    single-line so large files split across tasks.
+    price of one task per file (``multiline_csv`` reads such a file with many); pass
+    ``False`` for exports known to be single-line so large files split across tasks.
     """
     return (
         spark.read.option("header", True)
@@ -126,14 +127,17 @@ def ingest_sources(
 ) -> DataFrame:
     """Copies raw sources unchanged into ``bronze_root/<name>`` and audits each copy.
 
-    ``sources`` maps a source name to its path (CSV read as all-text with
-    ``csv_scan``, or Parquet). Returns one row per source: ``source,
+    ``sources`` maps a source name to its path (CSV read as all-text by many
+    tasks per file, or Parquet). Returns one row per source: ``source,
     rows_written, columns, n_files, source_mb, target_mb, seconds``, counted
     on the copy as written. Copies run side by side.
     """
     def one(item: tuple[str, str]) -> tuple:
         name, src = item
-        raw = csv_scan(spark, src, multiline) if fmt == "csv" else spark.read.parquet(src)
+        if fmt == "csv":
+            raw = multiline_csv(spark, src) if multiline else csv_scan(spark, src, multiline=False)
+        else:
+            raw = spark.read.parquet(src)
         dst = f"{bronze_root.rstrip('/')}/{name}"
         seconds = bronze_copy(raw, dst)
         copy = spark.read.parquet(dst)
