@@ -24,7 +24,7 @@ from munipanel.functions.text import (
     slugify,
     trim_fold_upper,
 )
-from munipanel.functions.stats import pearson, rounded_mean, share_where, sum_where, unit_hash
+from munipanel.functions.stats import half_up_ratio, pearson, rounded_mean, share_where, sum_where, unit_hash
 
 __all__ = [
     "band",
@@ -33,6 +33,7 @@ __all__ = [
     "fill_category",
     "flag_equals",
     "fold_upper",
+    "half_up_ratio",
     "lenient_integer",
     "pad_code",
     "pearson",

@@ -43,6 +43,19 @@ def rounded_mean(c: Column | str, digits: int) -> Column:
     return F.round(exact, digits).cast("double")
 
 
+def half_up_ratio(num: Column, den: Column, digits: int) -> Column:
+    """``num / den`` rounded half-up to ``digits`` decimals in exact integer arithmetic.
+
+    Both sides are non-negative whole numbers (sums and counts); NULL when
+    ``den`` is 0.
+    """
+    scale = 10**digits
+    base = (F.lit(2) * den).cast("decimal(38,0)")
+    twice = (num.cast("decimal(38,0)") * F.lit(2 * scale) + den.cast("decimal(38,0)")).cast("decimal(38,0)")
+    # Taking the remainder off first leaves a whole quotient, which the division can't round.
+    return F.when(den > 0, (F.floor((twice - twice % base) / base) / F.lit(scale)).cast("double"))
+
+
 def unit_hash(seed: int, salt: str, *keys: Column | str) -> Column:
     """A reproducible pseudo-random number in [0, 1) from a seed, a salt and row keys.
 

@@ -9,6 +9,7 @@ from munipanel.plans.silver import silver_access, silver_education, silver_score
 from munipanel.session import shared_root, table_path
 
 EXAMS = "exam_results"
+ARRIVALS = "exam_arrivals"
 ACCESS = "access_reports"
 PEOPLE = "registry_people"
 SCHOOLS = "school_indicators"

@@ -1,10 +1,11 @@
-"""Jobs over the fetched API pages and the weather forecast payloads."""
+"""Jobs over fetched API pages, landing exam rows and weather forecast payloads."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from munipanel.jobs import common
+from munipanel.plans import arrivals
 from munipanel.plans import feeds as P
 from munipanel.session import folder_tag, job_path, table_path
 from munipanel.sources import api_pages, forecasts
@@ -18,12 +19,24 @@ FORECAST_VIEW = "forecast_steps"
 # Version of the stored stream tables and their progress. Raise it when the
 # parsing or merge rules change, so a deployment starts new state instead of
 # resuming tables built by the old rules.
-STREAM_STATE_VERSION = "v2"
+STREAM_STATE_VERSION = "v3"
 
 
-def _stream_root(spark: SparkSession, name: str, folder: str) -> str:
-    """Stream state is kept per landing folder so two sources never share progress."""
-    return job_path(spark, "streams", name, STREAM_STATE_VERSION, folder_tag(folder))
+def _stream(spark: SparkSession, name: str, folder: str) -> tuple[str, dict]:
+    """Where the stream over a table keeps its state, and the arguments that say what it reads.
+
+    State is kept per source folder. Files that are added to a table's own folder go on with it.
+    A stream passes over paths that it has read, so a table that is a single file has its
+    state kept by that file's size and time as well: once the file is replaced, the stream begins anew.
+    """
+    path = table_path(folder, name)
+    table = spark.read.parquet(path)
+    files, state = table.inputFiles(), ""
+    where = {"landing": path, "glob": "*.parquet", "schema": table.schema}
+    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
+        where |= {"landing": folder, "glob": f"{name}.parquet"}
+        state = str(spark.read.format("binaryFile").load(path).select("length", "modificationTime").first())
+    return job_path(spark, "streams", name, STREAM_STATE_VERSION, folder_tag(folder + state)), where
 
 
 # ---------------------------------------------------------------- API pages
@@ -44,25 +57,11 @@ def api_records(spark: SparkSession, folder: str) -> DataFrame:
     return table
 
 
-def _landing(spark: SparkSession, folder: str, name: str) -> dict[str, str]:
-    """Where a stream finds the files of a table: in the table's own folder, or beside other tables."""
-    path = table_path(folder, name)
-    files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].endswith(f"/{name}.parquet"):
-        return {"landing": folder, "glob": f"{name}.parquet"}
-    return {"landing": path, "glob": "*.parquet"}
-
-
 def api_records_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Pages streamed in fetch order and merged by sitting; resumable from its checkpoint."""
-    root = _stream_root(spark, "api_pages", folder)
+    root, where = _stream(spark, common.API_PAGES, folder)
     return ingest.api_records_upsert(
-        spark,
-        **_landing(spark, folder, common.API_PAGES),
-        table=f"{root}/table",
-        checkpoint=f"{root}/checkpoint",
-        quarantine=f"{root}/quarantine",
-        schema=spark.read.parquet(table_path(folder, common.API_PAGES)).schema,
+        spark, **where, table=f"{root}/table", checkpoint=f"{root}/checkpoint", quarantine=f"{root}/quarantine"
     )
 
 
@@ -90,6 +89,20 @@ def api_students_per_period(spark: SparkSession, folder: str) -> DataFrame:
     return P.api_students_per_period(records(spark, folder))
 
 
+# ---------------------------------------------------------------- landing exam rows
+
+
+def score_rollup_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Students and mean score per municipality and year, kept current while exam rows land."""
+    root, where = _stream(spark, common.ARRIVALS, folder)
+    return ingest.score_rollup_stream(spark, **where, table=f"{root}/table", checkpoint=f"{root}/checkpoint")
+
+
+def late_exam_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Per exam period, what an incremental load that closes each period would miss."""
+    return arrivals.late_exam_rows(common.raw(spark, folder, common.ARRIVALS))
+
+
 # ---------------------------------------------------------------- forecasts
 
 
@@ -108,14 +121,9 @@ def forecast_flatten(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast payloads streamed into the flattened table; resumable from its checkpoint."""
-    root = _stream_root(spark, "forecast", folder)
+    root, where = _stream(spark, common.WEATHER, folder)
     return ingest.forecast_stream_ingest(
-        spark,
-        **_landing(spark, folder, common.WEATHER),
-        table=f"{root}/table",
-        checkpoint=f"{root}/checkpoint",
-        quarantine=f"{root}/quarantine",
-        schema=spark.read.parquet(table_path(folder, common.WEATHER)).schema,
+        spark, **where, table=f"{root}/table", checkpoint=f"{root}/checkpoint", quarantine=f"{root}/quarantine"
     )
 
 

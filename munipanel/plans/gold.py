@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from munipanel.functions import round_half_up, safe_ratio, sum_where
+from munipanel.functions import half_up_ratio, round_half_up, safe_ratio, sum_where
 from munipanel.operators.relational import panel_join
 
 PANEL_KEYS = ["COD_MPIO", "ANO"]
@@ -56,19 +56,6 @@ SUBJECT_MEANS = {
 }
 
 
-def _half_up_ratio(num: Column, den: Column, digits: int) -> Column:
-    """``num / den`` rounded half-up to ``digits`` decimals in exact integer arithmetic.
-
-    Both sides are non-negative whole numbers (sums and counts); NULL when
-    ``den`` is 0.
-    """
-    scale = 10**digits
-    base = (F.lit(2) * den).cast("decimal(38,0)")
-    twice = (num.cast("decimal(38,0)") * F.lit(2 * scale) + den.cast("decimal(38,0)")).cast("decimal(38,0)")
-    # Taking the remainder off first leaves a whole quotient, which the division can't round.
-    return F.when(den > 0, (F.floor((twice - twice % base) / base) / F.lit(scale)).cast("double"))
-
-
 SCORE_GROUP = ["COD_MPIO", "ANO", "COLE_DEPTO_UBICACION"]
 
 
@@ -117,7 +104,7 @@ def rollup_scores(scores: DataFrame) -> DataFrame:
     return totals.select(
         *SCORE_GROUP,
         "n_estudiantes",
-        _half_up_ratio(F.col("_s1"), n, 2).alias("avg_punt_global"),
+        half_up_ratio(F.col("_s1"), n, 2).alias("avg_punt_global"),
         round_half_up(F.sqrt(variance), 2).alias("sd_punt_global"),
         F.col("med_punt_global").cast("int").alias("med_punt_global"),
         *[
@@ -126,10 +113,10 @@ def rollup_scores(scores: DataFrame) -> DataFrame:
             .alias(SUBJECT_MEANS[src])
             for src, name in subj.items()
         ],
-        _half_up_ratio(F.col("_int"), n, 4).alias("pct_internet_icfes"),
-        _half_up_ratio(F.col("_comp"), n, 4).alias("pct_computador_icfes"),
-        _half_up_ratio(F.col("_rural"), n, 4).alias("pct_rural_colegio"),
-        _half_up_ratio(F.col("_oficial"), n, 4).alias("pct_colegio_oficial"),
+        half_up_ratio(F.col("_int"), n, 4).alias("pct_internet_icfes"),
+        half_up_ratio(F.col("_comp"), n, 4).alias("pct_computador_icfes"),
+        half_up_ratio(F.col("_rural"), n, 4).alias("pct_rural_colegio"),
+        half_up_ratio(F.col("_oficial"), n, 4).alias("pct_colegio_oficial"),
     )
 
 

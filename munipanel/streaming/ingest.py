@@ -13,8 +13,10 @@ folder; the stored tables are the union of their batch folders.
   but landed late is appended too, and the table is read as the first received
   copy of each step (no watermark, no lateness bound).
 * API pages: each batch stores its best copy per sitting; the table is read
-  as the newest copy per sitting over all batches (merge on read), so a batch
-  costs a write of its own size, never a rewrite of the table.
+  as the newest copy per sitting over all batches (see ``merged_table``), so most batches
+  cost a write of their own size.
+* Exam arrivals: each batch stores its count and score sum per municipality and year; the
+  table is read as the sums over all batches, so a row counts fully however late it lands.
 """
 
 from __future__ import annotations
@@ -24,7 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
+from munipanel.plans import arrivals
 from munipanel.sources import api_pages, forecasts
+from munipanel.streaming.merged_table import MergedTable
 
 BATCH = "batch_id"
 DAY = "issued_day"
@@ -127,18 +131,45 @@ def api_records_upsert(
     """
     if schema is None:
         schema = spark.read.parquet(landing).schema
+    stored = _best_copies(spark, table)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         api_pages.quarantine(batch).write.mode("overwrite").parquet(_batch_dir(quarantine, batch_id))
-        typed = api_pages.clean_records(api_pages.page_records(batch))
-        best = api_pages.latest_per_sitting(typed, keep_fetch=True)
-        best.write.mode("overwrite").parquet(_batch_dir(table, batch_id))
+        stored.add(api_pages.clean_records(api_pages.page_records(batch)).select(*stored.schema.names), batch_id)
 
     _run(_landing(spark, landing, glob, schema, max_files), handle, checkpoint)
-    return merged_records(spark, table)
+    return stored.read().select(*api_pages.RECORD_COLUMNS)
 
 
-def merged_records(spark: SparkSession, table: str) -> DataFrame:
-    """The record table as of now: the newest stored copy of each sitting."""
-    stored = spark.read.parquet(table)
-    return api_pages.latest_per_sitting(stored).select(*api_pages.RECORD_COLUMNS)
+def _best_copies(spark: SparkSession, table: str) -> MergedTable:
+    pages = spark.createDataFrame([], "page_id long, fetched_at timestamp, http_status int, body string")
+    schema = api_pages.latest_per_sitting(api_pages.clean_records(api_pages.page_records(pages)), keep_fetch=True).schema
+    return MergedTable(spark, table, schema, lambda rows: api_pages.latest_per_sitting(rows, keep_fetch=True))
+
+
+# ---------------------------------------------------------------- exam arrivals
+
+
+def score_rollup_stream(
+    spark: SparkSession,
+    landing: str,
+    table: str,
+    checkpoint: str,
+    glob: str = "*.parquet",
+    max_files: int | None = None,
+    schema=None,
+) -> DataFrame:
+    """Streams exam rows from ``landing`` into students and mean score per municipality and year.
+
+    No year ever closes, and neither the order of files nor a replayed batch
+    changes the result.
+    """
+    if schema is None:
+        schema = spark.read.parquet(landing).schema
+    stored = MergedTable(spark, table, arrivals.score_sums(spark.createDataFrame([], schema)).schema, arrivals.added_sums)
+    _run(
+        _landing(spark, landing, glob, schema, max_files),
+        lambda batch, batch_id: stored.add(arrivals.score_sums(batch), batch_id),
+        checkpoint,
+    )
+    return arrivals.mean_scores(stored.read())

@@ -5,9 +5,10 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from munipanel.functions import half_up_ratio
 from munipanel.jobs import common, feeds, layers, questions
 from munipanel.plans.analyses import internet_quartile_profile
-from munipanel.plans.gold import _half_up_ratio, rollup_access
+from munipanel.plans.gold import rollup_access
 from munipanel.plans.silver import silver_scores
 
 
@@ -56,7 +57,7 @@ def test_panel_rollups_use_hash_aggregation_only(spark, small):
 
 
 def test_means_of_huge_groups_are_exact(spark):
-    row = spark.sql("SELECT 250000125L AS s, 2000001L AS n").select(_half_up_ratio(F.col("s"), F.col("n"), 2)).first()
+    row = spark.sql("SELECT 250000125L AS s, 2000001L AS n").select(half_up_ratio(F.col("s"), F.col("n"), 2)).first()
     assert row[0] == 125.0
 
 
