@@ -53,9 +53,10 @@ class MergedTable:
         """The merged rows of all batches so far."""
         merged = self._merged_batches()
         numbered = T.StructType([*self.schema.fields, T.StructField(BATCH, T.LongType()), T.StructField(TURN, T.IntegerType())])
-        # Only the folders of later batches are read; those of merged ones may be written again at any time.
-        turns = [(merged + i) % (2 * self.batches) for i in range(self.batches)]
-        rows = self._read(f"{self.path}/batches", numbered).filter(F.col(TURN).isin(turns) & (F.col(BATCH) >= merged)).select(*self.schema.names)
+        batches = self._read(f"{self.path}/batches", numbered)
+        # Folders of batches that the base holds may be written again at any time, so they are left out of the scan.
+        newest = batches.groupBy(TURN).agg(F.max(BATCH).alias(BATCH)).filter(F.col(BATCH) >= merged).collect()
+        rows = batches.filter(F.col(TURN).isin([row[TURN] for row in newest])).select(*self.schema.names)
         return self.merge(rows.union(self._read(self._base(merged), self.schema)) if merged else rows)
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
