@@ -7,11 +7,13 @@ so asking for the coefficients and then the metrics does not refit.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.ml import PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from munipanel.functions import round_half_up, rounded_mean
 from munipanel.jobs import common
@@ -26,7 +28,9 @@ from munipanel.ml.tuning import parallel_map
 from munipanel.operators.profiling import null_profile
 from munipanel.operators.relational import top_k_per_group
 from munipanel.plans.analyses import latest_snapshot_rows
-from munipanel.session import job_path
+from munipanel.plans.gold import gold_panel
+from munipanel.plans.silver import global_score, typed_scores
+from munipanel.session import folder_tag, job_path
 from munipanel.sources.files import parquet_sink
 
 _CACHE: dict[tuple, tuple[int, object]] = {}
@@ -40,6 +44,22 @@ def _cached(spark: SparkSession, folder: str, name: str, build):
     return _CACHE[key][1]
 
 
+def _model_path(spark: SparkSession, folder: str, name: str) -> str:
+    """Models are kept per source folder, so no job scores with a model of other data."""
+    return job_path(spark, "models", folder_tag(folder), name)
+
+
+def _load(path: str, fit) -> PipelineModel:
+    """The model saved at ``path``; ``fit`` saves one there if there is none yet."""
+    try:
+        return PipelineModel.load(path)
+    except (AnalysisException, Py4JJavaError) as error:
+        if "does not exist" not in str(error):
+            raise
+    fit()
+    return PipelineModel.load(path)
+
+
 def _save(model: PipelineModel, path: str) -> None:
     model.write().overwrite().save(path)
 
@@ -76,7 +96,7 @@ def score_regression_job(spark: SparkSession, folder: str) -> DataFrame:
         return _empty(spark, SCORE_METRICS)
     names = ["linear_default", "tree_default", "linear_tuned", "tree_tuned"]
     metrics = sm.compare(names).select("model", "split", "n", "r2", "rmse", "mae")
-    _save(sm.chosen, job_path(spark, "models", "score"))
+    _save(sm.chosen, _model_path(spark, folder, "score"))
     return metrics.orderBy("model", "split")
 
 
@@ -120,7 +140,7 @@ def forest_regression(spark: SparkSession, folder: str) -> DataFrame:
         return _empty(spark, "feature string, importance double, rank int, test_r2 double, test_rmse double")
     forest = sm.forest
     test = sm.compare(["forest"]).filter(F.col("split") == "test").first()
-    _save(forest, job_path(spark, "models", "forest"))
+    _save(forest, _model_path(spark, folder, "forest"))
     imp = _importances(spark, forest, sm.report.kept)
     return imp.withColumns(
         {"test_r2": F.lit(test["r2"]).cast("double"), "test_rmse": F.lit(test["rmse"]).cast("double")}
@@ -148,7 +168,7 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
 def _saved_chosen(spark: SparkSession, folder: str) -> PipelineModel:
     sm = _score_models(spark, folder)
-    path = job_path(spark, "models", "score")
+    path = _model_path(spark, folder, "score")
     _save(sm.chosen, path)
     return PipelineModel.load(path)
 
@@ -192,7 +212,7 @@ def model_store_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     if not sm.usable:
         return _empty(spark, "COD_MPIO string, ANO int, before double, after double, same boolean")
     test = sm.test_rows()
-    path = job_path(spark, "models", "score_roundtrip")
+    path = _model_path(spark, folder, "score_roundtrip")
     _save(sm.chosen, path)
     reloaded = PipelineModel.load(path)
     # Score each row with the in-memory model, then feed the same row's raw
@@ -219,6 +239,30 @@ def small_sample_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select(*SM.ROW_KEYS, "n_estudiantes", "avg_punt_global", "prediction")
 
 
+def score_projection(spark: SparkSession, folder: str) -> DataFrame:
+    """Every municipality's mean score for the year after the latest exams, from the saved score model.
+
+    The latest exam rollup is moved on by a year and joined with what is known of that year. ``gaps`` counts
+    the candidate features that are missing; the model fills those it uses with its medians.
+    """
+    schema = "COD_MPIO string, COLE_DEPTO_UBICACION string, ANO int, last_punt double, gaps int, prediction double, change double"
+    if not _score_models(spark, folder).usable:
+        return _empty(spark, schema)
+    model = _load(_model_path(spark, folder, "score"), lambda: score_regression_job(spark, folder))
+    scores = common.scores(spark, folder)
+    latest = scores.agg(F.max("ANO")).first()[0]
+    moved = scores.filter(F.col("ANO") == latest).withColumn("ANO", F.lit(latest + 1))
+    rows = gold_panel(moved, common.access(spark, folder), common.education(spark, folder), common.welfare(spark, folder))
+    gaps = sum((F.col(c).isNull().cast("int") for c in SM.CANDIDATES), F.lit(0))
+    projected = model.transform(rows).select(
+        "COD_MPIO", "COLE_DEPTO_UBICACION", "ANO", F.col("avg_punt_global").alias("last_punt"), gaps.alias("gaps"), "prediction",
+        (F.col("prediction") - F.col("avg_punt_global")).alias("change"),
+    )
+    path = job_path(spark, "projections", folder_tag(folder), str(latest + 1))
+    parquet_sink(projected, path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- municipal clustering
 
 CLUSTER_FEATURES = [
@@ -275,8 +319,8 @@ def municipal_clustering(spark: SparkSession, folder: str) -> DataFrame:
         "COD_MPIO", "COLE_DEPTO_UBICACION", "cluster",
         *[F.col(f) if f in c.features else F.lit(None).cast("double").alias(f) for f in CLUSTER_FEATURES],
     )
-    parquet_sink(out, job_path(spark, "clusters", f"k{c.k}_ano{c.year}"))
-    _save(PipelineModel(stages=[*c.scaler.stages, c.model]), job_path(spark, "models", "municipal_kmeans"))
+    parquet_sink(out, job_path(spark, "clusters", folder_tag(folder), f"k{c.k}_ano{c.year}"))
+    _save(PipelineModel(stages=[*c.scaler.stages, c.model]), _model_path(spark, folder, "municipal_kmeans"))
     return out
 
 
@@ -360,7 +404,7 @@ def staff_prepare(spark: SparkSession, folder: str) -> DataFrame:
     raw = common.raw(spark, folder, common.STAFF)
     prepared = ST.prepare(raw)
     parquet_sink(null_profile(raw), job_path(spark, "reports", "staff_nulls_before"), single_file=True)
-    path = job_path(spark, "staff", "prepared")
+    path = job_path(spark, "staff", folder_tag(folder), "prepared")
     parquet_sink(prepared, path)
     table = spark.read.parquet(path)
     parquet_sink(null_profile(table), job_path(spark, "reports", "staff_nulls_after"), single_file=True)
@@ -449,7 +493,7 @@ def _final(spark: SparkSession, folder: str):
     def build():
         _, shape = _search(spark, folder)
         model, data = STU.final_network(common.scores(spark, folder), shape)
-        _save(model, job_path(spark, "models", "student_band"))
+        _save(model, _model_path(spark, folder, "student_band"))
         return model, data
 
     return _cached(spark, folder, "student_final", build)
@@ -492,3 +536,22 @@ def band_class_report(spark: SparkSession, folder: str) -> DataFrame:
 def band_classification_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return weighted_metrics(_test_counts(spark, folder))
 
+
+def student_risk_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """Band probabilities of the sittings without a global score, from the saved student network."""
+    model = _load(_model_path(spark, folder, "student_band"), lambda: _final(spark, folder))
+    raw = common.raw(spark, folder, common.EXAMS)
+    waiting = typed_scores(raw.filter(global_score(raw).isNull())).dropDuplicates(["ESTU_CONSECUTIVO"])
+    path = job_path(spark, "screening", folder_tag(folder))
+    parquet_sink(STU.band_probabilities(model, waiting), path)
+    return spark.read.parquet(path)
+
+
+def low_score_alert(spark: SparkSession, folder: str) -> DataFrame:
+    """How many students of the lowest band each tenth of the held-out students holds, ranked by risk; saves the model."""
+    fitted = STU.low_score_model(common.scores(spark, folder))
+    if fitted is None:
+        return _empty(spark, "tenth int, n bigint, n_low bigint, low_share double, reached double, min_risk double")
+    model, test = fitted
+    _save(model, _model_path(spark, folder, "low_score"))
+    return STU.risk_tenths(STU.low_score_risk(model, test))

@@ -9,6 +9,7 @@ from munipanel.jobs import common
 from munipanel.operators.profiling import describe_columns, duplicate_profile, null_profile
 from munipanel.plans import analyses as A
 from munipanel.plans import explore as E
+from munipanel.plans import within
 from munipanel.plans.silver import typed_access
 
 # ---------------------------------------------------------------- panel questions
@@ -170,3 +171,16 @@ def staff_duplicate_profile(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("without_id").alias("scope"), "*"
     )
     return everything.unionByName(no_id)
+
+
+# ---------------------------------------------------------------- within municipalities
+
+
+def internet_effect_within(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether a municipality's scores rise with its own household internet share, beside the plain correlation."""
+    return within.internet_effect_within(common.scores(spark, folder))
+
+
+def school_spread(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the schools of each municipality and year lie apart in mean score."""
+    return within.school_spread(common.raw(spark, folder, common.EXAMS))

@@ -15,14 +15,16 @@ import time
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import MultilayerPerceptronClassifier
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import IndexToString, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from munipanel.functions import unit_hash
 from munipanel.ml.metrics import confusion_counts, weighted_metrics
 from munipanel.ml.tuning import parallel_map, spread_for_iteration
+from munipanel.operators.ranking import global_rank
 
 CATEGORIES = [
     "COLE_AREA_UBICACION", "COLE_NATURALEZA", "COLE_BILINGUE", "COLE_CALENDARIO", "COLE_JORNADA",
@@ -33,6 +35,8 @@ LABEL = "RANGO_PUNT_GLOBAL"
 BANDS = ["ALTO", "BAJO", "MEDIO"]
 SHAPES = [(32,), (64,), (64, 32)]
 SEED = 42
+#: The first one learns faster. Where few rows say little about the band, it learns them by heart; plain gradient steps do not.
+SOLVERS = ("l-bfgs", "gd")
 
 
 def sample_split(scores: DataFrame, sample: float = 0.1, train: float = 0.8, seed: int = SEED) -> DataFrame:
@@ -85,9 +89,9 @@ def n_weights(layers: Sequence[int]) -> int:
     return sum((a + 1) * b for a, b in zip(layers[:-1], layers[1:]))
 
 
-def fit_network(prepared: DataFrame, layers: Sequence[int], max_iter: int, seed: int = SEED):
+def fit_network(prepared: DataFrame, layers: Sequence[int], max_iter: int, seed: int = SEED, solver: str = SOLVERS[0]):
     mlp = MultilayerPerceptronClassifier(
-        layers=list(layers), maxIter=max_iter, blockSize=128, seed=seed,
+        layers=list(layers), maxIter=max_iter, blockSize=128, seed=seed, solver=solver,
         featuresCol="features", labelCol="label",
     )
     return mlp.fit(prepared)
@@ -129,14 +133,93 @@ def mlp_search(scores: DataFrame, shapes: Sequence[Sequence[int]] = SHAPES, max_
     return rows, tuple(shapes[best])
 
 
+def best_solver(prepared: DataFrame, layers: Sequence[int], max_iter: int, seed: int = SEED) -> str:
+    """The solver whose network names the band of a fifth of the training rows best, fitted on the others."""
+    kept_out = F.col("part") >= 0.8
+
+    def accuracy(solver: str) -> float:
+        net = fit_network(prepared.filter(~kept_out), layers, max_iter, seed, solver)
+        right = net.transform(prepared.filter(kept_out)).agg(F.avg((F.col("prediction") == F.col("label")).cast("double")))
+        return right.first()[0] or 0.0
+
+    return max(zip(parallel_map(accuracy, SOLVERS), [-i for i in range(len(SOLVERS))], SOLVERS))[2]
+
+
 def final_network(scores: DataFrame, hidden: Sequence[int], max_iter: int = 80, seed: int = SEED) -> tuple[PipelineModel, DataFrame]:
     """Refits the chosen shape on the 80% split of all sittings; returns the model and split rows."""
     data = with_assignment(scores)
     train = data.filter(F.col("split") == "train").persist()
     prep = preprocessing(train)
-    train_p = spread_for_iteration(prep.transform(train)).persist()
-    width = len(train_p.select("features").first()[0])
-    net = fit_network(train_p, layers_for(width, hidden), max_iter, seed)
-    train_p.unpersist()
+    part = unit_hash(seed, "solver", "ESTU_CONSECUTIVO").alias("part")
+    train_p = spread_for_iteration(prep.transform(train).select("features", "label", part)).persist()
+    layers = layers_for(len(train_p.select("features").first()[0]), hidden)
+    train_p.count()
     train.unpersist()
+    net = fit_network(train_p, layers, max_iter, seed, best_solver(train_p, layers, max_iter, seed))
+    train_p.unpersist()
     return PipelineModel(stages=[*prep.stages, net]), data
+
+
+def band_probabilities(model: PipelineModel, sittings: DataFrame) -> DataFrame:
+    """``ESTU_CONSECUTIVO, COD_MPIO, ANO``, the probability of each band and the likeliest band.
+
+    The model's first stage indexes the known band, which these sittings do not have yet.
+    """
+    labels = model.stages[0].labels
+    scored = PipelineModel(stages=model.stages[1:]).transform(sittings).withColumn("p", vector_to_array("probability"))
+    share = {band: F.col("p")[labels.index(band)] if band in labels else F.lit(0.0) for band in ("BAJO", "MEDIO", "ALTO")}
+    return scored.select(
+        "ESTU_CONSECUTIVO", "COD_MPIO", "ANO", *[p.alias(f"prob_{band}") for band, p in share.items()],
+        F.element_at(F.array(*map(F.lit, labels)), F.array_position("p", F.array_max("p")).cast("int")).alias("predicted"),
+    )
+
+
+# ---------------------------------------------------------------- early warning
+
+LOW_BAND = "BAJO"
+
+
+def low_score_model(scores: DataFrame, seed: int = SEED) -> tuple[PipelineModel, DataFrame] | None:
+    """Learns the risk of the lowest band on the training split; returns the model and the test rows.
+
+    Low and other rows have the same total weight, so a rare band counts as much as the rest.
+    None where the training rows do not hold both.
+    """
+    data = with_assignment(scores, seed=seed).withColumn("low", (F.col(LABEL) == LOW_BAND).cast("double"))
+    train = data.filter(F.col("split") == "train")
+    counts = train.agg(F.count(F.lit(1)).alias("n"), F.coalesce(F.sum("low"), F.lit(0.0)).alias("low")).first()
+    if not 0 < counts.low < counts.n:
+        return None
+    # The first stage indexes the band, which is not asked for here.
+    prep = PipelineModel(stages=preprocessing(train).stages[1:])
+    weight = F.when(F.col("low") == 1, counts.n / (2 * counts.low)).otherwise(counts.n / (2 * (counts.n - counts.low)))
+    rows = spread_for_iteration(prep.transform(train).select("features", "low", weight.alias("weight"))).persist()
+    fit = LogisticRegression(featuresCol="features", labelCol="low", weightCol="weight", maxIter=50, regParam=1e-4).fit(rows)
+    rows.unpersist()
+    return PipelineModel(stages=[*prep.stages, fit]), data.filter(F.col("split") == "test")
+
+
+def low_score_risk(model: PipelineModel, sittings: DataFrame) -> DataFrame:
+    """``ESTU_CONSECUTIVO, low, risk`` of each row."""
+    low = (F.col(LABEL) == LOW_BAND).cast("double").alias("low")
+    return model.transform(sittings).select("ESTU_CONSECUTIVO", low, vector_to_array("probability")[1].alias("risk"))
+
+
+def risk_tenths(risks: DataFrame) -> DataFrame:
+    """Rows ranked by ``risk``, highest first, in ten parts of equal size, with the ``low`` ones in each.
+
+    Many students share all inputs and so their risk; a hash of the sitting tells them apart, and no task
+    has to rank all of them.
+    """
+    ranked = global_rank(risks.select("low", "risk", F.xxhash64("ESTU_CONSECUTIVO").alias("tie")), F.desc("risk"), F.col("tie"))
+    total = ranked.count()
+    tenth = F.call_function("div", 10 * F.col("rank") + (total - 1), F.lit(max(total, 1))).cast("int")
+    tenths = ranked.groupBy(tenth.alias("tenth")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("low").cast("bigint").alias("n_low"), F.min("risk").alias("min_risk")
+    )
+    # Ten rows at most.
+    so_far, everywhere = Window.orderBy("tenth"), Window.partitionBy()
+    return tenths.select(
+        "tenth", "n", "n_low", (F.col("n_low") / F.col("n")).alias("low_share"),
+        F.try_divide(F.sum("n_low").over(so_far), F.sum("n_low").over(everywhere)).alias("reached"), "min_risk",
+    )

@@ -89,7 +89,11 @@ def silver_scores(raw: DataFrame) -> DataFrame:
     score = global_score(raw)
     # The NOT NULL conjunct is implied by the range test; it lets Parquet skip
     # row groups that hold no score at all.
-    kept = raw.filter(F.col("PUNT_GLOBAL").isNotNull() & (score > 0) & (score < 500))
+    return typed_scores(raw.filter(F.col("PUNT_GLOBAL").isNotNull() & (score > 0) & (score < 500)))
+
+
+def typed_scores(kept: DataFrame) -> DataFrame:
+    """Exam sittings typed and cleaned, whatever their global score."""
     internet = fill_category(kept["FAMI_TIENEINTERNET"])
     computer = fill_category(kept["FAMI_TIENECOMPUTADOR"])
     score = lenient_integer(kept["PUNT_GLOBAL"])
