@@ -26,14 +26,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from munipanel.llm.tables import DOCUMENTS, read_table
+from munipanel.llm.tables import DOCUMENTS, limit_batches, read_table
 from munipanel.llm.tokens import vocabulary_file
 from munipanel.llm.words import text_slices
 
 MARKER = "▁"
 MARKED_WORD = re.compile(f"{MARKER}+[^{MARKER}]*")
-#: Characters of marked words that a Python worker keeps (some 100 MB with their ids).
-CACHED_CHARS = 8_000_000
+#: Characters of marked words that a Python worker keeps (some 30 MB with their ids).
+CACHED_CHARS = 1_500_000
 
 
 class MarkedWordIds(dict):
@@ -110,6 +110,7 @@ def piece_text(ids: Column, vocabulary: str) -> Column:
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded and decoded again: its number of ids and the checksums of ids and text."""
+    limit_batches(spark)
     vocabulary = vocabulary_file("piece_bpe_32k.model")
     ids = read_table(spark, folder, DOCUMENTS).select("doc_id", piece_ids(F.col("text"), vocabulary).alias("ids"))
     return ids.select("doc_id", "ids", piece_text(F.col("ids"), vocabulary).alias("text")).select(
