@@ -14,22 +14,25 @@ from munipanel.llm.near_duplicates import keep_one_of_each
 from munipanel.llm.packing import pack_documents
 from munipanel.llm.passages import remove_repeated_passages
 from munipanel.llm.quality import keep_good_documents
-from munipanel.llm.tables import DOCUMENTS, read_table, stored
+from munipanel.llm.tables import DOCUMENTS, limit_batches, read_table, stored
 from munipanel.llm.tokens import vocabulary_file
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that fail the base rules or are outliers of their language and source go."""
+    limit_batches(spark)
     return keep_good_documents(docs)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates one document stays."""
+    limit_batches(spark)
     return keep_one_of_each(docs)
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Passages that an earlier document holds too are cut out."""
+    limit_batches(spark)
     return remove_repeated_passages(docs)
 
 
