@@ -37,13 +37,23 @@ _CACHE: dict[tuple, tuple[int, object]] = {}
 
 
 def _cached(spark: SparkSession, folder: str, name: str, build):
+    """What ``build`` returns, kept until the folder's files change or a job works on another folder."""
     key = (spark.sparkContext.applicationId, folder.rstrip("/"), name)
     state = common.source_state(spark, folder)
-    if key not in _CACHE or _CACHE[key][0] != state:
+    for old in [k for k, (was, _) in _CACHE.items() if k[:2] != key[:2] or (k == key and was != state)]:
+        _release(_CACHE.pop(old)[1])
+    if key not in _CACHE:
         _CACHE[key] = state, build()
     return _CACHE[key][1]
 
 
+def _release(entry: object) -> None:
+    """Free the rows that an entry, or one of its attributes, keeps in the executors."""
+    for part in [entry] if isinstance(entry, DataFrame) else getattr(entry, "__dict__", {}).values():
+        if isinstance(part, DataFrame) and part.is_cached:
+            part.unpersist()
+
+
 def _model_path(spark: SparkSession, folder: str, name: str) -> str:
     """Models are kept per source folder, so no job scores with a model of other data."""
     return job_path(spark, "models", folder_tag(folder), name)

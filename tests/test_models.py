@@ -123,3 +123,12 @@ def test_small_samples_are_scored_by_the_saved_model(spark, small):
     panel = common.panel_table(spark, small)
     assert len(rows) == panel.count() - SM.model_rows(panel).count()
     assert not any(math.isnan(r["prediction"]) for r in rows)
+
+
+def test_fits_of_another_folder_are_released(spark, small, tmp_path):
+    spark.range(3).write.parquet(f"{tmp_path}/t.parquet")
+    kept = models._cached(spark, small, "kept", lambda: spark.range(5).persist())
+    assert models._cached(spark, small, "kept", lambda: None) is kept and kept.is_cached
+    assert models._cached(spark, str(tmp_path), "other", lambda: 1) == 1
+    assert not kept.storageLevel.useMemory
+    assert not [key for key in models._CACHE if key[1] == small]
