@@ -4,11 +4,15 @@ Each byte is eight binary decisions. For every decision there is a context tree
 over the preceding bytes, up to ``DEPTH`` of them. A node holds the
 Krichevsky-Trofimov estimate of its own counts and weighs it against the product of
 its children, half and half a priori, so the data decide how deep to look. A
-prediction mixes the estimates of all nodes on its path with these weights.
+prediction mixes the estimates of all nodes on its path with these weights; below
+the last node that the training texts reached, both values of a bit are equally likely.
 
-The fitted model is compiled into one table: the log probability of every byte
-seen after every kept context, and for each context the share left for other
-bytes, which follow the next shorter context.
+Contexts that end in the same ``TOP`` bytes form a subtree of their own, which needs
+nothing of the others but their sum at its root. Subtrees are therefore fitted
+in separate tasks, and only the shorter contexts above them in one place.
+
+A gram is a context of ``DEPTH`` bytes and the byte after it, packed big-endian. A
+node is named by its context and, in the lowest byte, the bits decided before it after a leading one.
 """
 
 from __future__ import annotations
@@ -18,9 +22,9 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from munipanel.llm.words import mix64
-
 DEPTH = 5
+#: With three bytes fixed, a subtree has at most 2**24 grams; the contexts above have at most 2**24 nodes a depth.
+TOP = 3
 _HALF = math.log(0.5)
 
 
@@ -40,159 +44,96 @@ def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - math.log(math.pi) - log_gamma(zeros + ones + 1.0)
 
 
-class Table:
-    """A fixed hash table from 64-bit keys to floats, looked up by whole arrays."""
-
-    def __init__(self, keys: np.ndarray, values: np.ndarray):
-        self.bits = max(int(len(keys) * 2).bit_length(), 4)
-        self.keys = np.zeros(1 << self.bits, np.uint64)
-        self.values = np.zeros(1 << self.bits, np.float32)
-        left, at = np.arange(len(keys)), self._slot(keys)
-        while len(left):
-            free = self.keys[at] == 0
-            self.keys[at[free]] = keys[left[free]] + np.uint64(1)
-            mine = self.keys[at] == keys[left] + np.uint64(1)
-            self.values[at[mine]] = values[left[mine]]
-            left, at = left[~mine], (at[~mine] + 1) & (len(self.keys) - 1)
-
-    def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (mix64(keys) >> np.uint64(64 - self.bits)).astype(np.int64)
-
-    def find(self, keys: np.ndarray) -> np.ndarray:
-        """The value of each key, NaN where it is missing."""
-        at = self._slot(keys)
-        held = self.keys[at]
-        out = np.where(held == keys + np.uint64(1), self.values[at], np.float32(np.nan))
-        left = np.flatnonzero((held != keys + np.uint64(1)) & (held != 0))
-        at = at[left]
-        while len(left):
-            at = (at + 1) & (len(self.keys) - 1)
-            held, asked = self.keys[at], keys[left] + np.uint64(1)
-            found = held == asked
-            out[left[found]] = self.values[at[found]]
-            on = ~found & (held != 0)
-            left, at = left[on], at[on]
-        return out
-
-
-def gram_key(depth: int, grams: np.ndarray) -> np.ndarray:
-    """A key that tells apart equal bytes at different depths."""
-    return grams | np.uint64((depth + 1) << 56)
+def add_up(keys: np.ndarray, *values: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct keys, ascending, and the sums of each of ``values`` by key."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys[first], *(np.add.reduceat(v[order], first) if len(first) else v[:0] for v in values)
+
+
+def _low_bytes(keys: np.ndarray, n: int) -> np.ndarray:
+    return keys & np.uint64((1 << 8 * n) - 1)
+
+
+@dataclass
+class Level:
+    """The nodes of one depth: their counts, weighted log probability, and the weight of their own estimate."""
+
+    node: np.ndarray
+    zeros: np.ndarray
+    ones: np.ndarray
+    log: np.ndarray
+    stop: np.ndarray
+
+
+def deepest_level(grams: np.ndarray, counts: np.ndarray) -> Level:
+    """The nodes with contexts of ``DEPTH`` bytes."""
+    context, byte = grams >> np.uint64(8) << np.uint64(8), grams & np.uint64(255)
+    nodes = [context | np.uint64(1 << bit) | byte >> np.uint64(8 - bit) for bit in range(8)]
+    is_one = np.concatenate([byte >> np.uint64(7 - bit) & np.uint64(1) for bit in range(8)]).astype(bool)
+    counts = np.tile(counts.astype(float), 8)
+    node, zeros, ones = add_up(np.concatenate(nodes), np.where(is_one, 0, counts), np.where(is_one, counts, 0))
+    return Level(node, zeros, ones, log_kt(zeros, ones), np.ones(len(node)))
+
+
+def weighed(node: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray) -> Level:
+    """Nodes whose children have the log probability ``below`` together."""
+    own = log_kt(zeros, ones)
+    log = np.logaddexp(own, below) + _HALF
+    return Level(node, zeros, ones, log, np.exp(own + _HALF - log))
+
+
+def parents(level: Level, depth: int) -> tuple[np.ndarray, ...]:
+    """``(node, zeros, ones, below)`` of the contexts one byte shorter than those of ``level``, which have ``depth`` bytes."""
+    return add_up(_low_bytes(level.node, depth), level.zeros, level.ones, level.log)
+
+
+def fit_levels(level: Level, depth: int, shortest: int) -> list[Level]:
+    """``level``, whose contexts have ``depth`` bytes, and those above it down to ``shortest`` bytes; shortest first."""
+    levels = [level]
+    for d in range(depth, shortest, -1):
+        levels.insert(0, weighed(*parents(levels[0], d)))
+    return levels
 
 
 @dataclass
-class ContextTree:
-    """``seen``: log2 probability by (context, byte). ``left``: log2 share of other bytes by context.
-
-    ``unseen`` bytes never occurred; they share what the empty context leaves.
-    """
-
-    seen: Table
-    left: Table
-    depth: int
-    unseen: int
-
-    def log2_probabilities(self, grams: np.ndarray) -> np.ndarray:
-        """For each run of depth + 1 bytes, packed big-endian, the last byte's log2 probability after the others."""
-        out = np.zeros(len(grams))
-        asked = np.arange(len(grams))
-        for depth in range(self.depth, -1, -1):
-            own = grams[asked] & np.uint64((1 << (8 * depth + 8)) - 1)
-            found = self.seen.find(gram_key(depth, own))
-            missing = np.isnan(found)
-            out[asked[~missing]] += found[~missing]
-            asked, own = asked[missing], own[missing]
-            if not len(asked):
-                return out
-            share = self.left.find(gram_key(depth, own >> np.uint64(8)))
-            out[asked] += np.where(np.isnan(share), 0.0, share)
-        out[asked] -= np.log2(max(self.unseen, 1))
-        return out
-
-
-def fit_context_tree(levels: list[tuple[np.ndarray, np.ndarray]]) -> ContextTree:
-    """The model from ``levels[d] = (grams, counts)``: how often each byte follows each context of d bytes.
-
-    Grams are d + 1 bytes packed big-endian, ascending. A deeper level may lack rare
-    grams; a node weighs what its children lack as one more child.
-    """
-    estimates, stops = [], []
-    nodes_below = None
-    tables: list[tuple[np.ndarray, np.ndarray]] = []
-    for depth in range(len(levels) - 1, -1, -1):
-        grams, counts = levels[depth]
-        context, byte = grams >> np.uint64(8), grams & np.uint64(255)
-        estimate = np.zeros((len(grams), 8), np.float32)
-        stop = np.ones((len(grams), 8), np.float32)
-        keys_here, logs_here, zeros_here, ones_here = [], [], [], []
-        total = _sum_by(context, counts)
-        for bit in range(8):
-            prefix = (context << np.uint64(8)) | (byte >> np.uint64(7 - bit))
-            with_bit = _sum_by(prefix, counts)
-            estimate[:, bit] = (with_bit + 0.5) / (total + 1.0)
-            # A decision is named by its context and the bits before it, with a leading one.
-            node = (context << np.uint64(8)) | np.uint64(1 << bit) | (byte >> np.uint64(8 - bit))
-            is_one = (byte >> np.uint64(7 - bit) & np.uint64(1)).astype(bool)
-            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, np.int64)
-            ones = np.where(is_one, with_bit, total - with_bit)[first]
-            zeros = total[first] - ones
-            own = log_kt(zeros, ones)
-            weighted = own
-            if nodes_below is not None:
-                below_key, below_log, below_zeros, below_ones = nodes_below
-                at = np.minimum(np.searchsorted(below_key, node[first]), max(len(below_key) - 1, 0))
-                has = below_key[at] == node[first] if len(below_key) else np.zeros(len(first), bool)
-                split = np.where(has, below_log[at] + log_kt(np.maximum(zeros - below_zeros[at], 0), np.maximum(ones - below_ones[at], 0)), own) if len(below_key) else own
-                weighted = np.logaddexp(_HALF + own, _HALF + split)
-                share = np.where(has, np.exp(_HALF + own - weighted), 1.0)
-                stop[:, bit] = np.repeat(share, np.diff(np.append(first, len(node))))
-            keys_here.append(node[first])
-            logs_here.append(weighted)
-            zeros_here.append(zeros)
-            ones_here.append(ones)
-            total = with_bit
-        estimates.insert(0, estimate)
-        stops.insert(0, stop)
-        if depth:
-            # Sums by the parent's decision: the context without its first byte.
-            node = np.concatenate(keys_here) & np.uint64((1 << (8 * depth)) - 1)
-            order = np.argsort(node, kind="stable")
-            node = node[order]
-            first = np.flatnonzero(np.concatenate([[True], node[1:] != node[:-1]])) if len(node) else np.zeros(0, np.int64)
-            sums = [np.add.reduceat(np.concatenate(x)[order], first) if len(first) else np.zeros(0) for x in (logs_here, zeros_here, ones_here)]
-            nodes_below = node[first], *sums
-    keys, logs, left_keys, left_logs = [], [], [], []
-    shorter: np.ndarray | None = None
-    for depth, (grams, _) in enumerate(levels):
-        p = estimates[depth].astype(float)
-        for above in range(depth - 1, -1, -1):
-            at = np.searchsorted(levels[above][0], grams & np.uint64((1 << (8 * above + 8)) - 1))
-            p = stops[above][at] * estimates[above][at] + (1 - stops[above][at]) * p
-        p = p.prod(axis=1)
-        context = grams >> np.uint64(8)
-        first = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]])) if len(grams) else np.zeros(0, np.int64)
-        keys.append(gram_key(depth, grams))
-        logs.append(np.log2(p))
-        if len(first):
-            left = np.maximum(1 - np.add.reduceat(p, first), 1e-9)
-            if shorter is not None:
-                at = np.searchsorted(levels[depth - 1][0], grams & np.uint64((1 << (8 * depth)) - 1))
-                left /= np.maximum(1 - np.add.reduceat(shorter[at], first), 1e-9)
-            left_keys.append(gram_key(depth, context[first]))
-            left_logs.append(np.log2(left))
-        shorter = p
-    none = [np.zeros(0, np.uint64)], [np.zeros(0)]
-    return ContextTree(
-        Table(np.concatenate(keys or none[0]), np.concatenate(logs or none[1])),
-        Table(np.concatenate(left_keys or none[0]), np.concatenate(left_logs or none[1])),
-        len(levels) - 1,
-        256 - len(levels[0][0]),
-    )
-
-
-def _sum_by(key: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """For each row the sum of ``counts`` over the neighbouring rows with its key."""
-    if not len(key):
-        return np.zeros(0)
-    first = np.flatnonzero(np.concatenate([[True], key[1:] != key[:-1]]))
-    return np.repeat(np.add.reduceat(counts.astype(float), first), np.diff(np.append(first, len(key))))
+class Mixture:
+    """What each node of one depth predicts: ``settled`` for a one by the nodes down to it; ``open`` is the weight left for deeper ones."""
+
+    node: np.ndarray
+    settled: np.ndarray
+    open: np.ndarray
+
+
+def mixtures(levels: list[Level], above: list[Mixture]) -> list[Mixture]:
+    """``above``, the mixtures of all shorter contexts, followed by those of ``levels``."""
+    out = list(above)
+    for level in levels:
+        settled, left = np.zeros(len(level.node)), np.ones(len(level.node))
+        if out:
+            at = np.searchsorted(out[-1].node, _low_bytes(level.node, len(out)))
+            settled, left = out[-1].settled[at], out[-1].open[at]
+        estimate = (level.ones + 0.5) / (level.zeros + level.ones + 1)
+        out.append(Mixture(level.node, settled + left * level.stop * estimate, left * (1 - level.stop)))
+    return out
+
+
+def log2_probabilities(grams: np.ndarray, model: list[Mixture]) -> np.ndarray:
+    """For each gram the log2 probability of its last byte after the others."""
+    out = np.zeros(len(grams))
+    byte = grams & np.uint64(255)
+    for bit in range(8):
+        node = grams >> np.uint64(8) << np.uint64(8) | np.uint64(1 << bit) | byte >> np.uint64(8 - bit)
+        one, asked = np.full(len(grams), 0.5), np.arange(len(grams))
+        for depth in range(len(model) - 1, -1, -1):
+            known = model[depth]
+            if not len(asked) or not len(known.node):
+                continue
+            name = _low_bytes(node[asked], depth + 1)
+            at = np.minimum(np.searchsorted(known.node, name), len(known.node) - 1)
+            found = known.node[at] == name
+            one[asked[found]] = known.settled[at[found]] + known.open[at[found]] / 2
+            asked = asked[~found]
+        out += np.log2(np.where(byte >> np.uint64(7 - bit) & np.uint64(1), one, 1 - one))
+    return out

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from munipanel.llm import language_id, mixing, near_duplicates, passages, quality, scoring, token_counts
+from munipanel.llm.context_tree import deepest_level, fit_levels, log2_probabilities, mixtures
 from munipanel.llm.tokens import vocabulary_file
 from tests.llm.conftest import sentence_words
 
@@ -264,16 +265,52 @@ def test_scores_equal_word_counts_and_context_model_learns(table, odd_rows):
     assert sum(rows[i].score for i in range(0, 60, 4)) > uniform / 3
 
 
+def code_length(history, context, byte):
+    """Bits of ``byte`` after ``context`` by context-tree weighting over ``history`` of (context, byte), bit by bit."""
+
+    def weighted(bits, depth):
+        """Log probability of the (context, bit) pairs under the node of ``depth`` bytes that they share."""
+        ones = sum(b for _, b in bits)
+        zeros = len(bits) - ones
+        own = math.lgamma(zeros + 0.5) + math.lgamma(ones + 0.5) - math.log(math.pi) - math.lgamma(len(bits) + 1)
+        if depth == 5 or not bits:
+            return own
+        below = sum(weighted([x for x in bits if x[0][4 - depth] == c], depth + 1) for c in {x[0][4 - depth] for x in bits})
+        return math.log(0.5) + np.logaddexp(own, below)
+
+    total = 0.0
+    for k in range(8):
+        before = [(c, b >> (7 - k) & 1) for c, b in history if b >> (8 - k) == byte >> (8 - k)]
+        total -= weighted([*before, (context, byte >> (7 - k) & 1)], 0) - weighted(before, 0)
+    return total / math.log(2)
+
+
+@pytest.mark.parametrize("sent", [0, 20, 10**6])
+def test_context_scores_equal_direct_weighting(table, monkeypatch, sent):
+    monkeypatch.setattr(scoring, "SENT_GRAMS", sent)
+    monkeypatch.setattr(scoring, "FITTED_GRAMS", 7)
+    docs = {0: "the cat sat on the mat", 1: "a cat ran to the man", 2: "the mat", 3: "The  cat saw zebras \u00f1", 4: None, 5: "man the cat"}
+    learned = {0, 1, 2}
+    pairs = {}
+    for i, text in docs.items():
+        data = b"\n" * 5 + " ".join((text or "").split()).lower().encode() + b"\n"
+        pairs[i] = [(data[k - 5 : k], data[k]) for k in range(5, len(data))]
+    history = [p for i in learned for p in pairs[i]]
+    got = {x.doc_id: x.score for x in scoring.score_texts(table(docs.items()), F.col("doc_id").isin(*learned)).collect()}
+    for i in docs:
+        assert got[i] == pytest.approx(-sum(code_length(history, *p) for p in pairs[i]) * math.log10(2), rel=1e-5)
+
+
 def test_context_probabilities_sum_to_one():
     data = np.frombuffer(b"\n" * 5 + b"the cat sat on the mat and the cat ran to the man " * 4, np.uint8).astype(np.uint64)
     grams = data.copy()
     for k in range(1, 6):
         grams[k:] |= data[:-k] << np.uint64(8 * k)
-    grams = grams[5:]
-    model = scoring.fit_context_tree([np.unique(grams & np.uint64((1 << (8 * d + 8)) - 1), return_counts=True) for d in range(6)])
-    for gram in grams[::9]:
+    known, counts = np.unique(grams[5:], return_counts=True)
+    model = mixtures(fit_levels(deepest_level(known, counts), 5, 0), [])
+    for gram in known[::9]:
         after = (gram << np.uint64(8) & np.uint64((1 << 48) - 1)) | np.arange(256, dtype=np.uint64)
-        assert (2.0 ** model.log2_probabilities(after)).sum() == pytest.approx(1, abs=0.01)
+        assert (2.0 ** log2_probabilities(after, model)).sum() == pytest.approx(1)
 
 
 def test_held_out_fold(spark):
