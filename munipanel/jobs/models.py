@@ -289,7 +289,7 @@ class _Clusters:
         self.features = [c for c in CLUSTER_FEATURES if nulls[c] < total]
         self.year = snap.select(F.max("ANO")).first()[0]
         raw = snap.select(
-            "COD_MPIO", "COLE_DEPTO_UBICACION", "n_estudiantes",
+            "COD_MPIO", "COLE_DEPTO_UBICACION", "n_estudiantes", "pct_rural_colegio",
             *[F.col(c).alias(f"raw_{c}") for c in CLUSTER_FEATURES],
             *[F.col(c).cast("double").alias(c) for c in self.features],
         )
@@ -334,6 +334,35 @@ def municipal_clustering(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def cluster_scatter(spark: SparkSession, folder: str) -> DataFrame:
+    """Internet share and mean score of every clustered municipality, with a bubble size of at most 2,000."""
+    schema = "COD_MPIO string, COLE_DEPTO_UBICACION string, cluster int, pct_internet_icfes double, avg_punt_global double, n_estudiantes bigint, size bigint"
+    c = _clusters(spark, folder)
+    if not c.usable or "pct_internet_icfes" not in c.features:
+        return _empty(spark, schema)
+    points = c.assigned.filter("pct_internet_icfes is not null and avg_punt_global is not null")
+    size = F.when(F.col("n_estudiantes").isNotNull(), F.least("n_estudiantes", F.lit(2000)))
+    return points.withColumn("size", size.cast("long")).select("COD_MPIO", "COLE_DEPTO_UBICACION", "cluster", "pct_internet_icfes", "avg_punt_global", "n_estudiantes", "size")
+
+
+def rural_connectivity_targets(spark: SparkSession, folder: str) -> DataFrame:
+    """Rural municipalities of the lowest-scoring cluster with internet in under half the homes, most students to connect first."""
+    schema = "rank int, COD_MPIO string, COLE_DEPTO_UBICACION string, n_estudiantes bigint, pct_internet_icfes double, avg_punt_global double, idx_privacion double, students_short double"
+    c = _clusters(spark, folder)
+    return connectivity_targets(c.assigned) if c.usable else _empty(spark, schema)
+
+
+def connectivity_targets(assigned: DataFrame) -> DataFrame:
+    """Of clustered municipalities with their unfilled measures (``raw_``), those to connect first, ranked."""
+    key = ["COD_MPIO", "COLE_DEPTO_UBICACION"]
+    found = assigned.filter("cluster = 0 and pct_rural_colegio >= 0.5 and raw_pct_internet_icfes < 0.5").dropDuplicates(key)
+    found = found.withColumn("students_short", (0.5 - F.col("raw_pct_internet_icfes")) * F.col("n_estudiantes"))
+    # One row per municipality of a country, so one task can rank them.
+    rank = F.row_number().over(Window.orderBy(F.desc("students_short"), *key))
+    measures = [F.col(f"raw_{m}").alias(m) for m in ("pct_internet_icfes", "avg_punt_global", "idx_privacion")]
+    return found.select(rank.alias("rank"), *key, "n_estudiantes", *measures, "students_short")
+
+
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     c = _clusters(spark, folder)
     if not c.usable:

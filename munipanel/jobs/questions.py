@@ -9,7 +9,7 @@ from munipanel.jobs import common
 from munipanel.operators.profiling import describe_columns, duplicate_profile, null_profile
 from munipanel.plans import analyses as A
 from munipanel.plans import explore as E
-from munipanel.plans import within
+from munipanel.plans import background, within
 from munipanel.plans.silver import typed_access
 
 # ---------------------------------------------------------------- panel questions
@@ -184,3 +184,31 @@ def internet_effect_within(spark: SparkSession, folder: str) -> DataFrame:
 def school_spread(spark: SparkSession, folder: str) -> DataFrame:
     """How far the schools of each municipality and year lie apart in mean score."""
     return within.school_spread(common.raw(spark, folder, common.EXAMS))
+
+
+# ---------------------------------------------------------------- years and household background
+
+
+def municipality_trajectory(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last mean score and internet share of each municipality, with yearly trends."""
+    return background.municipality_trajectory(common.scores(spark, folder))
+
+
+def pandemic_gap_shift(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether scores since 2020 changed more where fewer households had internet."""
+    return background.pandemic_gap_shift(common.scores(spark, folder))
+
+
+def rural_gap_decomposition(spark: SparkSession, folder: str) -> DataFrame:
+    """What household background explains of each year's urban-rural score gap."""
+    return background.rural_gap_decomposition(common.scores(spark, folder))
+
+
+def school_value_added(spark: SparkSession, folder: str) -> DataFrame:
+    """Schools against students of equal background elsewhere."""
+    return background.school_value_added(common.raw(spark, folder, common.EXAMS))
+
+
+def household_poverty(spark: SparkSession, folder: str) -> DataFrame:
+    """Households with many deprivations at once, per municipality."""
+    return background.household_poverty(common.raw(spark, folder, common.PEOPLE))
