@@ -51,6 +51,11 @@ def _powers_of(base: int, n: int) -> np.ndarray:
     return have[:n]
 
 
+def powers(n: int, inverse: bool = False) -> np.ndarray:
+    """The first ``n`` powers of the rolling hashes' base, or of its inverse."""
+    return _powers_of(_BASE_INVERSE if inverse else _BASE, n)
+
+
 def text_slices(column: pa.Array | pa.ChunkedArray, max_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive parts ``(first row, texts)`` of about ``max_bytes`` at most, NULL as empty text.
 

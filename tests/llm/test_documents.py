@@ -170,6 +170,33 @@ def test_a_passage_is_found_though_an_earlier_document_holds_part_of_it(table):
     assert {(x.doc_id, x.first_doc_id) for x in found} == {(i + 2, i + 1) for i in range(0, 60, 3)}
 
 
+@pytest.mark.parametrize("few", [16, 2])
+def test_every_repeated_run_is_explained(table, monkeypatch, few):
+    """Made-up texts of shared pieces: whoever holds parts of a passage, each run of 50 words that an earlier text has is found."""
+    monkeypatch.setattr(passages, "FEW", few)
+    rng = np.random.default_rng(5)
+    pieces = [" ".join(f"p{i}w{j}" for j in range(n)) for i, n in enumerate(rng.integers(15, 45, 12))]
+    texts = {}
+    for doc_id in range(60):
+        chosen = [pieces[i] for i in rng.integers(0, 12, rng.integers(1, 7))]
+        own = [" ".join(f"d{doc_id}x{k}y{j}" for j in range(rng.integers(0, 30))) for k in range(len(chosen))]
+        texts[doc_id] = " ".join(x for pair in zip(own, chosen) for x in (pair if rng.random() < 0.4 else pair[1:]))
+    found = {}
+    for row in passages.repeated_passages(table(texts.items())).collect():
+        assert row.first_doc_id < row.doc_id
+        found.setdefault(row.doc_id, []).append((row.start_word, row.end_word))
+    seen, repeated = set(), 0
+    for doc_id, text in texts.items():
+        words = text.split()
+        runs = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        for i, run in enumerate(runs):
+            if run in seen:
+                repeated += 1
+                assert any(start < i + 50 and i < end for start, end in found.get(doc_id, [])), (doc_id, i)
+        seen.update(runs)
+    assert repeated > 100
+
+
 def test_passages_of_odd_rows(table, odd_rows):
     docs = table(odd_rows)
     assert passages.repeated_passages(docs).count() == 0
