@@ -10,9 +10,13 @@ partial copy instead of doubling rows.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import time
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,6 +24,9 @@ from pyspark.sql.types import StructType
 from munipanel.parallel import parallel_map
 from munipanel.sources.csv_ranges import multiline_csv
 
+#: Bytes of the longest file that one task reads whole.
+WHOLE_FILE = 128 << 20
+
 
 def csv_scan(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """All-text CSV scan with a header and ``"`` as quote and escape.
@@ -99,22 +106,50 @@ def bronze_copy(df: DataFrame, dst: str) -> float:
     return time.monotonic() - start
 
 
+def _range_digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The MD5 of the lines of each range, which come in order."""
+    at, digest = None, hashlib.md5()
+    for batch in batches:
+        runs, low = pc.run_end_encode(batch.column(0)), 0
+        for high, here in zip(runs.run_ends.to_pylist(), runs.values.to_pylist(), strict=True):
+            if here != at:
+                if at is not None:
+                    yield pa.record_batch({"range": [at], "md5": [digest.hexdigest()]})
+                at, digest = here, hashlib.md5()
+            for line in batch.column(1).slice(low, high - low):
+                digest.update(line.as_buffer())
+                digest.update(b"\n")
+            low = high
+    if at is not None:
+        yield pa.record_batch({"range": [at], "md5": [digest.hexdigest()]})
+
+
 def duplicate_files(spark: SparkSession, path: str, glob: str = "*") -> DataFrame:
     """Groups of byte-identical files under ``path``; nothing is deleted.
 
-    Reads each file with the ``binaryFile`` source (one row per file, so
-    files must stay under 2 GB), hashes the content on the executors and
-    groups by hash and length. Output: ``content_md5, bytes, n_files, paths``
+    Only files that share their length with another one are read. Up to ``WHOLE_FILE`` bytes, a task
+    hashes a whole file; a longer one is cut into ranges, as Spark cuts a text file, and its hash is the MD5 of
+    theirs. Output: ``content_md5, bytes, n_files, paths``
     (ascending), only for contents found in two or more files.
     """
-    files = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", True)
-        .load(path)
-        .select("path", "length", F.md5("content").alias("content_md5"))
-    )
-    groups = files.groupBy("content_md5", "length").agg(
+    def contents(files: str | list[str]) -> DataFrame:
+        return spark.read.format("binaryFile").option("pathGlobFilter", glob).option("recursiveFileLookup", True).load(files)
+
+    listed = contents(path).select("path", "length", F.col("_metadata.file_path").alias("file"))
+    alike = listed.join(listed.groupBy("length").count().filter("count > 1"), "length").select("path", "length", "file").collect()
+    hashed = spark.createDataFrame([], "path string, length long, content_md5 string")
+    # Signs that would stand for other names are escaped.
+    short, long = ([re.sub(r"([\[\]{}*?\\])", r"\\\1", f.path) for f in alike if (f.length > WHOLE_FILE) == of] for of in (False, True))
+    if short:
+        hashed = hashed.union(contents(short).select("path", "length", F.md5("content")))
+    if long:
+        place = F.concat(F.lpad(F.col("_metadata.file_block_start").cast("string"), 20, "0"), F.col("_metadata.file_path"))
+        lines = spark.read.option("lineSep", "\n").text(long).select(place.alias("range"), F.col("value").cast("binary"))
+        ranges = lines.mapInArrow(_range_digests, "range string, md5 string")
+        whole = ranges.groupBy(F.expr("substring(range, 21)").alias("file")).agg(F.array_sort(F.collect_list(F.struct("range", "md5"))).alias("parts"))
+        names = spark.createDataFrame(alike, "path string, length long, file string")
+        hashed = hashed.union(names.join(whole, "file").select("path", "length", F.md5(F.concat_ws("", "parts.md5"))))
+    groups = hashed.groupBy("content_md5", "length").agg(
         F.count(F.lit(1)).alias("n_files"), F.array_sort(F.collect_list("path")).alias("paths")
     )
     return groups.filter(F.col("n_files") >= 2).select(

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import statistics
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from munipanel.ml import estimators as M
 from munipanel.operators import frames as O
+from munipanel.sources import files
 from munipanel.sources.files import duplicate_files, ingest_sources
 
 ROWS = [
@@ -122,6 +124,27 @@ def test_duplicate_files_reports_identical_contents(spark, tmp_path):
     assert sorted(p.name for p in tmp_path.iterdir()) == ["a.txt", "b.txt", "c.txt"]
 
 
+@pytest.mark.parametrize("whole_file", [0, 1 << 20])
+def test_duplicate_files_of_any_length(spark, tmp_path, monkeypatch, whole_file):
+    monkeypatch.setattr(files, "WHOLE_FILE", whole_file)
+    content = random.Random(1).randbytes(300_000)
+    for name, data in (("a [1].bin", content), ("b%20{2}.bin", content), ("c.bin", content[:-1] + bytes([content[-1] ^ 1])), ("d.bin", content[1:])):
+        (tmp_path / name).write_bytes(data)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100000")
+    try:
+        row, = duplicate_files(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert (row.bytes, row.n_files) == (300_000, 2)
+    assert [p.rsplit("/", 1)[1] for p in row.paths] == ["a [1].bin", "b%20{2}.bin"]
+
+
+def test_files_of_different_lengths_are_not_read(spark, tmp_path):
+    for n in (1, 2, 3):
+        (tmp_path / f"{n}.bin").write_bytes(b"x" * n)
+    assert duplicate_files(spark, str(tmp_path)).inputFiles() == []
+
+
 def test_csv_ingest_keeps_quoted_newlines_commas_and_quotes(spark, tmp_path):
     # A made-up export: one school name holds a comma, a newline and a doubled quote.
     src = tmp_path / "raw"
