@@ -49,11 +49,13 @@ def duplicate_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataF
     """Exact repetition over ``cols`` (NULL equals NULL).
 
     One row: ``total_rows, distinct_rows, surplus_rows, dup_groups,
-    rows_in_dup_groups``. Grouping on every column uses partial aggregation,
-    so a heavily repeated row costs one partial count per task, not a hot task.
+    rows_in_dup_groups``. Rows meet by 128 bits of hashes of all their values, so a
+    task holds no texts. Partial aggregation counts a heavily repeated row once per task.
     """
-    cols = list(cols or df.columns)
-    groups = df.groupBy(*[F.col(f"`{c}`") for c in cols]).agg(F.count(F.lit(1)).alias("n"))
+    # Hashes pass over NULL, so a flag beside each value tells where it stands.
+    values = [x for c in cols or df.columns for x in (F.col(f"`{c}`").isNull(), F.col(f"`{c}`"))]
+    keys = [F.xxhash64(F.lit(seed), *values).alias(f"h{seed}") for seed in (1, 2)]
+    groups = df.select(*keys).groupBy("h1", "h2").agg(F.count(F.lit(1)).alias("n"))
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -56,6 +56,15 @@ def test_duplicate_profile(spark):
     assert tuple(row) == (6, 3, 3, 2, 5)
 
 
+def test_duplicate_profile_tells_rows_apart_without_holding_them(spark, capsys):
+    df = spark.createDataFrame([("a", None, 0.0), (None, "a", 0.0), ("a", "", 0.0), ("a", None, -0.0), ("a", None, None)], "x string, y string, z double")
+    profile = duplicate_profile(df)
+    assert tuple(profile.first()) == (5, 4, 1, 1, 2)
+    profile.explain()
+    plan = capsys.readouterr().out
+    assert "keys=[h1" in plan and "keys=[x" not in plan
+
+
 def test_filter_funnel_chains_and_charges_first_failure(spark):
     df = spark.createDataFrame([(v,) for v in [None, 0, 5, 600, 10]], "v int")
     rules = [("present", F.col("v").isNotNull()), ("positive", F.col("v") > 0), ("small", F.col("v") < 500)]
