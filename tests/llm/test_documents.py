@@ -197,6 +197,39 @@ def test_every_repeated_run_is_explained(table, monkeypatch, few):
     assert repeated > 100
 
 
+def test_an_edited_passage_is_found_though_many_earlier_documents_hold_its_halves(table, monkeypatch):
+    """Made-up texts: forty hold both halves of a passage far apart, and only then two hold it with one word changed."""
+    monkeypatch.setattr(passages, "PART", 8)
+    half, other = sentence_words(1, 24), sentence_words(2, 26)
+    texts = {}
+    for i in range(60):
+        between = sentence_words(300 + i, 1 if i in (45, 55) else 14)
+        texts[i] = " ".join(sentence_words(100 + i, 60) + half + between + other + sentence_words(200 + i, 60))
+    found = passages.repeated_passages(table(texts.items())).collect()
+    assert [(x.doc_id, x.first_doc_id, x.start_word, x.end_word) for x in found] == [(55, 45, 60, 111)]
+
+
+def test_only_pairs_without_a_passage_are_ruled_out():
+    """Made-up sequences that share stretches with changes, and some that repeat themselves."""
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 2**32, 300, dtype=np.uint32)
+    base[100:200] = np.tile(base[:20], 5)
+    sequences = []
+    for _ in range(60):
+        start, n = rng.integers(0, 240), rng.integers(20, 60)
+        part = base[start : start + n].copy()
+        if rng.random() < 0.6:
+            at = rng.integers(0, len(part))
+            part[at : at + 5] = rng.integers(0, 2**32, len(part[at : at + 5]), dtype=np.uint32)
+        sequences.append(np.concatenate([rng.integers(0, 2**32, rng.integers(0, 40), dtype=np.uint32), part]))
+    is_open = rng.random(60) < 0.7
+    possible = list(passages.possible_pairs(sequences, is_open))
+    everywhere = [(0, 2**31 - 2, 0, 2**31 - 2)]
+    shared = {(i, j) for i in range(60) for j in range(i) if is_open[i] and passages.shared_passages(sequences[i], sequences[j], everywhere)}
+    assert shared and shared <= set(possible)
+    assert len(set(possible)) == len(possible) < 60 * 59 // 4
+
+
 def test_passages_of_odd_rows(table, odd_rows):
     docs = table(odd_rows)
     assert passages.repeated_passages(docs).count() == 0
