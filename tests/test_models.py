@@ -87,6 +87,13 @@ def test_staff_preparation(spark, small):
     assert all(r["edad"] is not None and r["salario"] is not None and r["dept"] is not None for r in rows)
 
 
+def test_clustering_passes_over_staff_carry_no_earlier_steps(spark, small):
+    """Each task of a pass reports the metrics of every step behind its input to the driver."""
+    scaled = models._staff_scaled(spark, small)
+    assert scaled.count() > 0
+    assert b"ShuffledRowRDD" not in scaled.rdd.toDebugString()
+
+
 def test_staff_classifiers(spark, small):
     auc = {r["model"]: r for r in models.staff_binary_auc(spark, small).collect()}
     assert set(auc) == {"tree", "logistic"}
