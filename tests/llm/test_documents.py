@@ -230,6 +230,28 @@ def test_only_pairs_without_a_passage_are_ruled_out():
     assert len(set(possible)) == len(possible) < 60 * 59 // 4
 
 
+def test_a_group_reports_a_common_passage_once_per_document():
+    """Made-up sequences: fifty share one passage, the last two a longer one."""
+    rng = np.random.default_rng(4)
+    common, longer = (rng.integers(0, 2**32, n, dtype=np.uint32) for n in (60, 30))
+    sequences = [np.concatenate([rng.integers(0, 2**32, 20, dtype=np.uint32), common, longer[: 30 * (i > 47)]]) for i in range(50)]
+    columns = {"doc_id": range(50), "part": [0] * 50, "open": [True] * 50, "shingles": [x.tobytes() for x in sequences], "spans": [None] * 50}
+    found = passages._compare_parts(pa.table(columns)).to_pylist()
+    expected = [(i, 0, 20, 84) for i in range(1, 50)] + [(49, 48, 20, 114)]
+    assert sorted((x["doc_id"], x["first_doc_id"], x["start_word"], x["end_word"]) for x in found) == sorted(expected)
+    columns["spans"] = [[{"start_word": 20, "end_word": 84}]] * 50
+    found = passages._compare_parts(pa.table(columns)).to_pylist()
+    assert [(x["doc_id"], x["first_doc_id"], x["end_word"]) for x in found] == [(49, 48, 114)]
+
+
+def test_texts_that_repeat_themselves_need_a_whole_passage_too():
+    """Made-up sequences: each repeats ten shingles of its own, and all share nine more."""
+    rng = np.random.default_rng(6)
+    shared = rng.integers(0, 2**32, 9, dtype=np.uint32)
+    sequences = [np.concatenate([shared, np.tile(rng.integers(0, 2**32, 10, dtype=np.uint32), 8)]) for _ in range(8)]
+    assert not list(passages.possible_pairs(sequences, np.ones(8, bool)))
+
+
 def test_passages_of_odd_rows(table, odd_rows):
     docs = table(odd_rows)
     assert passages.repeated_passages(docs).count() == 0
