@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from munipanel.jobs import common
 from munipanel.ml import students
-from munipanel.ml.network import fit_counted, loss_and_gradient
+from munipanel.ml.network import by_inputs, fit_counted, loss_and_gradient
 
 
 def test_gradient_by_differences():
@@ -25,6 +25,15 @@ def test_gradient_by_differences():
         assert (up - down) / 2e-6 == pytest.approx(both[1 + i], abs=1e-5)
 
 
+def test_equal_inputs_are_one_row_whatever_their_label(spark):
+    r = np.random.default_rng(2)
+    rows = [(tuple(r.integers(0, 2, 3).tolist()), int(r.integers(0, 3)), int(r.integers(1, 9))) for _ in range(300)]
+    df = spark.createDataFrame([(Vectors.dense(x), float(y), n) for x, y, n in rows], ["features", "label", "n"])
+    want = {x: [sum(n for a, y, n in rows if a == x and y == k) for k in range(3)] for x, _, _ in rows}
+    got = by_inputs(df, 3).collect()
+    assert len(got) == len(want) and {tuple(row.features.toArray().astype(int).tolist()): row.n for row in got} == want
+
+
 @pytest.mark.parametrize("solver", students.SOLVERS)
 def test_a_counted_row_weighs_as_much_as_its_copies(spark, solver):
     corners = [(Vectors.dense(a, b), float(a != b), 3 + a + 4 * b) for a in (0.0, 1.0) for b in (0.0, 1.0)]
