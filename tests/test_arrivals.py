@@ -103,7 +103,7 @@ def test_a_replaced_table_file_is_read_anew(spark, tiny, tmp_path):
     for name, job, batch in (("exam_api_pages", feeds.api_records_upsert, feeds.api_records), ("weather_payloads", feeds.forecast_stream_ingest, feeds.forecast_flatten)):
         target = tmp_path / f"{name}.parquet"
         for scale in ("sf0.001", "sf0.01"):
-            shutil.copy(os.path.join(data_dir(), scale, f"{name}.parquet"), target)
+            shutil.copyfile(os.path.join(data_dir(), scale, f"{name}.parquet"), target)
             assert in_order(job(spark, str(tmp_path)).collect()) == in_order(batch(spark, str(tmp_path)).collect())
 
 
